@@ -85,3 +85,39 @@ def running_mean_votes_global(spark: SparkSession, src_dir: str) -> DataFrame:
     msgs = ratings.select("seq", "title_id", "num_votes", "ts").distinct()
     return running_mean(msgs, ["ts", "seq"], "num_votes", "running_mean").select(
         "seq", "title_id", "num_votes", "ts", "running_mean")
+
+
+# Reference SQL (DuckDB dialect, archive tables as views); tests compare the
+# Spark jobs with them.
+REDELIVERY_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count, count(DISTINCT seq) AS messages,
+       count(*) - count(DISTINCT seq) AS redelivered,
+       (SELECT count(*) FROM (SELECT seq FROM (SELECT DISTINCT * FROM {t}) GROUP BY seq HAVING count(*) > 1))
+         AS conflicting
+FROM {t}"""
+    for t in TABLES
+)
+
+LATE_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, seq, ts, max_prior_ts FROM (
+  SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
+  FROM (SELECT DISTINCT seq, ts FROM {t}))
+WHERE ts < max_prior_ts - INTERVAL 10 MINUTE"""
+    for t in SCORED_TABLES
+)
+
+UNMATCHED_RATINGS_SQL = """
+WITH r AS (SELECT DISTINCT seq, title_id, num_votes, ts FROM title_ratings WHERE num_votes > 500)
+SELECT r.seq, r.title_id, r.num_votes, r.ts,
+       EXISTS (SELECT 1 FROM title_basics b WHERE b.title_id = r.title_id) AS has_title
+FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM title_basics b WHERE b.title_id = r.title_id
+   AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE)
+"""
+
+GLOBAL_RUNNING_MEAN_SQL = """
+WITH r AS (SELECT DISTINCT seq, title_id, num_votes, ts FROM title_ratings WHERE num_votes IS NOT NULL)
+SELECT seq, title_id, num_votes, ts,
+       CAST(sum(num_votes) OVER w AS DOUBLE) / CAST(count(*) OVER w AS DOUBLE) AS running_mean
+FROM r WINDOW w AS (ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -104,3 +104,18 @@ def upsert_credits_per_title(spark: SparkSession, src_dir: str, band_seconds: in
     return published(upsert_credits(None, log), out, ["title_id"])
 
 
+
+
+# Reference SQL (DuckDB dialect, archive tables as views); tests compare the
+# Spark jobs with them.
+def _newest_sql(table: str) -> str:
+    cols = ", ".join(COLUMNS[table])
+    key = KEYS[table][0]
+    return f"""SELECT {cols} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY ts DESC, seq DESC) AS rn FROM {table})
+WHERE rn = 1"""
+
+
+NEWEST_TITLE_RECORD_SQL = _newest_sql("title_basics")
+NEWEST_RATING_SQL = _newest_sql("title_ratings")
+NEWEST_PERSON_RECORD_SQL = _newest_sql("name_basics")

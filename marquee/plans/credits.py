@@ -138,3 +138,57 @@ def unmatched_credits(spark: SparkSession, src_dir: str, band_seconds: int = par
         .select("seq", "title_id", "name_id", "ts", F.col("k_name_id").isNotNull().alias("has_person"))
     )
     return published(df, out, ["seq"])
+
+
+# Reference SQL (DuckDB dialect, archive tables as views); tests compare the
+# Spark jobs with them.
+PERSON_CREDIT_PAIRS_SQL = """
+WITH p AS (SELECT DISTINCT seq, title_id, name_id, job, ts FROM title_principals),
+     n AS (SELECT DISTINCT seq, name_id, primary_name, ts FROM name_basics)
+SELECT p.seq AS principal_seq, n.seq AS name_seq, p.title_id, p.name_id, p.job, n.primary_name,
+       greatest(p.ts, n.ts) AS ts
+FROM p JOIN n ON p.name_id = n.name_id
+ AND n.ts BETWEEN p.ts - INTERVAL 5 MINUTE AND p.ts + INTERVAL 5 MINUTE
+"""
+
+NAMES_PER_TITLE_SQL = f"""
+WITH pairs AS ({PERSON_CREDIT_PAIRS_SQL})
+SELECT title_id, list_sort(list(DISTINCT primary_name)) AS principal_primary_names
+FROM pairs WHERE primary_name IS NOT NULL GROUP BY title_id
+"""
+
+CREDITS_CHANGELOG_SQL = f"""
+WITH pairs AS ({PERSON_CREDIT_PAIRS_SQL}),
+v AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY ts, principal_seq, name_seq) AS version
+      FROM pairs WHERE primary_name IS NOT NULL)
+SELECT a.title_id, a.version, a.ts, list_sort(list(DISTINCT b.primary_name)) AS principal_primary_names
+FROM v a JOIN v b ON a.title_id = b.title_id AND b.version <= a.version
+GROUP BY a.title_id, a.version, a.ts
+"""
+
+NEWEST_CREDITS_VERSION_SQL = f"""
+WITH pairs AS ({PERSON_CREDIT_PAIRS_SQL}),
+v AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY ts, principal_seq, name_seq) AS version
+      FROM pairs WHERE primary_name IS NOT NULL)
+SELECT title_id, max(version) AS version, arg_max(ts, version) AS ts,
+       list_sort(list(DISTINCT primary_name)) AS principal_primary_names
+FROM v GROUP BY title_id
+"""
+
+CURRENT_NAMES_PER_TITLE_SQL = """
+WITH cur AS (SELECT name_id, primary_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY name_id ORDER BY ts DESC, seq DESC) AS rn FROM name_basics)
+  WHERE rn = 1)
+SELECT p.title_id, list_sort(list(DISTINCT cur.primary_name)) AS principal_primary_names
+FROM title_principals p JOIN cur ON p.name_id = cur.name_id
+WHERE cur.primary_name IS NOT NULL GROUP BY p.title_id
+"""
+
+UNMATCHED_CREDITS_SQL = """
+WITH p AS (SELECT DISTINCT seq, title_id, name_id, ts FROM title_principals)
+SELECT p.seq, p.title_id, p.name_id, p.ts,
+       EXISTS (SELECT 1 FROM name_basics n WHERE n.name_id = p.name_id) AS has_person
+FROM p WHERE NOT EXISTS (
+  SELECT 1 FROM name_basics n WHERE n.name_id = p.name_id
+   AND n.ts BETWEEN p.ts - INTERVAL 5 MINUTE AND p.ts + INTERVAL 5 MINUTE)
+"""

@@ -124,3 +124,64 @@ def join_ratings_titles_static(spark: SparkSession, src_dir: str,
                 "title_type", "average_rating", "num_votes", "ts")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect, archive tables as views); tests compare the
+# Spark jobs with them.
+_CURRENT = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY ts DESC, seq DESC) AS rn
+  FROM {table}) WHERE rn = 1)"""
+
+_RANKED = """
+scored AS (SELECT *, CAST(num_votes AS DOUBLE) / (SELECT avg(CAST(num_votes AS DOUBLE)) FROM kept)
+                     * average_rating AS score FROM kept)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, title_id) AS INTEGER) AS rank, title_id,
+       primary_title, original_title, average_rating, num_votes, score
+FROM scored ORDER BY score DESC, title_id LIMIT 10
+"""
+
+TOP_MOVIES_SQL = f"""
+WITH cr AS {_CURRENT.format(key="title_id", table="title_ratings")},
+     cb AS {_CURRENT.format(key="title_id", table="title_basics")},
+kept AS (SELECT cr.title_id, cb.primary_title, cb.original_title, cr.average_rating, cr.num_votes
+         FROM cr JOIN cb ON cr.title_id = cb.title_id
+         WHERE cr.num_votes > 500 AND cr.average_rating IS NOT NULL AND cb.title_type = 'movie'),
+{_RANKED}
+"""
+
+TOP_MOVIES_BANDED_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings WHERE num_votes > 500),
+     b AS (SELECT DISTINCT seq, title_id, primary_title, original_title, title_type, ts FROM title_basics),
+pairs AS (SELECT b.title_id, b.primary_title, b.original_title, b.title_type, r.average_rating, r.num_votes,
+                 greatest(r.ts, b.ts) AS ts, r.seq AS rseq, b.seq AS bseq
+          FROM r JOIN b ON r.title_id = b.title_id
+           AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY ts DESC, rseq DESC, bseq DESC) AS rn
+        FROM pairs) WHERE rn = 1),
+kept AS (SELECT title_id, primary_title, original_title, average_rating, num_votes FROM cur
+         WHERE average_rating IS NOT NULL AND title_type = 'movie'),
+{_RANKED}
+"""
+
+TOP_MOVIES_WITH_PEOPLE_SQL = f"""
+WITH top AS ({TOP_MOVIES_SQL}),
+cn AS {_CURRENT.format(key="name_id", table="name_basics")},
+people AS (SELECT p.title_id, list_sort(list(DISTINCT cn.primary_name)) AS people
+           FROM title_principals p JOIN cn ON p.name_id = cn.name_id
+           WHERE cn.primary_name IS NOT NULL GROUP BY p.title_id)
+SELECT top.rank, top.title_id, top.score,
+       list_sort(list_distinct([top.primary_title, top.original_title])) AS titles, people.people
+FROM top JOIN people ON top.title_id = people.title_id
+"""
+
+TITLE_VARIANTS_SQL = f"""
+SELECT title_id, list_sort(list_distinct([primary_title, original_title])) AS titles
+FROM {_CURRENT.format(key="title_id", table="title_basics")}
+"""
+
+STATIC_RATING_TITLES_SQL = f"""
+WITH cb AS {_CURRENT.format(key="title_id", table="title_basics")},
+r AS (SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings WHERE num_votes > 500)
+SELECT r.seq AS rating_seq, r.title_id, cb.primary_title, cb.original_title, cb.title_type,
+       r.average_rating, r.num_votes, r.ts
+FROM r JOIN cb ON r.title_id = cb.title_id
+"""

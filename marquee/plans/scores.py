@@ -193,3 +193,20 @@ def start_from_latest(spark: SparkSession, src_dir: str, rating_start: int | Non
     if basics_start is not None:
         basics = basics.where(F.col("seq") > F.lit(int(basics_start)))
     return rated_movies_from(ratings, basics, min_votes, band_seconds, k, movie_type)
+
+
+# Reference SQL (DuckDB dialect, archive tables as views) for the queries above
+# that plain SQL can state; tests compare the Spark jobs with them.
+QUALIFYING_RATINGS_SQL = """
+SELECT DISTINCT seq, title_id, average_rating, num_votes, ts
+FROM title_ratings WHERE num_votes > 500
+"""
+
+RATING_TITLE_PAIRS_SQL = """
+WITH r AS (SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings WHERE num_votes > 500),
+     b AS (SELECT DISTINCT seq, title_id, primary_title, original_title, title_type, ts FROM title_basics)
+SELECT r.seq AS rating_seq, b.seq AS basics_seq, b.title_id, b.primary_title, b.original_title,
+       b.title_type, r.average_rating, r.num_votes, greatest(r.ts, b.ts) AS ts
+FROM r JOIN b ON r.title_id = b.title_id
+ AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE
+"""
