@@ -133,7 +133,8 @@ class TitleScores:
         ]
 
 
-def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_type: str):
+def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_type: str,
+                   order: tuple[str, ...] = ("rating_seq", "basics_seq")):
     """Streams sorted pairs of one partition through the fold.
 
     `mode` is `snapshot` (one row per title), `changelog` (a row per step that
@@ -165,11 +166,14 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
 
     for batch in batches:
         c = batch.to_pydict()
-        tids, tss, rss, bss = c["title_id"], c["ts_us"], c["rating_seq"], c["basics_seq"]
+        tids, tss = c["title_id"], c["ts_us"]
+        positions = list(zip(*[c[o] for o in order]))
+        rss = c["rating_seq"] if mode == "steps" else None
+        bss = c["basics_seq"] if mode == "steps" else None
         pts, ots, tts = c["primary_title"], c["original_title"], c["title_type"]
         avs, nvs = c["average_rating"], c["num_votes"]
         for i in range(len(tids)):
-            key = (tids[i], tss[i], rss[i], bss[i])
+            key = (tids[i], tss[i], positions[i])
             if key == last:
                 continue
             last = key
@@ -219,9 +223,14 @@ def scored_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def fold_scores(pairs: DataFrame, mode: str = "snapshot", k: int = params.TOP_K,
-                movie_type: str = params.MOVIE_TYPE) -> DataFrame:
+                movie_type: str = params.MOVIE_TYPE,
+                order: tuple[str, ...] = ("rating_seq", "basics_seq")) -> DataFrame:
     """Runs the fold over joined pairs (columns `PAIR_COLUMNS`).
 
+    Pairs are folded by pair time, then the `order` columns (the arrival
+    positions of the rating, then of the title record). The `steps` trace
+    needs the default `rating_seq` and `basics_seq`.
+
     The shuffle is a single hash exchange on `title_id`; ordering is a
     within-partition sort, so no global sort or single-partition stage is
     involved.
@@ -230,15 +239,16 @@ def fold_scores(pairs: DataFrame, mode: str = "snapshot", k: int = params.TOP_K,
     prepared = (
         scored_pairs(pairs)
         .select(
-            "title_id", F.unix_micros("ts").alias("ts_us"), "rating_seq", "basics_seq",
+            "title_id", F.unix_micros("ts").alias("ts_us"), *order,
             "primary_title", "original_title", "title_type", "average_rating", "num_votes",
         )
         .repartition("title_id")
-        .sortWithinPartitions("title_id", "ts_us", "rating_seq", "basics_seq")
+        .sortWithinPartitions("title_id", "ts_us", *order)
     )
+    order = tuple(order)
 
     def run(batches):
-        yield from fold_partition(batches, mode, k, movie_type)
+        yield from fold_partition(batches, mode, k, movie_type, order)
 
     out = prepared.mapInArrow(run, ddl)
     if mode == "snapshot":

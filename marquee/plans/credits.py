@@ -20,17 +20,22 @@ from marquee.sources.sinks import published
 
 def person_credit_pairs(principals: DataFrame, names: DataFrame,
                         band_seconds: int | None = params.BAND_SECONDS,
-                        distinct: bool = True) -> DataFrame:
-    """Each credit paired with every person record of its person id in the band."""
+                        distinct: bool = True, pos: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Each credit paired with every person record of its person id in the band.
+
+    `pos` names the arrival-position columns (`seq` in the archives); pairs
+    carry them as `principal_<col>` and `name_<col>`.
+    """
     p = principals.select(
         "title_id", F.col("name_id").alias("p_name_id"), "job",
-        F.col("ts").alias("p_ts"), F.col("seq").alias("principal_seq"),
+        F.col("ts").alias("p_ts"), *[F.col(c).alias(f"principal_{c}") for c in pos],
     )
-    n = names.select("name_id", "primary_name", F.col("ts").alias("n_ts"), F.col("seq").alias("name_seq"))
+    n = names.select("name_id", "primary_name", F.col("ts").alias("n_ts"),
+                     *[F.col(c).alias(f"name_{c}") for c in pos])
     # Person records are fewer than credits: fan them out.
     j = band_join(p, n, [("p_name_id", "name_id")], "p_ts", "n_ts", band_seconds, fan="right")
     out = j.select(
-        "principal_seq", "name_seq", "title_id", "name_id", "job", "primary_name",
+        *[f"principal_{c}" for c in pos], *[f"name_{c}" for c in pos], "title_id", "name_id", "job", "primary_name",
         later_ts(F.col("p_ts"), F.col("n_ts")).alias("ts"),
         *([BUCKET] if band_seconds is not None else []),
     )
@@ -73,7 +78,7 @@ def credits_per_title(spark: SparkSession, src_dir: str, band_seconds: int = par
     return published(credits_from(*_inputs(spark, src_dir), band_seconds), out, ["title_id"])
 
 
-def credits_changelog_from(pairs: DataFrame) -> DataFrame:
+def credits_changelog_from(pairs: DataFrame, order: tuple[str, ...] = ("principal_seq", "name_seq")) -> DataFrame:
     """One version per resolved credit: the running set of names so far.
 
     Pairs are ordered per title by (pair time, credit seq, person seq). The
@@ -82,12 +87,12 @@ def credits_changelog_from(pairs: DataFrame) -> DataFrame:
     held in memory.
     """
     named = pairs.where(F.col("primary_name").isNotNull()).select(
-        "title_id", "ts", "principal_seq", "name_seq", "primary_name")
-    order = Window.partitionBy("title_id").orderBy("ts", "principal_seq", "name_seq")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        "title_id", "ts", *order, "primary_name")
+    w = Window.partitionBy("title_id").orderBy("ts", *order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return named.select(
         "title_id",
-        F.row_number().over(order).cast("long").alias("version"),
+        F.row_number().over(w).cast("long").alias("version"),
         "ts",
         F.array_sort(F.collect_set("primary_name").over(running)).alias("principal_primary_names"),
     )

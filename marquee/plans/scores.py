@@ -32,12 +32,18 @@ def qualifying_ratings(ratings: DataFrame, min_votes: int = params.MIN_VOTES) ->
     return ratings.where(F.col("num_votes") > F.lit(check_min_votes(min_votes)))
 
 
+def positions(side: str, pos: tuple[str, ...] = ("seq",)) -> list[str]:
+    """Names of a side's arrival-position columns in joined pairs."""
+    return [f"{side}_{c}" for c in pos]
+
+
 def rating_title_pairs(
     ratings: DataFrame,
     basics: DataFrame,
     min_votes: int = params.MIN_VOTES,
     band_seconds: int | None = params.BAND_SECONDS,
     distinct: bool = True,
+    pos: tuple[str, ...] = ("seq",),
 ) -> DataFrame:
     """Each qualifying rating paired with every title record of its title in the band.
 
@@ -45,20 +51,22 @@ def rating_title_pairs(
     by redelivered rows are kept once; the de-duplication is grouped by the
     join key and bucket, so it runs inside the join's partitions without a
     further exchange. The fold skips such repeats by itself and passes
-    `distinct=False`.
+    `distinct=False`. `pos` names the columns giving each row's arrival
+    position (`seq` in the archives, partition and offset for raw topics);
+    pairs carry them as `rating_<col>` and `basics_<col>`.
     """
     r = qualifying_ratings(ratings, min_votes).select(
         F.col("title_id").alias("r_title_id"), "average_rating", "num_votes",
-        F.col("ts").alias("r_ts"), F.col("seq").alias("rating_seq"),
+        F.col("ts").alias("r_ts"), *[F.col(c).alias(f"rating_{c}") for c in pos],
     )
     b = basics.select(
         "title_id", "primary_title", "original_title", "title_type",
-        F.col("ts").alias("b_ts"), F.col("seq").alias("basics_seq"),
+        F.col("ts").alias("b_ts"), *[F.col(c).alias(f"basics_{c}") for c in pos],
     )
     # Title records are the smaller side: they are the ones fanned out.
     j = band_join(r, b, [("r_title_id", "title_id")], "r_ts", "b_ts", band_seconds, fan="right")
     out = j.select(
-        "rating_seq", "basics_seq", "title_id", "primary_title", "original_title", "title_type",
+        *positions("rating", pos), *positions("basics", pos), "title_id", "primary_title", "original_title", "title_type",
         "average_rating", "num_votes", later_ts(F.col("r_ts"), F.col("b_ts")).alias("ts"),
         *([BUCKET] if band_seconds is not None else []),
     )
