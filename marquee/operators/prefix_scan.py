@@ -52,14 +52,16 @@ def _seeds(summary: list, combine, empty):
 
 
 def running_max_before(df: DataFrame, order: list[str], value: str, out: str,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, seed_micros: int | None = None) -> DataFrame:
     """Adds `out`: the greatest `value` (a timestamp) among rows earlier in `order`.
 
-    Null for the first row. `value` must be non-null.
+    `seed_micros` is the greatest value of rows before this table (for
+    example, earlier micro-batches); without it the first row gets null.
+    `value` must be non-null.
     """
     r = ranged(df.withColumn("_v", F.unix_micros(F.col(value))), order, partitions)
     summary = r.groupBy(PART).agg(F.max("_v")).collect()
-    seeds = _seeds(summary, lambda a, b: b[0] if a is None else max(a, b[0]), None)
+    seeds = _seeds(summary, lambda a, b: b[0] if a is None else max(a, b[0]), seed_micros)
     out_type = pa.int64()
 
     def scan(batches):

@@ -26,9 +26,20 @@ def table_path(src_dir: str, table: str) -> str:
     return os.path.join(src_dir, f"{table}.parquet")
 
 
+def resolve_table(spark: SparkSession, src_dir: str, table: str) -> str:
+    """Location of a table: `<table>.parquet`, or else a folder named `<table>`."""
+    path = table_path(src_dir, table)
+    jp = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jp.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jp):
+        return path
+    folder = os.path.join(src_dir, table)
+    return folder if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder)) else path
+
+
 def read_table(spark: SparkSession, src_dir: str, table: str) -> DataFrame:
     """Batch read of one archive table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(src_dir, table))
+    return spark.read.parquet(resolve_table(spark, src_dir, table))
 
 
 def messages(df: DataFrame) -> DataFrame:

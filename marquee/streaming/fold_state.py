@@ -1,0 +1,116 @@
+"""Keyed state functions for `applyInPandasWithState`.
+
+Each key (a title) keeps its fold state plus the pairs that arrived but may
+not be folded yet. A pair may be folded once the watermark has passed its
+time: every later pair then sorts after it, whatever arrives. Until then it
+waits in state, and an event-time timeout wakes the key when the watermark
+moves past its newest waiting pair. State never expires: a title's set and
+counters live as long as the query.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+from marquee.operators.score_fold import TitleScores
+
+SCORE_STATE = "entries string, n long, s long, version long, passed boolean, pending string"
+NAMES_STATE = "names string, version long, pending string"
+
+
+def _ready(pending: list, wm_us: int) -> tuple[list, list]:
+    seen, uniq = set(), []
+    for p in pending:
+        key = (p[0], tuple(p[1]))
+        if key not in seen:
+            seen.add(key)
+            uniq.append(p)
+    uniq.sort(key=lambda p: (p[0], tuple(p[1])))
+    return [p for p in uniq if p[0] < wm_us], [p for p in uniq if p[0] >= wm_us]
+
+
+def _rearm(state, waiting: list) -> None:
+    if waiting:
+        state.setTimeoutTimestamp(max(p[0] for p in waiting) // 1000 + 1)
+
+
+def score_fold(mode: str, k: int, movie_type: str, order: list[str]):
+    """State function folding scored pairs; `mode` is `changelog` or `snapshot`.
+
+    Input columns: ts_us, the `order` position columns, primary_title,
+    original_title, title_type, average_rating, num_votes.
+    """
+
+    def fn(key, pdfs, state):
+        tid = key[0]
+        if state.exists:
+            entries, n, s, version, passed, pending = state.get
+            scores = TitleScores(k, [tuple(e) for e in json.loads(entries)], n, s)
+            pending = json.loads(pending)
+        else:
+            scores, version, passed, pending = TitleScores(k), 0, False, []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                cols = [pdf[c].tolist() for c in ["ts_us", *order, "primary_title", "original_title",
+                                                  "title_type", "average_rating", "num_votes"]]
+                npos = len(order)
+                for row in zip(*cols):
+                    pending.append([int(row[0]), [int(x) for x in row[1:1 + npos]], *row[1 + npos:]])
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        ready, waiting = _ready(pending, wm_us)
+        out = []
+        for ts, _, p, o, t, rating, votes in ready:
+            version += 1
+            p, o, t = (None if pd.isna(x) else x for x in (p, o, t))
+            scores.step(int(votes), float(rating), p, o, t)
+            first = scores.first_type()
+            passes = first == movie_type
+            if mode == "changelog":
+                if passes or passed:
+                    out.append((tid, version, ts, scores.movies(tid) if passes else None,
+                                scores.n if passes else None, scores.s if passes else None, not passes))
+            passed = passes
+        if mode == "snapshot" and ready:
+            out.append((tid, version, scores.movies(tid), scores.n, scores.s))
+        state.update((json.dumps(scores.entries), scores.n, scores.s, version, passed, json.dumps(waiting)))
+        _rearm(state, waiting)
+        if mode == "changelog":
+            cols = ["title_id", "version", "ts_us", "movies", "total_movies_count", "total_voting_sum", "is_deleted"]
+        else:
+            cols = ["title_id", "version", "movies", "total_movies_count", "total_voting_sum"]
+        yield pd.DataFrame(out, columns=cols)
+
+    return fn
+
+
+def names_fold(order: list[str]):
+    """State function growing a title's name set, one version per resolved credit.
+
+    Input columns: ts_us, the `order` position columns, primary_name.
+    """
+
+    def fn(key, pdfs, state):
+        tid = key[0]
+        if state.exists:
+            names, version, pending = state.get
+            names, pending = set(json.loads(names)), json.loads(pending)
+        else:
+            names, version, pending = set(), 0, []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                cols = [pdf[c].tolist() for c in ["ts_us", *order, "primary_name"]]
+                for row in zip(*cols):
+                    pending.append([int(row[0]), [int(x) for x in row[1:-1]], row[-1]])
+        ready, waiting = _ready(pending, state.getCurrentWatermarkMs() * 1000)
+        out = []
+        for ts, _, name in ready:
+            version += 1
+            names.add(name)
+            out.append((tid, version, ts, sorted(names)))
+        state.update((json.dumps(sorted(names)), version, json.dumps(waiting)))
+        _rearm(state, waiting)
+        yield pd.DataFrame(out, columns=["title_id", "version", "ts_us", "principal_primary_names"])
+
+    return fn
