@@ -404,3 +404,59 @@ def ingest_counts(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 __all__ = ["topic_audit"]
+
+
+class UpdateCounts:
+    """Collects the per-micro-batch row counts that outputs observe in passing.
+
+    Registered as a `StreamingQueryListener`; every progress event of a
+    query carries the counts of the outputs it writes. One entry is kept per
+    micro-batch and output, so memory grows with batches, not with rows.
+    """
+
+    def __init__(self, spark: SparkSession):
+        from pyspark.sql.streaming import StreamingQueryListener
+
+        self.rows: list[tuple] = []
+        outer = self
+
+        class _Listener(StreamingQueryListener):
+            def onQueryStarted(self, event):
+                pass
+
+            def onQueryProgress(self, event):
+                p = event.progress
+                for name, row in (p.observedMetrics or {}).items():
+                    outer.rows.append((name, str(p.id), int(p.batchId), int(row["rows"])))
+
+            def onQueryIdle(self, event):
+                pass
+
+            def onQueryTerminated(self, event):
+                pass
+
+        self.listener = _Listener()
+        self.spark = spark
+        spark.streams.addListener(self.listener)
+
+    def close(self) -> None:
+        self.spark.streams.removeListener(self.listener)
+
+    def frame(self) -> DataFrame:
+        return self.spark.createDataFrame(
+            self.rows, "output string, query_id string, batch_id long, rows long")
+
+
+def observe_updates(spark: SparkSession, src_dir: str, work: str | None = None, **kw) -> DataFrame:
+    """Runs the application and reports each output's row count per micro-batch."""
+    counts = UpdateCounts(spark)
+    try:
+        catalogue_streams_app(spark, src_dir, work, **kw)
+        # Progress events reach listeners asynchronously; wait for the last ones.
+        spark.streams.resetTerminated()
+        import time
+
+        time.sleep(2)
+    finally:
+        counts.close()
+    return counts.frame()

@@ -40,6 +40,13 @@ SCORE_UPDATES = (
 NAMES_CHANGELOG = "title_id string, version long, ts_us long, principal_primary_names array<string>"
 
 
+def observed(df: DataFrame, output: str) -> DataFrame:
+    """Counts each micro-batch's rows of an output in passing (`observe`), the
+    way the per-update log lines of a streaming app report them; the counts
+    appear in the query's progress under the output's name."""
+    return df.observe(output, F.count(F.lit(1)).alias("rows"))
+
+
 @dataclass
 class Layout:
     """Where a streamed job keeps its stages, sinks and checkpoints."""
@@ -135,6 +142,7 @@ def start_score_fold(spark: SparkSession, layout: Layout, ratings_stage: str, ba
     if mode == "changelog":
         folded = folded.select("title_id", "version", F.timestamp_micros("ts_us").alias("ts"), "movies",
                                "total_movies_count", "total_voting_sum", "is_deleted")
+    folded = observed(folded, sink)
     return (folded.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
@@ -160,6 +168,7 @@ def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str,
     folded = pairs.groupBy("title_id").applyInPandasWithState(
         names_fold(order), NAMES_CHANGELOG, NAMES_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     folded = folded.select("title_id", "version", F.timestamp_micros("ts_us").alias("ts"), "principal_primary_names")
+    folded = observed(folded, sink)
     return (folded.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
@@ -199,6 +208,7 @@ def start_combined(spark: SparkSession, layout: Layout, scores_sink: str, credit
     j = band_join(entries, versions, [("title_id", "c_title_id")], "a_ts", "c_ts", band_seconds, fan="right")
     out = j.select("title_id", "movie_version", "credits_version", F.greatest("a_ts", "c_ts").alias("ts"),
                    "titles", "people")
+    out = observed(out, sink)
     return (out.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"join-{sink}"))
