@@ -83,8 +83,17 @@ class Admission:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if exists(self.spark, f"{self.admitted}/batch={batch_id}"):
             return
+        # Several outputs read the batch; keep it for the length of the batch
+        # (a lost block is recomputed from the replayable source).
+        batch = batch.persist()
+        try:
+            self._admit(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _admit(self, batch: DataFrame, batch_id: int) -> None:
         carried = self._carried(batch_id)
-        scanned = self._with_max_prior(batch, carried)
+        scanned = self._with_max_prior(batch, carried).persist()
         late = F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {self.allowance} SECONDS")
         is_late = F.coalesce(late, F.lit(False))
         overwrite_batch(scanned.where(is_late), self.late, batch_id)
@@ -97,6 +106,7 @@ class Admission:
         if self.transform is not None:
             admitted = self.transform(admitted, batch_id)
         write_batch_once(admitted, self.admitted, batch_id)
+        scanned.unpersist()
 
 
 def admitted_stream(spark: SparkSession, folder: str, schema: T.StructType, delay_seconds: int) -> DataFrame:

@@ -39,8 +39,10 @@ def _rearm(state, waiting: list) -> None:
 def score_fold(mode: str, k: int, movie_type: str, order: list[str]):
     """State function folding scored pairs; `mode` is `changelog` or `snapshot`.
 
-    Input columns: ts_us, the `order` position columns, primary_title,
-    original_title, title_type, average_rating, num_votes.
+    Input column `pair`: JSON text of {t: pair time in microseconds,
+    q: [positions], p: primary title, o: original title, y: title type,
+    r: rating, v: votes}, packed on the JVM side so that each group crosses
+    into Python as a single column (null fields are omitted).
     """
 
     def fn(key, pdfs, state):
@@ -53,17 +55,14 @@ def score_fold(mode: str, k: int, movie_type: str, order: list[str]):
             scores, version, passed, pending = TitleScores(k), 0, False, []
         if not state.hasTimedOut:
             for pdf in pdfs:
-                cols = [pdf[c].tolist() for c in ["ts_us", *order, "primary_title", "original_title",
-                                                  "title_type", "average_rating", "num_votes"]]
-                npos = len(order)
-                for row in zip(*cols):
-                    pending.append([int(row[0]), [int(x) for x in row[1:1 + npos]], *row[1 + npos:]])
+                for x in pdf["pair"].tolist():
+                    d = json.loads(x)
+                    pending.append([d["t"], d["q"], d.get("p"), d.get("o"), d.get("y"), d["r"], d["v"]])
         wm_us = state.getCurrentWatermarkMs() * 1000
         ready, waiting = _ready(pending, wm_us)
         out = []
         for ts, _, p, o, t, rating, votes in ready:
             version += 1
-            p, o, t = (None if pd.isna(x) else x for x in (p, o, t))
             scores.step(int(votes), float(rating), p, o, t)
             first = scores.first_type()
             passes = first == movie_type
@@ -76,11 +75,13 @@ def score_fold(mode: str, k: int, movie_type: str, order: list[str]):
             out.append((tid, version, scores.movies(tid), scores.n, scores.s))
         state.update((json.dumps(scores.entries), scores.n, scores.s, version, passed, json.dumps(waiting)))
         _rearm(state, waiting)
-        if mode == "changelog":
-            cols = ["title_id", "version", "ts_us", "movies", "total_movies_count", "total_voting_sum", "is_deleted"]
-        else:
-            cols = ["title_id", "version", "movies", "total_movies_count", "total_voting_sum"]
-        yield pd.DataFrame(out, columns=cols)
+        if out:
+            if mode == "changelog":
+                cols = ["title_id", "version", "ts_us", "movies", "total_movies_count", "total_voting_sum",
+                        "is_deleted"]
+            else:
+                cols = ["title_id", "version", "movies", "total_movies_count", "total_voting_sum"]
+            yield pd.DataFrame(out, columns=cols)
 
     return fn
 
@@ -88,7 +89,8 @@ def score_fold(mode: str, k: int, movie_type: str, order: list[str]):
 def names_fold(order: list[str]):
     """State function growing a title's name set, one version per resolved credit.
 
-    Input columns: ts_us, the `order` position columns, primary_name.
+    Input column `pair`: JSON text of {t: pair time in microseconds,
+    q: [positions], n: primary name}.
     """
 
     def fn(key, pdfs, state):
@@ -100,9 +102,9 @@ def names_fold(order: list[str]):
             names, version, pending = set(), 0, []
         if not state.hasTimedOut:
             for pdf in pdfs:
-                cols = [pdf[c].tolist() for c in ["ts_us", *order, "primary_name"]]
-                for row in zip(*cols):
-                    pending.append([int(row[0]), [int(x) for x in row[1:-1]], row[-1]])
+                for x in pdf["pair"].tolist():
+                    d = json.loads(x)
+                    pending.append([d["t"], d["q"], d["n"]])
         ready, waiting = _ready(pending, state.getCurrentWatermarkMs() * 1000)
         out = []
         for ts, _, name in ready:
@@ -111,6 +113,7 @@ def names_fold(order: list[str]):
             out.append((tid, version, ts, sorted(names)))
         state.update((json.dumps(sorted(names)), version, json.dumps(waiting)))
         _rearm(state, waiting)
-        yield pd.DataFrame(out, columns=["title_id", "version", "ts_us", "principal_primary_names"])
+        if out:
+            yield pd.DataFrame(out, columns=["title_id", "version", "ts_us", "principal_primary_names"])
 
     return fn

@@ -132,9 +132,11 @@ def start_score_fold(spark: SparkSession, layout: Layout, ratings_stage: str, ba
                  *[F.col(c).alias(f"basics_{c}") for c in pos])
     pairs = band_join(r, b, [("r_title_id", "title_id")], "r_ts", "b_ts", band_seconds, fan="right")
     order = [f"rating_{c}" for c in pos] + [f"basics_{c}" for c in pos]
-    pairs = pairs.where(F.col("average_rating").isNotNull()).select(
-        "title_id", "r_ts", F.unix_micros(F.greatest("r_ts", "b_ts")).alias("ts_us"), *order,
-        "primary_title", "original_title", "title_type", "average_rating", "num_votes")
+    packed = F.to_json(F.struct(
+        F.unix_micros(F.greatest("r_ts", "b_ts")).alias("t"), F.array(*[F.col(c).cast("long") for c in order]).alias("q"),
+        F.col("primary_title").alias("p"), F.col("original_title").alias("o"), F.col("title_type").alias("y"),
+        F.col("average_rating").alias("r"), F.col("num_votes").alias("v")))
+    pairs = pairs.where(F.col("average_rating").isNotNull()).select("title_id", "r_ts", packed.alias("pair"))
     out_schema = SCORE_CHANGELOG if mode == "changelog" else SCORE_UPDATES
     folded = pairs.groupBy("title_id").applyInPandasWithState(
         score_fold(mode, k, movie_type, order), out_schema, SCORE_STATE, "append",
@@ -163,8 +165,10 @@ def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str,
     n = n.select("name_id", "primary_name", F.col("ts").alias("n_ts"), *[F.col(c).alias(f"name_{c}") for c in pos])
     pairs = band_join(p, n, [("p_name_id", "name_id")], "p_ts", "n_ts", band_seconds, fan="right")
     order = [f"principal_{c}" for c in pos] + [f"name_{c}" for c in pos]
-    pairs = pairs.where(F.col("primary_name").isNotNull()).select(
-        "title_id", "p_ts", F.unix_micros(F.greatest("p_ts", "n_ts")).alias("ts_us"), *order, "primary_name")
+    packed = F.to_json(F.struct(
+        F.unix_micros(F.greatest("p_ts", "n_ts")).alias("t"), F.array(*[F.col(c).cast("long") for c in order]).alias("q"),
+        F.col("primary_name").alias("n")))
+    pairs = pairs.where(F.col("primary_name").isNotNull()).select("title_id", "p_ts", packed.alias("pair"))
     folded = pairs.groupBy("title_id").applyInPandasWithState(
         names_fold(order), NAMES_CHANGELOG, NAMES_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     folded = folded.select("title_id", "version", F.timestamp_micros("ts_us").alias("ts"), "principal_primary_names")
