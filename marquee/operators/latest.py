@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 def latest_by_key(df: DataFrame, keys: list[str], order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
     """One row per key: the row with the greatest `order` tuple, all columns kept."""
     cols = df.columns
+    rest = [c for c in cols if c not in keys]
+    # Keys come from the grouping columns (not from the struct), so the result
+    # stays known to be partitioned by them and a following join on the keys
+    # needs no new exchange.
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+        .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order])).alias("_r"))
+        .select(*[F.col(c) if c in keys else F.col(f"_r.{c}").alias(c) for c in cols])
     )
 
 

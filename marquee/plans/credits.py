@@ -34,14 +34,14 @@ def person_credit_pairs(principals: DataFrame, names: DataFrame,
                      *[F.col(c).alias(f"name_{c}") for c in pos])
     # Person records are fewer than credits: fan them out.
     j = band_join(p, n, [("p_name_id", "name_id")], "p_ts", "n_ts", band_seconds, fan="right")
-    out = j.select(
-        *[f"principal_{c}" for c in pos], *[f"name_{c}" for c in pos], "title_id", "name_id", "job", "primary_name",
-        later_ts(F.col("p_ts"), F.col("n_ts")).alias("ts"),
-        *([BUCKET] if band_seconds is not None else []),
-    )
+    cols = [*[f"principal_{c}" for c in pos], *[f"name_{c}" for c in pos], "title_id", "name_id", "job",
+            "primary_name"]
+    out = j.select(*cols, later_ts(F.col("p_ts"), F.col("n_ts")).alias("ts"), "p_name_id",
+                   *([BUCKET] if band_seconds is not None else []))
     if distinct:
+        # Grouping keys include the join's partitioning columns: no new exchange.
         out = out.distinct()
-    return out.drop(BUCKET) if band_seconds is not None else out
+    return out.select(*cols, "ts")
 
 
 def _inputs(spark: SparkSession, src_dir: str):

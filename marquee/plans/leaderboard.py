@@ -45,6 +45,9 @@ def rank_by_score(kept: DataFrame, k: int) -> DataFrame:
 
 def top_movies_from(ratings: DataFrame, basics: DataFrame, k: int = params.TOP_K,
                     min_votes: int = params.MIN_VOTES, movie_type: str = params.MOVIE_TYPE) -> DataFrame:
+    # Only the columns the leaderboard reads enter the newest-row aggregate,
+    # so the scan reads just those.
+    basics = basics.select("title_id", "title_type", "primary_title", "original_title", "ts", "seq")
     rec = current_records(basics).where(F.col("title_type") == F.lit(movie_type)).select(
         "title_id", "primary_title", "original_title")
     rat = current_ratings(ratings).where(

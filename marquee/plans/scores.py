@@ -65,16 +65,16 @@ def rating_title_pairs(
     )
     # Title records are the smaller side: they are the ones fanned out.
     j = band_join(r, b, [("r_title_id", "title_id")], "r_ts", "b_ts", band_seconds, fan="right")
-    out = j.select(
-        *positions("rating", pos), *positions("basics", pos), "title_id", "primary_title", "original_title", "title_type",
-        "average_rating", "num_votes", later_ts(F.col("r_ts"), F.col("b_ts")).alias("ts"),
-        *([BUCKET] if band_seconds is not None else []),
-    )
+    cols = [*positions("rating", pos), *positions("basics", pos), "title_id", "primary_title", "original_title",
+            "title_type", "average_rating", "num_votes"]
+    out = j.select(*cols, later_ts(F.col("r_ts"), F.col("b_ts")).alias("ts"), "r_title_id",
+                   *([BUCKET] if band_seconds is not None else []))
     if distinct:
         # Redelivered rows are exact copies, so their pairs are equal in every
-        # column; grouping keys include the join key and bucket.
+        # column. The grouping keys include the join's partitioning columns
+        # (left key and bucket), so the de-duplication needs no new exchange.
         out = out.distinct()
-    return out.drop(BUCKET) if band_seconds is not None else out
+    return out.select(*cols, "ts")
 
 
 def _inputs(spark: SparkSession, src_dir: str):
