@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marquee import params
 from marquee.functions.expressions import later_ts, title_variants
 from marquee.operators.band_join import band_join
-from marquee.plans.credits import credits_changelog
-from marquee.plans.scores import explode_changelog, score_changelog
+from marquee.plans.credits import CREDITS_CHANGELOG_SQL, credits_changelog
+from marquee.plans.scores import FOLD_STEPS_CTE, explode_changelog, score_changelog
 from marquee.sources.archive import read_table
 from marquee.sources.sinks import published
 
@@ -97,3 +97,24 @@ def movies_with_people_changelog(spark: SparkSession, src_dir: str, min_votes: i
     """Every pairing of a movie's score-version entry with a nearby credits version."""
     s, c = _logs(spark, src_dir, min_votes, band_seconds, k, movie_type)
     return published(combine_changelogs(s, c, band_seconds), out, ["title_id"], append=True)
+
+
+# Reference SQL (DuckDB dialect, archive tables as views): the score fold's
+# recursive CTE, the credits changelog, and the band join of the two.
+def _combined_sql(select: str) -> str:
+    return FOLD_STEPS_CTE + f""",
+cv AS ({CREDITS_CHANGELOG_SQL}),
+a AS (SELECT title_id, i AS movie_version, ts AS a_ts, unnest(m) AS e FROM marked WHERE passes),
+j AS (SELECT a.title_id, a.movie_version, c.version AS credits_version, greatest(a.a_ts, c.ts) AS ts,
+             list_sort(list_distinct([CASE WHEN e.pk THEN e.p END, CASE WHEN e.ok THEN e.o END])) AS titles,
+             c.principal_primary_names AS people
+      FROM a JOIN cv c ON c.title_id = a.title_id
+       AND c.ts BETWEEN a.a_ts - INTERVAL 5 MINUTE AND a.a_ts + INTERVAL 5 MINUTE)
+{select}"""
+
+
+COMBINED_CHANGELOG_SQL = _combined_sql(
+    "SELECT title_id, movie_version, credits_version, ts, titles, people FROM j")
+COMBINED_SNAPSHOT_SQL = _combined_sql(
+    "SELECT title_id, titles, arg_max(people, (credits_version, movie_version)) AS people "
+    "FROM j GROUP BY title_id, titles")

@@ -218,3 +218,93 @@ SELECT r.seq AS rating_seq, b.seq AS basics_seq, b.title_id, b.primary_title, b.
 FROM r JOIN b ON r.title_id = b.title_id
  AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE
 """
+
+# The fold as a recursive CTE: one recursion step per pair of a title, in
+# (pair time, rating seq, basics seq) order. Entries carry a not-null flag
+# before each text field, so sorting puts nulls first and equality treats
+# nulls as equal, as the fold does.
+_FOLD_ENTRY = "STRUCT(r DOUBLE, pk BOOLEAN, p VARCHAR, ok BOOLEAN, o VARCHAR, tk BOOLEAN, t VARCHAR)"
+FOLD_STEPS_CTE = f"""
+WITH RECURSIVE
+r AS (SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings
+      WHERE num_votes > 500 AND average_rating IS NOT NULL),
+b AS (SELECT DISTINCT seq, title_id, primary_title, original_title, title_type, ts FROM title_basics),
+s AS (SELECT b.title_id, greatest(r.ts, b.ts) AS ts, r.seq AS rseq, b.seq AS bseq, r.num_votes AS v,
+             r.average_rating AS rating,
+             {{'r': 0.0, 'pk': b.primary_title IS NOT NULL, 'p': coalesce(b.primary_title, ''),
+               'ok': b.original_title IS NOT NULL, 'o': coalesce(b.original_title, ''),
+               'tk': b.title_type IS NOT NULL, 't': coalesce(b.title_type, '')}} AS meta,
+             row_number() OVER (PARTITION BY b.title_id ORDER BY greatest(r.ts, b.ts), r.seq, b.seq) AS i
+      FROM r JOIN b ON r.title_id = b.title_id
+       AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE),
+f(title_id, i, ts, rseq, bseq, mean_votes, cand, outcome, m, n, s) AS (
+  SELECT DISTINCT title_id, 0::BIGINT, NULL::TIMESTAMPTZ, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE,
+         NULL::VARCHAR, []::{_FOLD_ENTRY}[], 0::BIGINT, 0::BIGINT FROM s
+  UNION ALL
+  SELECT f.title_id, x.i, x.ts, x.rseq, x.bseq, x.mean, x.score,
+         CASE WHEN len(f.m) < 10 THEN 'added' WHEN x.score > f.m[1].r THEN 'replaced' ELSE 'skipped' END,
+         CASE WHEN len(f.m) < 10 THEN list_sort(list_distinct(list_append(f.m, x.e)))
+              WHEN x.score > f.m[1].r THEN list_sort(list_distinct(list_append(f.m[2:], x.e)))
+              ELSE f.m END,
+         CASE WHEN len(f.m) < 10 OR x.score > f.m[1].r THEN f.n + 1 ELSE f.n END,
+         CASE WHEN len(f.m) < 10 OR x.score > f.m[1].r THEN f.s + x.v ELSE f.s END
+  FROM f JOIN (
+    SELECT s.*, ff.title_id AS ftid, ff.i AS fi,
+           (ff.s + s.v) // (ff.n + 1) AS mean,
+           CAST(s.v // ((ff.s + s.v) // (ff.n + 1)) AS DOUBLE) * s.rating AS score,
+           struct_insert(struct_pack(r := CAST(s.v // ((ff.s + s.v) // (ff.n + 1)) AS DOUBLE) * s.rating),
+                         pk := s.meta.pk, p := s.meta.p, ok := s.meta.ok, o := s.meta.o, tk := s.meta.tk,
+                         t := s.meta.t) AS e
+    FROM f ff JOIN s ON s.title_id = ff.title_id AND s.i = ff.i + 1
+  ) x ON x.ftid = f.title_id AND x.fi = f.i
+),
+steps AS (SELECT * FROM f WHERE i > 0),
+marked AS (SELECT *, m[1].tk AND m[1].t = 'movie' AS passes,
+                  coalesce(lag(m[1].tk AND m[1].t = 'movie') OVER (PARTITION BY title_id ORDER BY i), false) AS passed
+           FROM steps)
+"""
+
+_MOVIES_OF = ("list_transform(m, lambda e: {'title_id': title_id, 'primary_title': CASE WHEN e.pk THEN e.p END, "
+              "'original_title': CASE WHEN e.ok THEN e.o END, 'title_type': CASE WHEN e.tk THEN e.t END, "
+              "'calculated_rating': e.r})")
+
+SCORE_FOLD_STEPS_SQL = FOLD_STEPS_CTE + """
+SELECT title_id, i AS version, ts, rseq AS rating_seq, bseq AS basics_seq, mean_votes, cand AS candidate_rating,
+       outcome, n AS total_movies_count, s AS total_voting_sum, CAST(len(m) AS INTEGER) AS set_size
+FROM steps
+"""
+
+TOP_SCORES_SQL = FOLD_STEPS_CTE + f"""
+SELECT title_id, {_MOVIES_OF} AS movies, n AS total_movies_count, s AS total_voting_sum
+FROM steps QUALIFY i = max(i) OVER (PARTITION BY title_id)
+"""
+
+RATED_MOVIES_SQL = FOLD_STEPS_CTE + f"""
+SELECT title_id, {_MOVIES_OF} AS movies, n AS total_movies_count, s AS total_voting_sum
+FROM (SELECT * FROM marked QUALIFY i = max(i) OVER (PARTITION BY title_id)) WHERE passes
+"""
+
+UPSERTED_SCORES_SQL = FOLD_STEPS_CTE + f"""
+SELECT title_id, i AS version, ts, {_MOVIES_OF} AS movies, n AS total_movies_count, s AS total_voting_sum
+FROM (SELECT * FROM marked QUALIFY i = max(i) OVER (PARTITION BY title_id)) WHERE passes
+"""
+
+SCORE_CHANGELOG_SQL = FOLD_STEPS_CTE + f"""
+SELECT title_id, i AS version, ts,
+       CASE WHEN passes THEN {_MOVIES_OF} END AS movies,
+       CASE WHEN passes THEN n END AS total_movies_count, CASE WHEN passes THEN s END AS total_voting_sum,
+       NOT passes AS is_deleted
+FROM marked WHERE passes OR passed
+"""
+
+RETRACTIONS_SQL = FOLD_STEPS_CTE + """
+SELECT title_id, i AS version, ts, CASE WHEN m[1].tk THEN m[1].t END AS first_title_type
+FROM marked WHERE passed AND NOT passes
+"""
+
+EXPLODED_SCORES_SQL = FOLD_STEPS_CTE + """
+SELECT title_id, i AS version, CAST(pos AS INTEGER) AS position, ts,
+       CASE WHEN e.pk THEN e.p END AS primary_title, CASE WHEN e.ok THEN e.o END AS original_title,
+       CASE WHEN e.tk THEN e.t END AS title_type, e.r AS calculated_rating
+FROM (SELECT title_id, i, ts, unnest(m) AS e, unnest(range(1, len(m) + 1)) AS pos FROM marked WHERE passes)
+"""

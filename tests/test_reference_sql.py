@@ -3,9 +3,19 @@
 import pytest
 
 from helpers import assert_same
-from marquee.plans import audit, catalogue, credits, leaderboard, scores
+from marquee.plans import audit, catalogue, combined, credits, leaderboard, scores
 
 CASES = [
+    (combined.movies_with_people_changelog, combined.COMBINED_CHANGELOG_SQL),
+    (combined.movies_with_people, combined.COMBINED_SNAPSHOT_SQL),
+    (scores.score_fold_steps, scores.SCORE_FOLD_STEPS_SQL),
+    (scores.top_scores_per_title, scores.TOP_SCORES_SQL),
+    (scores.rated_movies, scores.RATED_MOVIES_SQL),
+    (scores.rated_movies_changelog, scores.SCORE_CHANGELOG_SQL),
+    (scores.movie_retractions, scores.RETRACTIONS_SQL),
+    (scores.explode_top_scores, scores.EXPLODED_SCORES_SQL),
+    (scores.start_from_latest, scores.RATED_MOVIES_SQL),
+    (catalogue.upsert_rated_movies, scores.UPSERTED_SCORES_SQL),
     (scores.filter_min_votes, scores.QUALIFYING_RATINGS_SQL),
     (scores.join_ratings_titles, scores.RATING_TITLE_PAIRS_SQL),
     (credits.join_principals_names, credits.PERSON_CREDIT_PAIRS_SQL),
