@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import params
@@ -20,6 +20,7 @@ from marquee.plans.credits import credits_changelog_from, names_per_title, perso
 from marquee.plans.scores import positions, rating_title_pairs
 from marquee.functions.expressions import is_movie
 from marquee.sources.topics import MESSAGE_KEY, TOPICS, decode, rejection_reason
+from marquee.sources.archive import read_table
 from marquee.sources.sinks import published
 
 POSITION = ("kafka_partition", "kafka_offset")
@@ -27,7 +28,7 @@ POSITION = ("kafka_partition", "kafka_offset")
 
 def read_topic_records(spark: SparkSession, src_dir: str) -> DataFrame:
     """The raw message archive (one row per message received)."""
-    return spark.read.parquet(os.path.join(src_dir, "topic_records.parquet"))
+    return read_table(spark, src_dir, "topic_records")
 
 
 def ingest(spark: SparkSession, src_dir: str, topic: str, on_reject: str = "set_aside",
@@ -116,6 +117,21 @@ def ingest_topic_audit(spark: SparkSession, src_dir: str, out: str | None = None
     return topic_audit(raw)
 
 
+def late_messages(raw: DataFrame, allowance_seconds: int = params.LATENESS_SECONDS) -> DataFrame:
+    """Distinct messages whose record time is more than the allowance before the
+    newest record time of lower offsets in their topic partition.
+
+    A topic partition is the unit of order, so the running maximum is a
+    window per (topic, partition) ordered by offset; a partition's history
+    streams through its task with the window's spillable buffer.
+    """
+    msgs = raw.dropDuplicates(MESSAGE_KEY).select(*MESSAGE_KEY, "record_ts")
+    w = Window.partitionBy("topic", "kafka_partition").orderBy("kafka_offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    late = F.col("record_ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
+    return msgs.withColumn("max_prior_ts", F.max("record_ts").over(w)).where(late)
+
+
 def _decoded(spark: SparkSession, src_dir: str, topic: str, rejects_out: str | None) -> DataFrame:
     accepted, rejected = decode(read_topic_records(spark, src_dir), topic, "set_aside")
     if rejects_out is not None:
@@ -172,3 +188,62 @@ def movies_with_people_from_topics(spark: SparkSession, src_dir: str, min_votes:
         published(credits_log, os.path.join(out, "credits"), ["title_id", "version"], True)
         return published(combined, os.path.join(out, "movies_with_people"), ["title_id"], True)
     return combined
+
+
+# Reference SQL (DuckDB dialect, raw messages as the view `topic_records`):
+# the decoding rules restated with DuckDB's JSON functions.
+def _field_sql(wire: str, kind: str) -> tuple[str, str]:
+    """(condition, typed value) of one wire field."""
+    path = f"'$.{wire}'"
+    jt = f"json_type(payload, {path})"
+    txt = f"json_extract_string(payload, {path})"
+    present = f"({jt} IS NOT NULL AND {jt} <> 'NULL')"
+    if kind == "text":
+        return present, txt
+    if kind in ("long", "int"):
+        target = "BIGINT" if kind == "long" else "INTEGER"
+        ok = (f"({jt} IN ('BIGINT', 'UBIGINT') OR ({jt} = 'VARCHAR' AND regexp_full_match({txt}, '-?[0-9]+')))"
+              f" AND TRY_CAST({txt} AS {target}) IS NOT NULL")
+        return f"({present} AND {ok})", f"TRY_CAST({txt} AS {target})"
+    if kind == "double":
+        number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        ok = (f"({jt} IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR ({jt} = 'VARCHAR' AND regexp_full_match({txt}, '{number}')))"
+              f" AND TRY_CAST({txt} AS DOUBLE) IS NOT NULL")
+        return f"({present} AND {ok})", f"TRY_CAST({txt} AS DOUBLE)"
+    if kind == "bool":
+        return (f"({present} AND {txt} IN ('true', 'false', '1', '0'))",
+                f"CASE WHEN {txt} IN ('true', '1') THEN true WHEN {txt} IN ('false', '0') THEN false END")
+    if kind == "texts":
+        return (f"({present} AND {jt} = 'ARRAY')",
+                f"json_transform(json_extract(payload, {path}), '[\"VARCHAR\"]')")
+    raise ValueError(kind)
+
+
+def ingest_sql(topic: str) -> str:
+    """SQL giving the accepted, typed rows of one topic."""
+    _, fields = TOPICS[topic]
+    conds, values = [], []
+    for column, wire, kind in fields:
+        cond, value = _field_sql(wire, kind)
+        conds.append(cond)
+        values.append(f"{value} AS {column}")
+    return f"""
+WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM topic_records WHERE topic = '{topic}'),
+v AS (SELECT * FROM m WHERE regexp_full_match(payload, '\\s*\\{{[\\s\\S]*\\}}\\s*')
+      AND json_valid(payload) AND json_type(payload) = 'OBJECT')
+SELECT {", ".join(values)}, record_ts AS ts, kafka_partition, kafka_offset
+FROM v WHERE {" AND ".join(conds)}
+"""
+
+
+INGEST_SQL = {topic: ingest_sql(topic) for topic in TOPICS}
+
+TOPIC_AUDIT_SQL = f"""
+WITH r AS (SELECT topic, count(*) AS received FROM topic_records GROUP BY topic),
+d AS (SELECT topic, count(*) AS distinct_messages
+      FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM topic_records) GROUP BY topic),
+a AS ({" UNION ALL ".join(f"SELECT '{t}' AS topic, count(*) AS accepted FROM ({sql})" for t, sql in INGEST_SQL.items())})
+SELECT r.topic, r.received, d.distinct_messages, coalesce(a.accepted, 0) AS accepted,
+       d.distinct_messages - coalesce(a.accepted, 0) AS rejected
+FROM r JOIN d ON r.topic = d.topic LEFT JOIN a ON r.topic = a.topic
+"""

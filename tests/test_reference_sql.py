@@ -3,9 +3,17 @@
 import pytest
 
 from helpers import assert_same
-from marquee.plans import audit, catalogue, combined, credits, leaderboard, scores
+from marquee.plans import audit, catalogue, combined, credits, leaderboard, scores, topics
 
 CASES = [
+    (topics.ingest_ratings, topics.INGEST_SQL["title.ratings"]),
+    (topics.ingest_title_basics, topics.INGEST_SQL["title.basics"]),
+    (topics.ingest_principals, topics.INGEST_SQL["title.principals"]),
+    (topics.ingest_name_basics, topics.INGEST_SQL["name.basics"]),
+    (topics.ingest_crew, topics.INGEST_SQL["title.crew"]),
+    (topics.ingest_episodes, topics.INGEST_SQL["title.episode"]),
+    (topics.ingest_akas, topics.INGEST_SQL["title.akas"]),
+    (topics.ingest_topic_audit, topics.TOPIC_AUDIT_SQL),
     (combined.movies_with_people_changelog, combined.COMBINED_CHANGELOG_SQL),
     (combined.movies_with_people, combined.COMBINED_SNAPSHOT_SQL),
     (scores.score_fold_steps, scores.SCORE_FOLD_STEPS_SQL),

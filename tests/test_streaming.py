@@ -118,3 +118,22 @@ def test_ingest_stream_counts_equal_audit(spark, small, tmp_path):
 
     want = topics.ingest_topic_audit(spark, small)
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_scores_from_topics_stream_equals_batch(spark, small, tmp_path):
+    from marquee.operators.score_fold import fold_scores
+    from marquee.plans import topics
+    from marquee.sources.topics import decode
+
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    split_by_arrival(small, src, "topic_records", 3, 0, 3)
+    got = jobs.stream_rated_movies_from_topics(spark, src, work, max_files=1)
+    raw = read_table(spark, small, "topic_records")
+    kept = raw.join(topics.late_messages(raw), ["topic", "kafka_partition", "kafka_offset"], "left_anti")
+    pos = ("kafka_partition", "kafka_offset")
+    ratings, _ = decode(kept, "title.ratings", "set_aside")
+    basics, _ = decode(kept, "title.basics", "set_aside")
+    pairs = scores.rating_title_pairs(ratings, basics, distinct=False, pos=pos)
+    order = tuple(scores.positions("rating", pos) + scores.positions("basics", pos))
+    want = fold_scores(pairs, "changelog", order=order).drop("first_title_type")
+    assert rows(got) == rows(want.select(*got.columns))
