@@ -121,3 +121,13 @@ SELECT seq, title_id, num_votes, ts,
        CAST(sum(num_votes) OVER w AS DOUBLE) / CAST(count(*) OVER w AS DOUBLE) AS running_mean
 FROM r WINDOW w AS (ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def admitted_sql(table: str, columns: str, allowance_seconds: int = params.LATENESS_SECONDS) -> str:
+    """Distinct rows of an archive table that the late-row rule admits."""
+    return f"""
+SELECT {columns} FROM (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _max_prior
+  FROM (SELECT DISTINCT * FROM {table}))
+WHERE _max_prior IS NULL OR ts >= _max_prior - INTERVAL {int(allowance_seconds)} SECOND
+"""

@@ -101,9 +101,10 @@ def movies_with_people_changelog(spark: SparkSession, src_dir: str, min_votes: i
 
 # Reference SQL (DuckDB dialect, archive tables as views): the score fold's
 # recursive CTE, the credits changelog, and the band join of the two.
-def _combined_sql(select: str) -> str:
-    return FOLD_STEPS_CTE + f""",
-cv AS ({CREDITS_CHANGELOG_SQL}),
+def combined_sql(select: str, score_cte: str = FOLD_STEPS_CTE, credits_log: str = CREDITS_CHANGELOG_SQL) -> str:
+    """The score fold CTE and a credits changelog, band-joined into `j`, then `select`."""
+    return score_cte + f""",
+cv AS ({credits_log}),
 a AS (SELECT title_id, i AS movie_version, ts AS a_ts, unnest(m) AS e FROM marked WHERE passes),
 j AS (SELECT a.title_id, a.movie_version, c.version AS credits_version, greatest(a.a_ts, c.ts) AS ts,
              list_sort(list_distinct([CASE WHEN e.pk THEN e.p END, CASE WHEN e.ok THEN e.o END])) AS titles,
@@ -113,8 +114,8 @@ j AS (SELECT a.title_id, a.movie_version, c.version AS credits_version, greatest
 {select}"""
 
 
-COMBINED_CHANGELOG_SQL = _combined_sql(
-    "SELECT title_id, movie_version, credits_version, ts, titles, people FROM j")
-COMBINED_SNAPSHOT_SQL = _combined_sql(
-    "SELECT title_id, titles, arg_max(people, (credits_version, movie_version)) AS people "
-    "FROM j GROUP BY title_id, titles")
+CHANGELOG_PAIRS = "SELECT title_id, movie_version, credits_version, ts, titles, people FROM j"
+SNAPSHOT_PAIRS = ("SELECT title_id, titles, arg_max(people, (credits_version, movie_version)) AS people "
+                  "FROM j GROUP BY title_id, titles")
+COMBINED_CHANGELOG_SQL = combined_sql(CHANGELOG_PAIRS)
+COMBINED_SNAPSHOT_SQL = combined_sql(SNAPSHOT_PAIRS)

@@ -147,37 +147,45 @@ def unmatched_credits(spark: SparkSession, src_dir: str, band_seconds: int = par
 
 # Reference SQL (DuckDB dialect, archive tables as views); tests compare the
 # Spark jobs with them.
-PERSON_CREDIT_PAIRS_SQL = """
-WITH p AS (SELECT DISTINCT seq, title_id, name_id, job, ts FROM title_principals),
-     n AS (SELECT DISTINCT seq, name_id, primary_name, ts FROM name_basics)
-SELECT p.seq AS principal_seq, n.seq AS name_seq, p.title_id, p.name_id, p.job, n.primary_name,
-       greatest(p.ts, n.ts) AS ts
-FROM p JOIN n ON p.name_id = n.name_id
+def person_pairs_sql(principals: str = "SELECT DISTINCT seq, title_id, name_id, job, ts FROM title_principals",
+                     names: str = "SELECT DISTINCT seq, name_id, primary_name, ts FROM name_basics",
+                     pos: tuple[str, ...] = ("seq",)) -> str:
+    """Credit/person pairs in the band over two relations carrying the position columns `pos`."""
+    cols = ", ".join([f"p.{c} AS principal_{c}" for c in pos] + [f"n.{c} AS name_{c}" for c in pos])
+    return f"""
+SELECT {cols}, p.title_id, p.name_id, p.job, n.primary_name, greatest(p.ts, n.ts) AS ts
+FROM ({principals}) p JOIN ({names}) n ON p.name_id = n.name_id
  AND n.ts BETWEEN p.ts - INTERVAL 5 MINUTE AND p.ts + INTERVAL 5 MINUTE
 """
 
-NAMES_PER_TITLE_SQL = f"""
-WITH pairs AS ({PERSON_CREDIT_PAIRS_SQL})
+
+def names_per_title_sql(pairs: str) -> str:
+    return f"""
 SELECT title_id, list_sort(list(DISTINCT primary_name)) AS principal_primary_names
-FROM pairs WHERE primary_name IS NOT NULL GROUP BY title_id
+FROM ({pairs}) WHERE primary_name IS NOT NULL GROUP BY title_id
 """
 
-CREDITS_CHANGELOG_SQL = f"""
-WITH pairs AS ({PERSON_CREDIT_PAIRS_SQL}),
-v AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY ts, principal_seq, name_seq) AS version
-      FROM pairs WHERE primary_name IS NOT NULL)
+
+def credits_changelog_sql(pairs: str, pos: tuple[str, ...] = ("seq",)) -> str:
+    order = ", ".join([f"principal_{c}" for c in pos] + [f"name_{c}" for c in pos])
+    return f"""
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY ts, {order}) AS version
+           FROM ({pairs}) WHERE primary_name IS NOT NULL)
 SELECT a.title_id, a.version, a.ts, list_sort(list(DISTINCT b.primary_name)) AS principal_primary_names
 FROM v a JOIN v b ON a.title_id = b.title_id AND b.version <= a.version
 GROUP BY a.title_id, a.version, a.ts
 """
 
+
+PERSON_CREDIT_PAIRS_SQL = person_pairs_sql()
+NAMES_PER_TITLE_SQL = names_per_title_sql(PERSON_CREDIT_PAIRS_SQL)
+CREDITS_CHANGELOG_SQL = credits_changelog_sql(PERSON_CREDIT_PAIRS_SQL)
+
 NEWEST_CREDITS_VERSION_SQL = f"""
-WITH pairs AS ({PERSON_CREDIT_PAIRS_SQL}),
-v AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY ts, principal_seq, name_seq) AS version
-      FROM pairs WHERE primary_name IS NOT NULL)
+WITH log AS ({CREDITS_CHANGELOG_SQL})
 SELECT title_id, max(version) AS version, arg_max(ts, version) AS ts,
-       list_sort(list(DISTINCT primary_name)) AS principal_primary_names
-FROM v GROUP BY title_id
+       arg_max(principal_primary_names, version) AS principal_primary_names
+FROM log GROUP BY title_id
 """
 
 CURRENT_NAMES_PER_TITLE_SQL = """

@@ -210,31 +210,45 @@ SELECT DISTINCT seq, title_id, average_rating, num_votes, ts
 FROM title_ratings WHERE num_votes > 500
 """
 
-RATING_TITLE_PAIRS_SQL = """
-WITH r AS (SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings WHERE num_votes > 500),
-     b AS (SELECT DISTINCT seq, title_id, primary_title, original_title, title_type, ts FROM title_basics)
+def rating_title_pairs_sql(
+        ratings: str = "SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings",
+        basics: str = "SELECT DISTINCT seq, title_id, primary_title, original_title, title_type, ts FROM title_basics",
+) -> str:
+    return f"""
 SELECT r.seq AS rating_seq, b.seq AS basics_seq, b.title_id, b.primary_title, b.original_title,
        b.title_type, r.average_rating, r.num_votes, greatest(r.ts, b.ts) AS ts
-FROM r JOIN b ON r.title_id = b.title_id
+FROM ({ratings}) r JOIN ({basics}) b ON r.title_id = b.title_id AND r.num_votes > 500
  AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE
 """
 
+
+RATING_TITLE_PAIRS_SQL = rating_title_pairs_sql()
+
 # The fold as a recursive CTE: one recursion step per pair of a title, in
 # (pair time, rating seq, basics seq) order. Entries carry a not-null flag
 # before each text field, so sorting puts nulls first and equality treats
 # nulls as equal, as the fold does.
 _FOLD_ENTRY = "STRUCT(r DOUBLE, pk BOOLEAN, p VARCHAR, ok BOOLEAN, o VARCHAR, tk BOOLEAN, t VARCHAR)"
-FOLD_STEPS_CTE = f"""
+
+
+def fold_steps_cte(ratings: str = "SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings",
+                   basics: str = ("SELECT DISTINCT seq, title_id, primary_title, original_title, title_type, ts "
+                                  "FROM title_basics"),
+                   pos: tuple[str, ...] = ("seq",)) -> str:
+    """The fold's steps over rating and title-record relations whose rows carry
+    the arrival-position columns `pos`."""
+    order = ", ".join([f"r.{c}" for c in pos] + [f"b.{c}" for c in pos])
+    rseq, bseq = (f"r.{pos[-1]}", f"b.{pos[-1]}")
+    return f"""
 WITH RECURSIVE
-r AS (SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings
-      WHERE num_votes > 500 AND average_rating IS NOT NULL),
-b AS (SELECT DISTINCT seq, title_id, primary_title, original_title, title_type, ts FROM title_basics),
-s AS (SELECT b.title_id, greatest(r.ts, b.ts) AS ts, r.seq AS rseq, b.seq AS bseq, r.num_votes AS v,
+r AS (SELECT * FROM ({ratings}) WHERE num_votes > 500 AND average_rating IS NOT NULL),
+b AS ({basics}),
+s AS (SELECT b.title_id, greatest(r.ts, b.ts) AS ts, {rseq} AS rseq, {bseq} AS bseq, r.num_votes AS v,
              r.average_rating AS rating,
              {{'r': 0.0, 'pk': b.primary_title IS NOT NULL, 'p': coalesce(b.primary_title, ''),
                'ok': b.original_title IS NOT NULL, 'o': coalesce(b.original_title, ''),
                'tk': b.title_type IS NOT NULL, 't': coalesce(b.title_type, '')}} AS meta,
-             row_number() OVER (PARTITION BY b.title_id ORDER BY greatest(r.ts, b.ts), r.seq, b.seq) AS i
+             row_number() OVER (PARTITION BY b.title_id ORDER BY greatest(r.ts, b.ts), {order}) AS i
       FROM r JOIN b ON r.title_id = b.title_id
        AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE),
 f(title_id, i, ts, rseq, bseq, mean_votes, cand, outcome, m, n, s) AS (
@@ -264,47 +278,80 @@ marked AS (SELECT *, m[1].tk AND m[1].t = 'movie' AS passes,
            FROM steps)
 """
 
+
+FOLD_STEPS_CTE = fold_steps_cte()
+
 _MOVIES_OF = ("list_transform(m, lambda e: {'title_id': title_id, 'primary_title': CASE WHEN e.pk THEN e.p END, "
               "'original_title': CASE WHEN e.ok THEN e.o END, 'title_type': CASE WHEN e.tk THEN e.t END, "
               "'calculated_rating': e.r})")
 
-SCORE_FOLD_STEPS_SQL = FOLD_STEPS_CTE + """
+_LAST_STEP = "(SELECT * FROM marked QUALIFY i = max(i) OVER (PARTITION BY title_id))"
+
+
+def fold_steps_sql(cte: str = FOLD_STEPS_CTE) -> str:
+    return cte + """
 SELECT title_id, i AS version, ts, rseq AS rating_seq, bseq AS basics_seq, mean_votes, cand AS candidate_rating,
        outcome, n AS total_movies_count, s AS total_voting_sum, CAST(len(m) AS INTEGER) AS set_size
 FROM steps
 """
 
-TOP_SCORES_SQL = FOLD_STEPS_CTE + f"""
+
+def top_scores_sql(cte: str = FOLD_STEPS_CTE) -> str:
+    return cte + f"""
 SELECT title_id, {_MOVIES_OF} AS movies, n AS total_movies_count, s AS total_voting_sum
 FROM steps QUALIFY i = max(i) OVER (PARTITION BY title_id)
 """
 
-RATED_MOVIES_SQL = FOLD_STEPS_CTE + f"""
+
+def rated_movies_sql(cte: str = FOLD_STEPS_CTE) -> str:
+    return cte + f"""
 SELECT title_id, {_MOVIES_OF} AS movies, n AS total_movies_count, s AS total_voting_sum
-FROM (SELECT * FROM marked QUALIFY i = max(i) OVER (PARTITION BY title_id)) WHERE passes
+FROM {_LAST_STEP} WHERE passes
 """
 
-UPSERTED_SCORES_SQL = FOLD_STEPS_CTE + f"""
+
+def upserted_scores_sql(cte: str = FOLD_STEPS_CTE) -> str:
+    return cte + f"""
 SELECT title_id, i AS version, ts, {_MOVIES_OF} AS movies, n AS total_movies_count, s AS total_voting_sum
-FROM (SELECT * FROM marked QUALIFY i = max(i) OVER (PARTITION BY title_id)) WHERE passes
+FROM {_LAST_STEP} WHERE passes
 """
 
-SCORE_CHANGELOG_SQL = FOLD_STEPS_CTE + f"""
-SELECT title_id, i AS version, ts,
-       CASE WHEN passes THEN {_MOVIES_OF} END AS movies,
-       CASE WHEN passes THEN n END AS total_movies_count, CASE WHEN passes THEN s END AS total_voting_sum,
-       NOT passes AS is_deleted
-FROM marked WHERE passes OR passed
+
+def changelog_body(cte: str = FOLD_STEPS_CTE) -> str:
+    """The fold CTE extended with `log`, the score changelog rows."""
+    return cte + f""",
+log AS (SELECT title_id, i AS version, ts,
+        CASE WHEN passes THEN {_MOVIES_OF} END AS movies,
+        CASE WHEN passes THEN n END AS total_movies_count, CASE WHEN passes THEN s END AS total_voting_sum,
+        NOT passes AS is_deleted
+        FROM marked WHERE passes OR passed)
 """
 
-RETRACTIONS_SQL = FOLD_STEPS_CTE + """
+
+def score_changelog_sql(cte: str = FOLD_STEPS_CTE) -> str:
+    return changelog_body(cte) + "SELECT * FROM log"
+
+
+def retractions_sql(cte: str = FOLD_STEPS_CTE) -> str:
+    return cte + """
 SELECT title_id, i AS version, ts, CASE WHEN m[1].tk THEN m[1].t END AS first_title_type
 FROM marked WHERE passed AND NOT passes
 """
 
-EXPLODED_SCORES_SQL = FOLD_STEPS_CTE + """
+
+def exploded_scores_sql(cte: str = FOLD_STEPS_CTE) -> str:
+    return cte + """
 SELECT title_id, i AS version, CAST(pos AS INTEGER) AS position, ts,
        CASE WHEN e.pk THEN e.p END AS primary_title, CASE WHEN e.ok THEN e.o END AS original_title,
        CASE WHEN e.tk THEN e.t END AS title_type, e.r AS calculated_rating
 FROM (SELECT title_id, i, ts, unnest(m) AS e, unnest(range(1, len(m) + 1)) AS pos FROM marked WHERE passes)
 """
+
+
+SCORE_FOLD_STEPS_SQL = fold_steps_sql()
+TOP_SCORES_SQL = top_scores_sql()
+RATED_MOVIES_SQL = rated_movies_sql()
+UPSERTED_SCORES_SQL = upserted_scores_sql()
+SCORE_CHANGELOG_SQL = score_changelog_sql()
+RETRACTIONS_SQL = retractions_sql()
+EXPLODED_SCORES_SQL = exploded_scores_sql()

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from marquee import params
 from marquee.operators.score_fold import fold_scores
-from marquee.plans.combined import combine_changelogs
-from marquee.plans.credits import credits_changelog_from, names_per_title, person_credit_pairs
-from marquee.plans.scores import positions, rating_title_pairs
+from marquee.plans.combined import CHANGELOG_PAIRS, combine_changelogs, combined_sql
+from marquee.plans.credits import (
+    credits_changelog_from, credits_changelog_sql, names_per_title, names_per_title_sql, person_credit_pairs,
+    person_pairs_sql,
+)
+from marquee.plans.scores import fold_steps_cte, positions, rated_movies_sql, rating_title_pairs, score_changelog_sql
 from marquee.functions.expressions import is_movie
 from marquee.sources.topics import MESSAGE_KEY, TOPICS, decode, rejection_reason
 from marquee.sources.archive import read_table
@@ -219,8 +222,8 @@ def _field_sql(wire: str, kind: str) -> tuple[str, str]:
     raise ValueError(kind)
 
 
-def ingest_sql(topic: str) -> str:
-    """SQL giving the accepted, typed rows of one topic."""
+def ingest_sql(topic: str, source: str = "topic_records") -> str:
+    """SQL giving the accepted, typed rows of one topic of the raw messages in `source`."""
     _, fields = TOPICS[topic]
     conds, values = [], []
     for column, wire, kind in fields:
@@ -228,7 +231,7 @@ def ingest_sql(topic: str) -> str:
         conds.append(cond)
         values.append(f"{value} AS {column}")
     return f"""
-WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM topic_records WHERE topic = '{topic}'),
+WITH m AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM {source} WHERE topic = '{topic}'),
 v AS (SELECT * FROM m WHERE regexp_full_match(payload, '\\s*\\{{[\\s\\S]*\\}}\\s*')
       AND json_valid(payload) AND json_type(payload) = 'OBJECT')
 SELECT {", ".join(values)}, record_ts AS ts, kafka_partition, kafka_offset
@@ -247,3 +250,31 @@ SELECT r.topic, r.received, d.distinct_messages, coalesce(a.accepted, 0) AS acce
        d.distinct_messages - coalesce(a.accepted, 0) AS rejected
 FROM r JOIN d ON r.topic = d.topic LEFT JOIN a ON r.topic = a.topic
 """
+
+
+def admitted_messages_sql(allowance_seconds: int = params.LATENESS_SECONDS) -> str:
+    """Distinct raw messages the late-row rule admits, per topic partition by offset."""
+    return f"""(
+SELECT * EXCLUDE (_max_prior) FROM (
+  SELECT *, max(record_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _max_prior
+  FROM (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM topic_records))
+WHERE _max_prior IS NULL OR record_ts >= _max_prior - INTERVAL {int(allowance_seconds)} SECOND)"""
+
+
+def _topic_fold(source: str) -> str:
+    return fold_steps_cte(ingest_sql("title.ratings", source), ingest_sql("title.basics", source), POSITION)
+
+
+def _topic_credit_pairs(source: str) -> str:
+    return person_pairs_sql(ingest_sql("title.principals", source), ingest_sql("name.basics", source), POSITION)
+
+
+RATED_MOVIES_FROM_TOPICS_SQL = rated_movies_sql(_topic_fold("topic_records"))
+CREDITS_FROM_TOPICS_SQL = names_per_title_sql(_topic_credit_pairs("topic_records"))
+MOVIES_WITH_PEOPLE_FROM_TOPICS_SQL = combined_sql(
+    CHANGELOG_PAIRS, _topic_fold("topic_records"),
+    credits_changelog_sql(_topic_credit_pairs("topic_records"), POSITION))
+# Streamed from the topics: the same over the messages the late-row rule admits.
+STREAM_SCORES_FROM_TOPICS_SQL = score_changelog_sql(_topic_fold(admitted_messages_sql()))
+STREAM_CREDITS_FROM_TOPICS_SQL = credits_changelog_sql(_topic_credit_pairs(admitted_messages_sql()), POSITION)

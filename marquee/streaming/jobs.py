@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from marquee import params
 from marquee.operators.latest import latest_by_key, merge_latest
+from marquee.plans import audit, combined, credits, scores
 from marquee.plans.credits import current_names
 from marquee.plans.leaderboard import top_movies_from
-from marquee.plans.topics import topic_audit
 from marquee.session import work_dir
 from marquee.sources.archive import read_table, table_path
 from marquee.sources.topics import MESSAGE_KEY, TOPICS, decode
@@ -403,8 +403,6 @@ def ingest_counts(spark: SparkSession, layout: Layout) -> DataFrame:
         F.col("accepted").cast("long"), (F.col("distinct_messages") - F.col("accepted")).cast("long").alias("rejected"))
 
 
-__all__ = ["topic_audit"]
-
 
 class UpdateCounts:
     """Collects the per-micro-batch row counts that outputs observe in passing.
@@ -460,3 +458,19 @@ def observe_updates(spark: SparkSession, src_dir: str, work: str | None = None,
     finally:
         counts.close()
     return counts.frame()
+
+
+# Reference SQL (DuckDB dialect, tables as views): each streamed job ends with
+# its batch result over the rows the late-row rule admits.
+_RATINGS = audit.admitted_sql("title_ratings", "seq, title_id, average_rating, num_votes, ts")
+_BASICS = audit.admitted_sql("title_basics", "seq, title_id, primary_title, original_title, title_type, ts")
+_CREDITS = audit.admitted_sql("title_principals", "seq, title_id, name_id, job, ts")
+_PERSONS = audit.admitted_sql("name_basics", "seq, name_id, primary_name, ts")
+_ADMITTED_FOLD = scores.fold_steps_cte(_RATINGS, _BASICS)
+
+STREAM_SCORES_SQL = scores.score_changelog_sql(_ADMITTED_FOLD)
+STREAM_TOP_SCORES_SQL = scores.top_scores_sql(_ADMITTED_FOLD)
+STREAM_RATING_PAIRS_SQL = scores.rating_title_pairs_sql(_RATINGS, _BASICS)
+STREAM_PERSON_PAIRS_SQL = credits.person_pairs_sql(_CREDITS, _PERSONS)
+STREAM_CREDITS_SQL = credits.credits_changelog_sql(STREAM_PERSON_PAIRS_SQL)
+STREAM_COMBINED_SQL = combined.combined_sql(combined.CHANGELOG_PAIRS, _ADMITTED_FOLD, STREAM_CREDITS_SQL)

@@ -52,3 +52,38 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     src = request.getfixturevalue(which)
     assert_same(job(spark, src), src, sql)
+
+
+TOPIC_CASES = [
+    (topics.rated_movies_from_topics, topics.RATED_MOVIES_FROM_TOPICS_SQL),
+    (topics.credits_from_topics, topics.CREDITS_FROM_TOPICS_SQL),
+    (topics.movies_with_people_from_topics, topics.MOVIES_WITH_PEOPLE_FROM_TOPICS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TOPIC_CASES, ids=[c[0].__name__ for c in TOPIC_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_topic_jobs_match_reference_sql(spark, request, which, job, sql):
+    src = request.getfixturevalue(which)
+    assert_same(job(spark, src), src, sql)
+
+
+def _stream_cases():
+    from marquee.streaming import jobs
+
+    return [
+        (jobs.stream_rated_movies, jobs.STREAM_SCORES_SQL),
+        (jobs.stream_top_scores, jobs.STREAM_TOP_SCORES_SQL),
+        (jobs.stream_join_ratings_titles, jobs.STREAM_RATING_PAIRS_SQL),
+        (jobs.stream_join_principals_names, jobs.STREAM_PERSON_PAIRS_SQL),
+        (jobs.stream_credits_per_title, jobs.STREAM_CREDITS_SQL),
+        (jobs.catalogue_streams_app, jobs.STREAM_COMBINED_SQL),
+        (jobs.stream_rated_movies_from_topics, topics.STREAM_SCORES_FROM_TOPICS_SQL),
+        (jobs.stream_credits_from_topics, topics.STREAM_CREDITS_FROM_TOPICS_SQL),
+    ]
+
+
+@pytest.mark.parametrize("case", range(len(_stream_cases())), ids=[c[0].__name__ for c in _stream_cases()])
+def test_streamed_jobs_match_reference_sql(spark, sf001, case):
+    job, sql = _stream_cases()[case]
+    assert_same(job(spark, sf001), sf001, sql)
