@@ -8,7 +8,6 @@ batch, or receiving rows late, never moves a key backwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee import params
 from marquee.operators.latest import apply_changelog, live_rows, merge_latest

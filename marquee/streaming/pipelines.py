@@ -25,10 +25,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marquee import params, schemas
 from marquee.functions.expressions import title_variants
 from marquee.operators.band_join import band_join
-from marquee.sources.topics import MESSAGE_KEY, decode
-from marquee.streaming.admission import Admission, admitted_stream, finish_input
+from marquee.sources.topics import decode
+from marquee.streaming.admission import Admission, admitted_stream
 from marquee.streaming.fold_state import NAMES_STATE, SCORE_STATE, names_fold, score_fold
-from marquee.streaming.io import run, trigger_options
+from marquee.streaming.io import trigger_options
 
 SCORE_CHANGELOG = (
     f"title_id string, version long, ts_us long, movies {schemas.MOVIES_DDL}, total_movies_count long, "
@@ -233,6 +233,3 @@ def topic_schema(topic: str) -> T.StructType:
                                            T.StructField("kafka_partition", T.IntegerType()),
                                            T.StructField("kafka_offset", T.LongType())])
 
-
-__all__ = ["Layout", "archive_source", "topic_source", "start_admission", "archive_admission", "topic_admission",
-           "start_score_fold", "start_names_fold", "start_combined", "finish_input", "run", "MESSAGE_KEY"]

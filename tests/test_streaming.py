@@ -6,7 +6,6 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import norm
 from marquee.plans import audit, combined, credits, leaderboard, scores
