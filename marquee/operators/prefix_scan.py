@@ -52,39 +52,59 @@ def _seeds(summary: list, combine, empty):
 
 
 def running_max_before(df: DataFrame, order: list[str], value: str, out: str,
-                       partitions: int | None = None, seed_micros: int | None = None) -> DataFrame:
+                       partitions: int | None = None, seed_micros: int | None = None,
+                       group: str | None = None) -> DataFrame:
     """Adds `out`: the greatest `value` (a timestamp) among rows earlier in `order`.
 
-    `seed_micros` is the greatest value of rows before this table (for
-    example, earlier micro-batches); without it the first row gets null.
+    With `group`, each group value (for example a table name) is its own
+    sequence, and all groups share one range-partitioned pass. `seed_micros`
+    is the greatest value before the first row (for example, from earlier
+    micro-batches; ungrouped only); otherwise the first row gets null.
     `value` must be non-null.
     """
-    r = ranged(df.withColumn("_v", F.unix_micros(F.col(value))), order, partitions)
-    summary = r.groupBy(PART).agg(F.max("_v")).collect()
-    seeds = _seeds(summary, lambda a, b: b[0] if a is None else max(a, b[0]), seed_micros)
-    out_type = pa.int64()
+    keys = ([group] if group else []) + list(order)
+    r = ranged(df.withColumn("_v", F.unix_micros(F.col(value))), keys, partitions)
+    g = F.col(group) if group else F.lit(None).cast("string")
+    summary = r.groupBy(PART, g.alias("_g")).agg(F.max("_v")).collect()
+    seeds = {}
+    for gval in {row[1] for row in summary}:
+        rows = [(row[0], row[2]) for row in summary if row[1] == gval]
+        acc = seed_micros if group is None else None
+        for part, mx in sorted(rows):
+            seeds[(part, gval)] = acc
+            acc = mx if acc is None else max(acc, mx)
+    lo = np.iinfo(np.int64).min
 
     def scan(batches):
-        carry = None
-        started = False
+        part, carry_group, carry = None, object(), None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            if not started:
-                carry = seeds.get(batch.column(PART)[0].as_py())
-                started = True
+            if part is None:
+                part = batch.column(PART)[0].as_py()
             v = batch.column("_v").to_numpy(zero_copy_only=False).astype(np.int64)
-            inclusive = np.maximum.accumulate(v)
+            groups = batch.column(group).to_pylist() if group else [None] * len(v)
             before = np.empty_like(v)
-            before[1:] = inclusive[:-1]
-            lo = np.iinfo(np.int64).min
-            before[0] = lo if carry is None else carry
-            if carry is not None:
-                np.maximum(before, carry, out=before)
-            mask = before == lo
-            arr = pa.array(before, type=out_type, mask=mask)
-            carry = int(inclusive[-1]) if carry is None else max(carry, int(inclusive[-1]))
-            yield batch.append_column("_before", arr)
+            start = 0
+            while start < len(v):
+                gval = groups[start]
+                stop = start
+                while stop < len(v) and groups[stop] == gval:
+                    stop += 1
+                if gval != carry_group:
+                    carry_group, carry = gval, seeds.get((part, gval))
+                seg = v[start:stop]
+                inclusive = np.maximum.accumulate(seg)
+                prior = np.empty_like(seg)
+                prior[1:] = inclusive[:-1]
+                prior[0] = lo if carry is None else carry
+                if carry is not None:
+                    np.maximum(prior, carry, out=prior)
+                before[start:stop] = prior
+                top = int(inclusive[-1])
+                carry = top if carry is None else max(carry, top)
+                start = stop
+            yield batch.append_column("_before", pa.array(before, type=pa.int64(), mask=before == lo))
 
     scanned = r.mapInArrow(scan, T.StructType(r.schema.fields + [T.StructField("_before", T.LongType())]))
     return scanned.withColumn(out, F.timestamp_micros("_before")).drop("_v", "_before", PART)

@@ -59,9 +59,17 @@ def late_rows_of(df: DataFrame, table_name: str, allowance_seconds: int = params
 
 
 def late_rows(spark: SparkSession, src_dir: str, allowance_seconds: int = params.LATENESS_SECONDS) -> DataFrame:
-    """Input rows a stream run drops as too late, per scored table."""
-    parts = [late_rows_of(read_table(spark, src_dir, t), t, allowance_seconds) for t in SCORED_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    """Input rows a stream run drops as too late, per scored table.
+
+    The four tables' (seq, ts) columns go through one range-partitioned scan,
+    each table its own sequence.
+    """
+    msgs = reduce(DataFrame.unionByName, [
+        read_table(spark, src_dir, t).select(F.lit(t).alias("table_name"), "seq", "ts").distinct()
+        for t in SCORED_TABLES])
+    scanned = running_max_before(msgs, ["seq"], "ts", "max_prior_ts", group="table_name")
+    late = F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
+    return scanned.where(late).select("table_name", "seq", "ts", "max_prior_ts")
 
 
 def unmatched_ratings(spark: SparkSession, src_dir: str, min_votes: int = params.MIN_VOTES,
