@@ -33,9 +33,12 @@ def ranged(df: DataFrame, order: list[str], partitions: int | None = None) -> Da
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         work_dir(spark, "checkpoints")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data; coalesced partitions stay contiguous ranges.
+    cols = [F.col(c).asc() for c in order]
+    ranged_df = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     r = (
-        df.repartitionByRange(n, *[F.col(c).asc() for c in order])
+        ranged_df
         .sortWithinPartitions(*order)
         .withColumn(PART, F.spark_partition_id())
     )

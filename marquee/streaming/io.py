@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Record time of the end-of-input punctuation: later than any real record,
 # and within the range pandas timestamps can hold.
@@ -58,3 +60,29 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 def trigger_options(available_now: bool, interval: str = "10 seconds") -> dict:
     return {"availableNow": True} if available_now else {"processingTime": interval}
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Sets the shuffle partition count a streaming query starts with.
+
+    Stateful streaming operators keep this count for the life of their
+    checkpoint, and adaptive execution does not coalesce them, so it should
+    follow the cluster's parallelism rather than a batch-oriented default.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def launch(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
+    """Starts a streaming query with state partitions sized to the cluster.
+
+    A query resumed from a checkpoint keeps the count it started with.
+    """
+    with state_partitions(spark, partitions):
+        return writer.start()

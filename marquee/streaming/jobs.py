@@ -28,7 +28,7 @@ from marquee.session import work_dir
 from marquee.sources.archive import read_table, table_path
 from marquee.sources.topics import MESSAGE_KEY, TOPICS, decode
 from marquee.streaming.admission import finish_input
-from marquee.streaming.io import exists, overwrite_batch, run, trigger_options
+from marquee.streaming.io import exists, launch, overwrite_batch, run, trigger_options
 from marquee.streaming.pipelines import (
     Layout, archive_admission, archive_schema, archive_source, start_admission, start_combined,
     start_names_fold, start_score_fold, topic_admission, topic_schema, topic_source,
@@ -191,9 +191,9 @@ def _pairs_job(spark, src_dir, work, name, tables, band_seconds, allowance, min_
         j = band_join(left, right, [("p_name_id", "name_id")], "p_ts", "n_ts", band_seconds, fan="right")
         out = j.select("principal_seq", "name_seq", "title_id", "name_id", "job", "primary_name",
                        F.greatest("p_ts", "n_ts").alias("ts"))
-    q = (out.writeStream.format("parquet").option("path", layout.sink("pairs"))
+    q = launch(spark, out.writeStream.format("parquet").option("path", layout.sink("pairs"))
          .option("checkpointLocation", layout.checkpoint("pairs"))
-         .trigger(**trigger_options(available_now)).start())
+         .trigger(**trigger_options(available_now)))
     if available_now:
         run(q)
     return spark.read.parquet(layout.sink("pairs"))
@@ -288,9 +288,9 @@ def stream_names_per_title(spark: SparkSession, src_dir: str, work: str | None =
         overwrite_batch(df.select("title_id", F.array_sort("names").alias("principal_primary_names")),
                         updates, batch_id)
 
-    q = (sets.writeStream.outputMode("update").foreachBatch(write)
+    q = launch(spark, sets.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", layout.checkpoint("name_sets"))
-         .trigger(**trigger_options(available_now)).start())
+         .trigger(**trigger_options(available_now)))
     if available_now:
         run(q)
     return latest_by_key(spark.read.parquet(updates), ["title_id"], ("batch",)).drop("batch")
@@ -335,8 +335,8 @@ def stream_top_movies(spark: SparkSession, src_dir: str, work: str | None = None
         cur_b = spark.read.parquet(f"{root}/current_b/batch={batch_id}")
         overwrite_batch(top_movies_from(cur_r, cur_b, k, min_votes, movie_type), f"{root}/leaderboard", batch_id)
 
-    q = (both.writeStream.foreachBatch(step).option("checkpointLocation", layout.checkpoint("top_movies"))
-         .trigger(**trigger_options(available_now)).start())
+    q = launch(spark, both.writeStream.foreachBatch(step).option("checkpointLocation", layout.checkpoint("top_movies"))
+         .trigger(**trigger_options(available_now)))
     if available_now:
         run(q)
     boards = spark.read.parquet(f"{root}/leaderboard")
@@ -365,16 +365,16 @@ def stream_ingest_topics(spark: SparkSession, src_dir: str, work: str | None = N
             "topic", "kafka_partition", "kafka_offset", F.lit("unknown topic").alias("reason"), "payload")
         overwrite_batch(unknown, f"{rejects}/unknown", batch_id)
 
-    q1 = (topic_source(spark, path, max_files).dropDuplicates(MESSAGE_KEY).writeStream.foreachBatch(route)
-          .option("checkpointLocation", layout.checkpoint("route")).trigger(**trigger_options(available_now)).start())
+    q1 = launch(spark, topic_source(spark, path, max_files).dropDuplicates(MESSAGE_KEY).writeStream.foreachBatch(route)
+          .option("checkpointLocation", layout.checkpoint("route")).trigger(**trigger_options(available_now)))
     counts = layout.sink("received")
 
     def count(df: DataFrame, batch_id: int) -> None:
         overwrite_batch(df, counts, batch_id)
 
-    q2 = (topic_source(spark, path, max_files).groupBy("topic").agg(F.count("*").alias("received"))
+    q2 = launch(spark, topic_source(spark, path, max_files).groupBy("topic").agg(F.count("*").alias("received"))
           .writeStream.outputMode("complete").foreachBatch(count)
-          .option("checkpointLocation", layout.checkpoint("received")).trigger(**trigger_options(available_now)).start())
+          .option("checkpointLocation", layout.checkpoint("received")).trigger(**trigger_options(available_now)))
     if not available_now:
         return spark.createDataFrame([], "topic string, received long, distinct_messages long, accepted long, rejected long")
     run(q1)

@@ -28,7 +28,7 @@ from marquee.operators.band_join import band_join
 from marquee.sources.topics import decode
 from marquee.streaming.admission import Admission, admitted_stream
 from marquee.streaming.fold_state import NAMES_STATE, SCORE_STATE, names_fold, score_fold
-from marquee.streaming.io import trigger_options
+from marquee.streaming.io import launch, trigger_options
 
 SCORE_CHANGELOG = (
     f"title_id string, version long, ts_us long, movies {schemas.MOVIES_DDL}, total_movies_count long, "
@@ -84,12 +84,11 @@ def topic_source(spark: SparkSession, path: str, max_files: int | None = None) -
 def start_admission(source: DataFrame, adm: Admission, layout: Layout, name: str, available_now: bool,
                     key: list[str]):
     """Starts stage 1: drop redelivered messages, then admit under the late-row rule."""
-    return (source.dropDuplicates(key).writeStream
+    return launch(adm.spark, source.dropDuplicates(key).writeStream
             .foreachBatch(adm.process)
             .option("checkpointLocation", layout.checkpoint(f"admit-{name}"))
             .trigger(**trigger_options(available_now))
-            .queryName(f"admit_{name}_{abs(hash(layout.root)) % 10**8}")
-            .start())
+            .queryName(f"admit_{name}_{abs(hash(layout.root)) % 10**8}"))
 
 
 def archive_admission(spark, layout: Layout, table: str, allowance: int) -> Admission:
@@ -145,11 +144,10 @@ def start_score_fold(spark: SparkSession, layout: Layout, ratings_stage: str, ba
         folded = folded.select("title_id", "version", F.timestamp_micros("ts_us").alias("ts"), "movies",
                                "total_movies_count", "total_voting_sum", "is_deleted")
     folded = observed(folded, sink)
-    return (folded.writeStream.format("parquet")
+    return launch(spark, folded.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
-            .trigger(**trigger_options(available_now))
-            .start())
+            .trigger(**trigger_options(available_now)))
 
 
 def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str, names_stage: str,
@@ -173,11 +171,10 @@ def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str,
         names_fold(order), NAMES_CHANGELOG, NAMES_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     folded = folded.select("title_id", "version", F.timestamp_micros("ts_us").alias("ts"), "principal_primary_names")
     folded = observed(folded, sink)
-    return (folded.writeStream.format("parquet")
+    return launch(spark, folded.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
-            .trigger(**trigger_options(available_now))
-            .start())
+            .trigger(**trigger_options(available_now)))
 
 
 SCORE_LOG_SCHEMA = T.StructType([
@@ -213,11 +210,10 @@ def start_combined(spark: SparkSession, layout: Layout, scores_sink: str, credit
     out = j.select("title_id", "movie_version", "credits_version", F.greatest("a_ts", "c_ts").alias("ts"),
                    "titles", "people")
     out = observed(out, sink)
-    return (out.writeStream.format("parquet")
+    return launch(spark, out.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"join-{sink}"))
-            .trigger(**trigger_options(available_now))
-            .start())
+            .trigger(**trigger_options(available_now)))
 
 
 # Payload layouts of the admitted archive tables (plus ts and seq).
