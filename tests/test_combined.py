@@ -46,7 +46,10 @@ def test_snapshot_matches_model(spark, sf001, model):
 
 
 def _fixture_tables(tmp_path):
-    """The worked end-to-end case: six titles, three people, seven credits."""
+    """The worked end-to-end case: six titles, three people, seven credits.
+
+    Titles, people and credits are made up for the test.
+    """
     import pyarrow as pa
     import pyarrow.parquet as pq
 

@@ -9,6 +9,7 @@ from marquee.operators.prefix_scan import running_max_before, running_mean
 
 
 def _rows(seed, n, groups):
+    # Random rows made up for the test: (group, seq, ts, value).
     rnd = random.Random(seed)
     t0 = dt.datetime(2024, 3, 4)
     return [(rnd.choice(groups), i, t0 + dt.timedelta(seconds=rnd.randint(0, 5000)), rnd.randint(0, 50))

@@ -36,6 +36,7 @@ def test_worked_cases(rows, want):
 
 
 def _pairs_df(spark, rows):
+    # Joined pairs of one made-up title, one second apart.
     t0 = dt.datetime(2024, 3, 4)
     data = [("t1", t0 + dt.timedelta(seconds=i), i, 1, p, o, t, r, v)
             for i, (v, r, p, o, t) in enumerate(rows, 1)]

@@ -38,6 +38,7 @@ def test_audit_counts_add_up(spark, sf001):
 
 
 def _raw(spark, payloads, topic="title.ratings"):
+    # Messages made up for the tests, including deliberately malformed ones.
     rows = [(topic, 0, i, None, p, None) for i, p in enumerate(payloads)]
     return spark.createDataFrame(
         rows, "topic string, kafka_partition int, kafka_offset long, record_key string, payload string, "
@@ -57,6 +58,7 @@ def test_lenient_input_is_accepted(spark):
     assert (row["primary_title"], row["original_title"], row["is_adult"], row["start_year"]) == (" A ", "é", True, "\\N")
 
 
+# Deliberately corrupted payloads, made up for this test.
 @pytest.mark.parametrize("payload", [
     '{"tconst":"tt1","averageRating":7.5', "null", '{"averageRating":7.5,"numVotes":600}',
     '{"tconst":"tt1","averageRating":7.5,"numVotes":"\\\\N"}', '{"tconst":"tt1","averageRating":7.5,"numVotes":null}',
