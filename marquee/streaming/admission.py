@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from marquee import params
 from marquee.operators.prefix_scan import running_max_before
-from marquee.streaming.io import END_OF_INPUT, exists, overwrite_batch, write_batch_once
+from marquee.streaming.io import END_OF_INPUT, exists, list_batches, overwrite_batch, write_batch_once
 
 
 class Admission:
@@ -57,9 +57,13 @@ class Admission:
         return f"{self.folder}/late"
 
     def _carried(self, batch_id: int) -> DataFrame | None:
-        if not exists(self.spark, self.progress):
+        """Maxima carried into `batch_id`: each progress row is already the
+        running maximum through its batch, so only the newest earlier batch
+        is read (found by listing folder names, not by reading files)."""
+        earlier = [b for b in list_batches(self.spark, self.progress) if b < batch_id]
+        if not earlier:
             return None
-        prior = self.spark.read.parquet(self.progress).where(F.col("batch") < batch_id)
+        prior = self.spark.read.parquet(f"{self.progress}/batch={max(earlier)}")
         return prior.groupBy(*self.groups).agg(F.max("max_ts").alias("carried_ts"))
 
     def _with_max_prior(self, df: DataFrame, carried: DataFrame | None) -> DataFrame:

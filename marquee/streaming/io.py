@@ -24,6 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jp))
 
 
+def list_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the `batch=<id>` sub-folders of `folder` (none if it is absent)."""
+    fs, jp = _path(spark, folder)
+    if not fs.exists(jp):
+        return []
+    out = []
+    for st in fs.listStatus(jp):
+        name = st.getPath().getName()
+        if name.startswith("batch=") and st.isDirectory():
+            out.append(int(name[len("batch="):]))
+    return out
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     """Writes one micro-batch's rows to `folder/batch=<id>` exactly once.
 

@@ -15,6 +15,7 @@ input will grow and the job will be resumed.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -440,6 +441,15 @@ class UpdateCounts:
     def close(self) -> None:
         self.spark.streams.removeListener(self.listener)
 
+    def settle(self, quiet_seconds: float = 1.0, limit_seconds: float = 30.0) -> None:
+        """Waits until progress events stop arriving (they reach listeners
+        asynchronously, after the queries have stopped)."""
+        deadline = time.monotonic() + limit_seconds
+        seen = -1
+        while len(self.rows) != seen and time.monotonic() < deadline:
+            seen = len(self.rows)
+            time.sleep(quiet_seconds)
+
     def frame(self) -> DataFrame:
         return self.spark.createDataFrame(
             self.rows, "output string, query_id string, batch_id long, rows long")
@@ -450,11 +460,7 @@ def observe_updates(spark: SparkSession, src_dir: str, work: str | None = None,
     counts = UpdateCounts(spark)
     try:
         catalogue_streams_app(spark, src_dir, work, **kw)
-        # Progress events reach listeners asynchronously; wait for the last ones.
-        spark.streams.resetTerminated()
-        import time
-
-        time.sleep(2)
+        counts.settle()
     finally:
         counts.close()
     return counts.frame()
