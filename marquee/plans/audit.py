@@ -46,7 +46,7 @@ def redelivery_audit(spark: SparkSession, src_dir: str, out: str | None = None)
         df = read_table(spark, src_dir, t)
         parts.append(redelivery_counts(df, t))
         if out is not None:
-            distinct_messages(df).write.mode("overwrite").parquet(f"{out}/{t}")
+            distinct_messages(df).write.mode("errorifexists").parquet(f"{out}/{t}")
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -28,28 +28,40 @@ COLUMNS = {"title_basics": BASICS_COLUMNS, "title_ratings": RATING_COLUMNS, "nam
 def upsert_latest(spark: SparkSession, target: str | None, batch: DataFrame, table: str) -> DataFrame:
     """Merges `batch` into the keyed current table stored at `target`.
 
-    Each merge writes a new version folder `target/v=<n>`; readers use the
-    highest version. Earlier versions are left in place for the caller's
-    retention policy.
+    Each merge writes a new version folder `target/v=<n>`, numbered past every
+    folder already there; readers use the highest complete version. Nothing
+    is overwritten: earlier versions, and any folder an interrupted merge
+    left behind, stay in place for the caller's retention policy.
     """
     batch = batch.select(*COLUMNS[table])
     if target is None:
         return merge_latest(None, batch, KEYS[table])
-    current, version = read_current(spark, target)
+    current, _ = read_current(spark, target)
     merged = merge_latest(current, batch, KEYS[table])
-    merged.write.mode("overwrite").parquet(f"{target}/v={version + 1}")
-    return spark.read.parquet(f"{target}/v={version + 1}")
+    version = max(_versions(spark, target, complete=False), default=0) + 1
+    merged.write.mode("errorifexists").parquet(f"{target}/v={version}")
+    return spark.read.parquet(f"{target}/v={version}")
 
 
-def read_current(spark: SparkSession, target: str):
-    """The newest version of a versioned keyed table, and its number (0 when empty)."""
+def _versions(spark: SparkSession, target: str, complete: bool = True) -> list[int]:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        return None, 0
-    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(jvm_path)
-                if st.getPath().getName().startswith("v=")
-                and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        return []
+    out = []
+    for st in fs.listStatus(jvm_path):
+        name = st.getPath().getName()
+        if not name.startswith("v="):
+            continue
+        if complete and not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        out.append(int(name[2:]))
+    return out
+
+
+def read_current(spark: SparkSession, target: str):
+    """The newest complete version of a versioned keyed table, and its number (0 when empty)."""
+    versions = _versions(spark, target)
     if not versions:
         return None, 0
     v = max(versions)

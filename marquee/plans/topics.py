@@ -114,7 +114,7 @@ def ingest_topic_audit(spark: SparkSession, src_dir: str, out: str | None = None
     if out is not None:
         for topic, (dataset, _) in TOPICS.items():
             accepted, rejected = decode(raw, topic, "set_aside")
-            accepted.write.mode("overwrite").parquet(os.path.join(out, dataset))
+            accepted.write.mode("errorifexists").parquet(os.path.join(out, dataset))
             if rejects_out is not None:
                 rejected.write.mode("append").parquet(rejects_out)
     return topic_audit(raw)

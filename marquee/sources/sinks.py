@@ -1,8 +1,9 @@
 """Table sinks for the published outputs.
 
-Snapshots are rewritten whole; changelogs are appended. Both are Parquet
-folders clustered by their key so that readers filtering on the key prune
-row groups. Writes go through Spark's committer, so a retried task or a lost
+Snapshots are written to a new location (an existing one is an error, so a
+job never replaces data it did not write); changelogs are appended. Both are
+Parquet folders clustered by their key so that readers filtering on the key
+prune row groups. Writes go through Spark's committer, so a retried task or a lost
 executor never leaves partial files visible.
 """
 
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 
 
 def write_snapshot(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Replaces the table at `path` with `df`, one row per key, clustered by key."""
-    df.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    """Writes `df` as a new table at `path`, clustered by key."""
+    df.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

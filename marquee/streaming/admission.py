@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from marquee import params
 from marquee.operators.prefix_scan import running_max_before
-from marquee.streaming.io import END_OF_INPUT, exists, list_batches, overwrite_batch, write_batch_once
+from marquee.streaming.io import END_OF_INPUT, exists, list_batches, write_batch_once
 
 
 class Admission:
@@ -100,12 +100,12 @@ class Admission:
         scanned = self._with_max_prior(batch, carried).persist()
         late = F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {self.allowance} SECONDS")
         is_late = F.coalesce(late, F.lit(False))
-        overwrite_batch(scanned.where(is_late), self.late, batch_id)
+        write_batch_once(scanned.where(is_late), self.late, batch_id)
         batch_max = batch.groupBy(*self.groups).agg(F.max("ts").alias("max_ts"))
         if carried is not None:
             batch_max = (batch_max.unionByName(carried.withColumnRenamed("carried_ts", "max_ts"))
                          .groupBy(*self.groups).agg(F.max("max_ts").alias("max_ts")))
-        overwrite_batch(batch_max, self.progress, batch_id)
+        write_batch_once(batch_max, self.progress, batch_id)
         admitted = scanned.where(~is_late).drop("max_prior_ts")
         if self.transform is not None:
             admitted = self.transform(admitted, batch_id)

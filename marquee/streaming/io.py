@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from contextlib import contextmanager
 
@@ -38,18 +39,20 @@ def list_batches(spark: SparkSession, folder: str) -> list[int]:
 
 
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
-    """Writes one micro-batch's rows to `folder/batch=<id>` exactly once.
+    """Publishes one micro-batch's rows as `folder/batch=<id>`, exactly once.
 
-    The rows go to a staging folder that is renamed into place, so readers
-    of `folder` (including file stream sources) see a batch whole or not at
-    all; a replayed batch whose folder already exists is skipped.
+    The rows are written to a staging folder of their own and renamed into
+    place, so readers (file stream sources included) see a batch whole or
+    not at all. A replayed batch whose folder is already in place is skipped;
+    its content is the same, since batch inputs replay unchanged. Nothing is
+    ever overwritten or removed.
     """
     spark = df.sparkSession
     target = f"{folder}/batch={batch_id}"
     if exists(spark, target):
         return False
-    staging = f"{folder}/_staging/batch={batch_id}"
-    df.write.mode("overwrite").parquet(staging)
+    staging = f"{folder}/_staging/batch={batch_id}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
     fs, src = _path(spark, staging)
     _, dst = _path(spark, target)
     fs.mkdirs(dst.getParent())
@@ -58,11 +61,6 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     return True
 
 
-def overwrite_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Deterministic per-batch side output; a replay rewrites the same rows."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
 def run(query: StreamingQuery) -> StreamingQuery:
     """Waits for a query started with an `availableNow` trigger and surfaces its error."""
     query.awaitTermination()

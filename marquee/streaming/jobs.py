@@ -29,7 +29,7 @@ from marquee.session import work_dir
 from marquee.sources.archive import read_table, table_path
 from marquee.sources.topics import MESSAGE_KEY, TOPICS, decode
 from marquee.streaming.admission import finish_input
-from marquee.streaming.io import exists, launch, overwrite_batch, run, trigger_options
+from marquee.streaming.io import exists, launch, run, trigger_options, write_batch_once
 from marquee.streaming.pipelines import (
     Layout, archive_admission, archive_schema, archive_source, start_admission, start_combined,
     start_names_fold, start_score_fold, topic_admission, topic_schema, topic_source,
@@ -286,7 +286,7 @@ def stream_names_per_title(spark: SparkSession, src_dir: str, work: str | None =
     updates = layout.sink("name_set_updates")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        overwrite_batch(df.select("title_id", F.array_sort("names").alias("principal_primary_names")),
+        write_batch_once(df.select("title_id", F.array_sort("names").alias("principal_primary_names")),
                         updates, batch_id)
 
     q = launch(spark, sets.writeStream.outputMode("update").foreachBatch(write)
@@ -326,15 +326,15 @@ def stream_top_movies(spark: SparkSession, src_dir: str, work: str | None = None
         return spark.read.parquet(f"{folder}/batch={batch_id - 1}")
 
     def step(df: DataFrame, batch_id: int) -> None:
-        overwrite_batch(df, f"{root}/received", batch_id)
+        write_batch_once(df, f"{root}/received", batch_id)
         got = spark.read.parquet(f"{root}/received/batch={batch_id}")
         cur_r = merge_latest(current("r", batch_id), got.where("kind = 'r'").select(*cols_r), ["title_id"])
         cur_b = merge_latest(current("b", batch_id), got.where("kind = 'b'").select(*cols_b), ["title_id"])
-        overwrite_batch(cur_r, f"{root}/current_r", batch_id)
-        overwrite_batch(cur_b, f"{root}/current_b", batch_id)
+        write_batch_once(cur_r, f"{root}/current_r", batch_id)
+        write_batch_once(cur_b, f"{root}/current_b", batch_id)
         cur_r = spark.read.parquet(f"{root}/current_r/batch={batch_id}")
         cur_b = spark.read.parquet(f"{root}/current_b/batch={batch_id}")
-        overwrite_batch(top_movies_from(cur_r, cur_b, k, min_votes, movie_type), f"{root}/leaderboard", batch_id)
+        write_batch_once(top_movies_from(cur_r, cur_b, k, min_votes, movie_type), f"{root}/leaderboard", batch_id)
 
     q = launch(spark, both.writeStream.foreachBatch(step).option("checkpointLocation", layout.checkpoint("top_movies"))
          .trigger(**trigger_options(available_now)))
@@ -360,18 +360,18 @@ def stream_ingest_topics(spark: SparkSession, src_dir: str, work: str | None = N
     def route(df: DataFrame, batch_id: int) -> None:
         for topic, (dataset, _) in TOPICS.items():
             accepted, rejected = decode(df, topic, "set_aside")
-            overwrite_batch(accepted, f"{typed}/{dataset}", batch_id)
-            overwrite_batch(rejected, f"{rejects}/{dataset}", batch_id)
+            write_batch_once(accepted, f"{typed}/{dataset}", batch_id)
+            write_batch_once(rejected, f"{rejects}/{dataset}", batch_id)
         unknown = df.where(~F.col("topic").isin(list(TOPICS))).select(
             "topic", "kafka_partition", "kafka_offset", F.lit("unknown topic").alias("reason"), "payload")
-        overwrite_batch(unknown, f"{rejects}/unknown", batch_id)
+        write_batch_once(unknown, f"{rejects}/unknown", batch_id)
 
     q1 = launch(spark, topic_source(spark, path, max_files).dropDuplicates(MESSAGE_KEY).writeStream.foreachBatch(route)
           .option("checkpointLocation", layout.checkpoint("route")).trigger(**trigger_options(available_now)))
     counts = layout.sink("received")
 
     def count(df: DataFrame, batch_id: int) -> None:
-        overwrite_batch(df, counts, batch_id)
+        write_batch_once(df, counts, batch_id)
 
     q2 = launch(spark, topic_source(spark, path, max_files).groupBy("topic").agg(F.count("*").alias("received"))
           .writeStream.outputMode("complete").foreachBatch(count)

@@ -28,7 +28,7 @@ from marquee.operators.band_join import band_join
 from marquee.sources.topics import decode
 from marquee.streaming.admission import Admission, admitted_stream
 from marquee.streaming.fold_state import NAMES_STATE, SCORE_STATE, names_fold, score_fold
-from marquee.streaming.io import launch, trigger_options
+from marquee.streaming.io import launch, trigger_options, write_batch_once
 
 SCORE_CHANGELOG = (
     f"title_id string, version long, ts_us long, movies {schemas.MOVIES_DDL}, total_movies_count long, "
@@ -104,7 +104,7 @@ def topic_admission(spark, layout: Layout, topic: str, allowance: int, rejects:
     def decoded(admitted: DataFrame, batch_id: int) -> DataFrame:
         raw = admitted.withColumnRenamed("ts", "record_ts")
         accepted, rejected = decode(raw, topic, "set_aside")
-        rejected.write.mode("overwrite").parquet(f"{rejects}/topic={topic}/batch={batch_id}")
+        write_batch_once(rejected, f"{rejects}/topic={topic}", batch_id)
         return accepted
 
     return Admission(spark, layout.stage(topic), ("kafka_offset",), ("kafka_partition",), allowance,
