@@ -49,14 +49,36 @@ def _input(src_dir: str, table: str) -> str:
     return os.path.join(src_dir, "{" + os.path.basename(table_path(src_dir, table)) + "}")
 
 
+def start_position(spark: SparkSession, src_dir: str, layout: Layout, table: str, start: str) -> int | None:
+    """The seq after which a consumer reads `table`, or None to read from the first row.
+
+    A new consumer (no checkpoint yet) starting at `"latest"` records the
+    table's newest seq at its start; a known consumer reuses the recorded
+    position and its checkpoint, so it continues where it stopped.
+    """
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start must be 'earliest' or 'latest', got {start!r}")
+    path = os.path.join(layout.root, "start", table)
+    if exists(spark, path):
+        return spark.read.parquet(path).first()["seq"]
+    if start == "earliest" or exists(spark, layout.checkpoint(f"admit-{table}")):
+        return None
+    latest = read_table(spark, src_dir, table).agg(F.max("seq").alias("seq"))
+    latest.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).first()["seq"]
+
+
 def admit_archive(spark: SparkSession, src_dir: str, layout: Layout, tables: list[str],
                   allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
-                  max_files: int | None = None) -> list:
+                  max_files: int | None = None, start: str = "earliest") -> list:
     """Runs stage 1 for archive tables: redeliveries dropped, late rows set aside."""
     queries = []
     for t in tables:
         adm = archive_admission(spark, layout, t, allowance)
         src = archive_source(spark, _input(src_dir, t), t, max_files)
+        pos = start_position(spark, src_dir, layout, t, start)
+        if pos is not None:
+            src = src.where(F.col("seq") > F.lit(pos))
         queries.append(start_admission(src, adm, layout, t, available_now, ["seq"]))
     return [run(q) for q in queries] if available_now else queries
 
@@ -67,10 +89,10 @@ def _finish(spark, layout: Layout, tables: list[str], schema_of) -> None:
 
 
 def _scores(spark, src_dir, work, name, mode, min_votes, band_seconds, k, movie_type, allowance,
-            available_now, finish, max_files, sink):
+            available_now, finish, max_files, sink, start="earliest"):
     layout = _layout(spark, work, name)
     tables = ["title_ratings", "title_basics"]
-    admit_archive(spark, src_dir, layout, tables, allowance, available_now, max_files)
+    admit_archive(spark, src_dir, layout, tables, allowance, available_now, max_files, start)
     if finish:
         _finish(spark, layout, tables, archive_schema)
     q = start_score_fold(spark, layout, layout.stage("title_ratings"), layout.stage("title_basics"),
@@ -85,10 +107,14 @@ def stream_rated_movies(spark: SparkSession, src_dir: str, work: str | None = No
                         min_votes: int = params.MIN_VOTES, band_seconds: int = params.BAND_SECONDS,
                         k: int = params.TOP_K, movie_type: str = params.MOVIE_TYPE,
                         allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
-                        finish: bool = True, max_files: int | None = None) -> DataFrame:
-    """The score changelog kept current as ratings and title records stream in."""
+                        finish: bool = True, max_files: int | None = None, start: str = "earliest") -> DataFrame:
+    """The score changelog kept current as ratings and title records stream in.
+
+    `start` is where a new consumer begins: `"earliest"` (each table's first
+    row) or `"latest"` (only rows arriving after it starts).
+    """
     layout = _scores(spark, src_dir, work, "stream_rated_movies", "changelog", min_votes, band_seconds, k,
-                     movie_type, allowance, available_now, finish, max_files, "scores")
+                     movie_type, allowance, available_now, finish, max_files, "scores", start)
     return spark.read.parquet(layout.sink("scores"))
 
 
@@ -109,10 +135,11 @@ def stream_top_scores(spark: SparkSession, src_dir: str, work: str | None = None
     return latest_by_key(updates, ["title_id"], ("version",)).drop("version")
 
 
-def _credits(spark, src_dir, work, name, band_seconds, allowance, available_now, finish, max_files):
+def _credits(spark, src_dir, work, name, band_seconds, allowance, available_now, finish, max_files,
+             start="earliest"):
     layout = _layout(spark, work, name)
     tables = ["title_principals", "name_basics"]
-    admit_archive(spark, src_dir, layout, tables, allowance, available_now, max_files)
+    admit_archive(spark, src_dir, layout, tables, allowance, available_now, max_files, start)
     if finish:
         _finish(spark, layout, tables, archive_schema)
     q = start_names_fold(spark, layout, layout.stage("title_principals"), layout.stage("name_basics"),
@@ -126,10 +153,10 @@ def _credits(spark, src_dir, work, name, band_seconds, allowance, available_now,
 def stream_credits_per_title(spark: SparkSession, src_dir: str, work: str | None = None,
                              band_seconds: int = params.BAND_SECONDS, allowance: int = params.LATENESS_SECONDS,
                              available_now: bool = True, finish: bool = True,
-                             max_files: int | None = None) -> DataFrame:
+                             max_files: int | None = None, start: str = "earliest") -> DataFrame:
     """The credited-names changelog kept current as credits and person records stream in."""
     layout = _credits(spark, src_dir, work, "stream_credits_per_title", band_seconds, allowance, available_now,
-                      finish, max_files)
+                      finish, max_files, start)
     return spark.read.parquet(layout.sink("credits"))
 
 
@@ -137,17 +164,21 @@ def catalogue_streams_app(spark: SparkSession, src_dir: str, work: str | None =
                           min_votes: int = params.MIN_VOTES, band_seconds: int = params.BAND_SECONDS,
                           k: int = params.TOP_K, movie_type: str = params.MOVIE_TYPE,
                           allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
-                          finish: bool = True, max_files: int | None = None) -> DataFrame:
+                          finish: bool = True, max_files: int | None = None,
+                          start: str = "earliest") -> DataFrame:
     """The application: score, credits and combined streams with their three outputs.
 
     Outputs live under `work/outputs/` as `scores`, `credits` and
     `movies_with_people`; each query has its own checkpoint under
-    `work/checkpoints/`. Returns the combined output.
+    `work/checkpoints/`. Returns the combined output. `start` applies to a
+    fresh `work` folder: `"latest"` makes a new consumer read only rows that
+    arrive after it starts; a resumed application continues from its
+    checkpoints either way.
     """
     layout = _layout(spark, work, "catalogue_streams_app")
     _scores(spark, src_dir, layout.root, "", "changelog", min_votes, band_seconds, k, movie_type, allowance,
-            available_now, finish, max_files, "scores")
-    _credits(spark, src_dir, layout.root, "", band_seconds, allowance, available_now, finish, max_files)
+            available_now, finish, max_files, "scores", start)
+    _credits(spark, src_dir, layout.root, "", band_seconds, allowance, available_now, finish, max_files, start)
     q = start_combined(spark, layout, layout.sink("scores"), layout.sink("credits"), band_seconds, allowance,
                        available_now)
     if available_now:

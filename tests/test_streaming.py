@@ -6,6 +6,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import norm
 from marquee.plans import audit, combined, credits, leaderboard, scores
@@ -34,8 +35,10 @@ def small(tmp_path_factory):
     return os.path.join(data_root(), "sf0.001")
 
 
-def admitted(spark, src, table):
+def admitted(spark, src, table, after=None):
     df = read_table(spark, src, table)
+    if after is not None:
+        df = df.where(F.col("seq") > after)
     late = audit.late_rows_of(df, table).select("seq")
     return df.join(late, "seq", "left_anti")
 
@@ -136,3 +139,19 @@ def test_scores_from_topics_stream_equals_batch(spark, small, tmp_path):
     order = tuple(scores.positions("rating", pos) + scores.positions("basics", pos))
     want = fold_scores(pairs, "changelog", order=order).drop("first_title_type")
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_new_consumer_at_latest_reads_only_later_rows(spark, small, tmp_path):
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    for t in ["title_ratings", "title_basics"]:
+        split_by_arrival(small, src, t, 4, 0, 2)
+    jobs.stream_rated_movies(spark, src, work, finish=False, max_files=1, start="latest")
+    starts = {t: read_table(spark, src, t).agg(F.max("seq")).first()[0] for t in ["title_ratings", "title_basics"]}
+    for t in ["title_ratings", "title_basics"]:
+        split_by_arrival(small, src, t, 4, 2, 4)
+    got = jobs.stream_rated_movies(spark, src, work, finish=True, max_files=1, start="latest")
+    # The late-row rule only sees the rows this consumer reads.
+    r = admitted(spark, small, "title_ratings", after=starts["title_ratings"])
+    b = admitted(spark, small, "title_basics", after=starts["title_basics"])
+    want = scores.score_changelog(r, b).drop("first_title_type")
+    assert rows(got) == rows(want.select(*got.columns))
