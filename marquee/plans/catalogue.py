@@ -14,7 +14,6 @@ from marquee.operators.latest import apply_changelog, live_rows, merge_latest
 from marquee.plans.credits import credits_changelog
 from marquee.plans.scores import score_changelog
 from marquee.sources.archive import read_table
-from marquee.sources.sinks import published
 
 KEYS = {"title_basics": ["title_id"], "title_ratings": ["title_id"], "name_basics": ["name_id"]}
 RATING_COLUMNS = ["title_id", "average_rating", "num_votes", "ts", "seq"]
@@ -25,24 +24,29 @@ NAME_COLUMNS = ["name_id", "primary_name", "birth_year", "death_year", "primary_
 COLUMNS = {"title_basics": BASICS_COLUMNS, "title_ratings": RATING_COLUMNS, "name_basics": NAME_COLUMNS}
 
 
-def upsert_latest(spark: SparkSession, target: str | None, batch: DataFrame, table: str) -> DataFrame:
-    """Merges `batch` into the keyed current table stored at `target`.
+def merge_into(spark: SparkSession, target: str, batch: DataFrame, merge) -> DataFrame:
+    """Merges `batch` into the keyed table stored at `target` with `merge(current, batch)`.
 
     Each merge writes a new version folder `target/v=<n>`, numbered past every
     folder already there; readers use the highest complete version. Nothing
     is overwritten: earlier versions, and any folder an interrupted merge
     left behind, stay in place for the caller's retention policy.
     """
-    batch = batch.select(*COLUMNS[table])
-    if target is None:
-        return merge_latest(None, batch, KEYS[table])
     current, _ = read_current(spark, target)
-    merged = merge_latest(current, batch, KEYS[table])
+    merged = merge(current, batch)
     version = max(_versions(spark, target, complete=False), default=0) + 1
     merged.write.mode("errorifexists").parquet(f"{target}/v={version}")
     return spark.read.parquet(f"{target}/v={version}")
 
 
+def upsert_latest(spark: SparkSession, target: str | None, batch: DataFrame, table: str) -> DataFrame:
+    """Merges `batch` into the current table of `table` stored at `target` (newest (ts, seq) wins)."""
+    batch = batch.select(*COLUMNS[table])
+    if target is None:
+        return merge_latest(None, batch, KEYS[table])
+    return merge_into(spark, target, batch, lambda cur, b: merge_latest(cur, b, KEYS[table]))
+
+
 def _versions(spark: SparkSession, target: str, complete: bool = True) -> list[int]:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -95,11 +99,18 @@ def upsert_scores(current: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 def upsert_rated_movies(spark: SparkSession, src_dir: str, min_votes: int = params.MIN_VOTES,
                         band_seconds: int = params.BAND_SECONDS, k: int = params.TOP_K,
-                        movie_type: str = params.MOVIE_TYPE, out: str | None = None) -> DataFrame:
-    """Score changelog merged into a table keyed by title; deletions remove titles."""
+                        movie_type: str = params.MOVIE_TYPE, target: str | None = None) -> DataFrame:
+    """Score changelog merged into a table keyed by title; deletions remove titles.
+
+    With `target`, the changelog is merged into the keyed table stored there
+    (deletions kept as tombstones so lower versions cannot bring a title
+    back); the live rows are returned.
+    """
     log = score_changelog(read_table(spark, src_dir, "title_ratings"),
                           read_table(spark, src_dir, "title_basics"), min_votes, band_seconds, k, movie_type)
-    return published(live_rows(upsert_scores(None, log)), out, ["title_id"])
+    if target is None:
+        return live_rows(upsert_scores(None, log))
+    return live_rows(merge_into(spark, target, log.drop("first_title_type"), upsert_scores))
 
 
 def upsert_credits(current: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -108,11 +119,16 @@ def upsert_credits(current: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 
 def upsert_credits_per_title(spark: SparkSession, src_dir: str, band_seconds: int = params.BAND_SECONDS,
-                             out: str | None = None) -> DataFrame:
-    """Credits changelog merged into a table keyed by title, newest version per title."""
+                             target: str | None = None) -> DataFrame:
+    """Credits changelog merged into a table keyed by title, newest version per title.
+
+    With `target`, the changelog is merged into the keyed table stored there.
+    """
     log = credits_changelog(read_table(spark, src_dir, "title_principals"),
                             read_table(spark, src_dir, "name_basics"), band_seconds)
-    return published(upsert_credits(None, log), out, ["title_id"])
+    if target is None:
+        return upsert_credits(None, log)
+    return merge_into(spark, target, log, upsert_credits)
 
 
 

@@ -32,3 +32,12 @@ def test_score_changelog_applied_in_batches_with_replay(spark, sf001):
     got = live_rows(table)
     assert rows(got.drop("version", "ts")) == rows(scores.rated_movies(spark, sf001))
     assert rows(got) == rows(catalogue.upsert_rated_movies(spark, sf001))
+
+
+def test_score_changelog_merged_into_stored_target_with_replay(spark, sf001, tmp_path):
+    target = str(tmp_path / "scores")
+    log = scores.rated_movies_changelog(spark, sf001)
+    for i in [0, 1, 2, 1]:
+        catalogue.merge_into(spark, target, log.where(F.col("version") % 3 == i), catalogue.upsert_scores)
+    current, _ = catalogue.read_current(spark, target)
+    assert rows(live_rows(current).drop("version", "ts")) == rows(scores.rated_movies(spark, sf001))
