@@ -309,7 +309,9 @@ def stream_names_per_title(spark: SparkSession, src_dir: str, work: str | None =
     newest update per title is the current set. No credit is dropped as late.
     """
     layout = _layout(spark, work, "stream_names_per_title")
-    names = current_names(read_table(spark, src_dir, "name_basics")).select("name_id", "primary_name")
+    # The catalogue is fixed for the query: derive it once and keep it (memory
+    # and disk) instead of re-aggregating every person record per micro-batch.
+    names = current_names(read_table(spark, src_dir, "name_basics")).select("name_id", "primary_name").persist()
     credits = archive_source(spark, _input(src_dir, "title_principals"), "title_principals", max_files)
     sets = (credits.select("title_id", "name_id").join(names, "name_id")
             .where(F.col("primary_name").isNotNull())
@@ -325,6 +327,7 @@ def stream_names_per_title(spark: SparkSession, src_dir: str, work: str | None =
          .trigger(**trigger_options(available_now)))
     if available_now:
         run(q)
+        names.unpersist()
     return latest_by_key(spark.read.parquet(updates), ["title_id"], ("batch",)).drop("batch")
 
 
