@@ -248,7 +248,28 @@ def stream_join_principals_names(spark: SparkSession, src_dir: str, work: str |
                       band_seconds, allowance, 0, available_now, max_files)
 
 
-def _topic_layout_job(spark, src_dir, work, name, topics, allowance, available_now, finish, max_files):
+def topic_start_offsets(spark: SparkSession, src_dir: str, layout: Layout, topic: str,
+                        start: str) -> DataFrame | None:
+    """Offsets per partition of `topic` after which a consumer reads, or None for the first message.
+
+    Like `start_position`, per topic partition: a new consumer at
+    `"latest"` records each partition's newest offset; a known consumer
+    reuses what it recorded.
+    """
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start must be 'earliest' or 'latest', got {start!r}")
+    path = os.path.join(layout.root, "start", topic)
+    if not exists(spark, path):
+        if start == "earliest" or exists(spark, layout.checkpoint(f"admit-{topic.replace('.', '_')}")):
+            return None
+        (read_table(spark, src_dir, "topic_records").where(F.col("topic") == F.lit(topic))
+         .groupBy("kafka_partition").agg(F.max("kafka_offset").alias("start_offset"))
+         .write.mode("errorifexists").parquet(path))
+    return spark.read.parquet(path)
+
+
+def _topic_layout_job(spark, src_dir, work, name, topics, allowance, available_now, finish, max_files,
+                      start="earliest"):
     layout = _layout(spark, work, name)
     rejects = layout.sink("rejects")
     queries = []
@@ -256,6 +277,12 @@ def _topic_layout_job(spark, src_dir, work, name, topics, allowance, available_n
         adm = topic_admission(spark, layout, topic, allowance, rejects)
         src = topic_source(spark, _input(src_dir, "topic_records"), max_files)
         src = src.where(F.col("topic") == F.lit(topic)).withColumnRenamed("record_ts", "ts")
+        offsets = topic_start_offsets(spark, src_dir, layout, topic, start)
+        if offsets is not None:
+            # One row per topic partition: a bounded broadcast.
+            src = (src.join(F.broadcast(offsets), "kafka_partition", "left")
+                   .where(F.col("start_offset").isNull() | (F.col("kafka_offset") > F.col("start_offset")))
+                   .drop("start_offset"))
         queries.append(start_admission(src, adm, layout, topic.replace(".", "_"), available_now,
                                        ["topic", "kafka_partition", "kafka_offset"]))
     if available_now:
@@ -270,11 +297,16 @@ def stream_rated_movies_from_topics(spark: SparkSession, src_dir: str, work: str
                                     min_votes: int = params.MIN_VOTES, band_seconds: int = params.BAND_SECONDS,
                                     k: int = params.TOP_K, movie_type: str = params.MOVIE_TYPE,
                                     allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
-                                    finish: bool = True, max_files: int | None = None) -> DataFrame:
-    """The deployed score job: raw messages decoded, admitted, joined and folded continuously."""
+                                    finish: bool = True, max_files: int | None = None,
+                                    start: str = "earliest") -> DataFrame:
+    """The deployed score job: raw messages decoded, admitted, joined and folded continuously.
+
+    `start="latest"` makes a new consumer read only messages that arrive
+    after it starts; a resumed one continues from its checkpoints.
+    """
     topics = ["title.ratings", "title.basics"]
     layout = _topic_layout_job(spark, src_dir, work, "stream_rated_movies_from_topics", topics, allowance,
-                               available_now, finish, max_files)
+                               available_now, finish, max_files, start)
     q = start_score_fold(spark, layout, layout.stage(topics[0]), layout.stage(topics[1]),
                          topic_schema(topics[0]), topic_schema(topics[1]), ("kafka_partition", "kafka_offset"),
                          "changelog", min_votes, band_seconds, k, movie_type, allowance, available_now, "scores")
@@ -286,11 +318,11 @@ def stream_rated_movies_from_topics(spark: SparkSession, src_dir: str, work: str
 def stream_credits_from_topics(spark: SparkSession, src_dir: str, work: str | None = None,
                                band_seconds: int = params.BAND_SECONDS, allowance: int = params.LATENESS_SECONDS,
                                available_now: bool = True, finish: bool = True,
-                               max_files: int | None = None) -> DataFrame:
+                               max_files: int | None = None, start: str = "earliest") -> DataFrame:
     """The deployed credits job: raw messages decoded, admitted, joined and collected continuously."""
     topics = ["title.principals", "name.basics"]
     layout = _topic_layout_job(spark, src_dir, work, "stream_credits_from_topics", topics, allowance,
-                               available_now, finish, max_files)
+                               available_now, finish, max_files, start)
     q = start_names_fold(spark, layout, layout.stage(topics[0]), layout.stage(topics[1]),
                          topic_schema(topics[0]), topic_schema(topics[1]), ("kafka_partition", "kafka_offset"),
                          band_seconds, allowance, available_now, "credits")

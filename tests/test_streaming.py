@@ -155,3 +155,27 @@ def test_new_consumer_at_latest_reads_only_later_rows(spark, small, tmp_path):
     b = admitted(spark, small, "title_basics", after=starts["title_basics"])
     want = scores.score_changelog(r, b).drop("first_title_type")
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_topic_consumer_at_latest_reads_only_later_messages(spark, small, tmp_path):
+    from marquee.operators.score_fold import fold_scores
+    from marquee.plans import topics
+    from marquee.sources.topics import decode
+
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    split_by_arrival(small, src, "topic_records", 2, 0, 1)
+    jobs.stream_rated_movies_from_topics(spark, src, work, finish=False, max_files=1, start="latest")
+    seen = read_table(spark, src, "topic_records").select("topic", "kafka_partition", "kafka_offset")
+    split_by_arrival(small, src, "topic_records", 2, 1, 2)
+    got = jobs.stream_rated_movies_from_topics(spark, src, work, finish=True, max_files=1, start="latest")
+    starts = seen.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("s"))
+    raw = (read_table(spark, small, "topic_records").join(starts, ["topic", "kafka_partition"], "left")
+           .where(F.col("s").isNull() | (F.col("kafka_offset") > F.col("s"))).drop("s"))
+    kept = raw.join(topics.late_messages(raw), ["topic", "kafka_partition", "kafka_offset"], "left_anti")
+    pos = ("kafka_partition", "kafka_offset")
+    ratings, _ = decode(kept, "title.ratings", "set_aside")
+    basics, _ = decode(kept, "title.basics", "set_aside")
+    pairs = scores.rating_title_pairs(ratings, basics, distinct=False, pos=pos)
+    order = tuple(scores.positions("rating", pos) + scores.positions("basics", pos))
+    want = fold_scores(pairs, "changelog", order=order).drop("first_title_type")
+    assert rows(got) == rows(want.select(*got.columns))
