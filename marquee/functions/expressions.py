@@ -22,16 +22,6 @@ def later_ts(left: Column, right: Column) -> Column:
     return F.greatest(left, right)
 
 
-def int_div(dividend: str, divisor: str) -> Column:
-    """Truncating integer division of two integral columns, by name."""
-    return F.expr(f"CAST({dividend} AS BIGINT) div CAST({divisor} AS BIGINT)")
-
-
-def weighted_score(num_votes: str, mean_votes: str, rating: str) -> Column:
-    """Votes integer-divided by the mean votes, times the rating."""
-    return int_div(num_votes, mean_votes).cast("double") * F.col(rating)
-
-
 def is_movie(movies: str | Column = "movies", movie_type: str = "movie") -> Column:
     """A best-scores set passes the movie test when its first entry is of the movie type."""
     m = F.col(movies) if isinstance(movies, str) else movies

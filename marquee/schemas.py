@@ -1,7 +1,7 @@
 """Record layouts of the catalogue feed and of the published outputs.
 
-Column names are snake_case; `WIRE_NAMES` maps each column to the camelCase
-field name used in the feed's JSON messages.
+Column names are snake_case; `marquee.sources.topics.TOPICS` maps them to the
+camelCase field names of the feed's JSON messages.
 """
 
 from __future__ import annotations
@@ -73,26 +73,3 @@ def archive_schema(table: str) -> T.StructType:
     """Layout of an archive table: payload fields, then `ts` and `seq`."""
     base = ARCHIVE_TABLES[table]
     return T.StructType(list(base.fields) + [T.StructField("ts", _TS), T.StructField("seq", _L)])
-
-
-# Column -> JSON wire field name, where they differ beyond camelCase.
-# Dataset-specific: the akas topic keeps `titleId`, the other topics use
-# `tconst` and `nconst` for title and person ids.
-SPECIAL_WIRE_NAMES = {
-    "ratings": {"title_id": "tconst"},
-    "title_basics": {"title_id": "tconst"},
-    "principals": {"title_id": "tconst", "name_id": "nconst"},
-    "name_basics": {"name_id": "nconst"},
-    "crew": {"title_id": "tconst"},
-    "episodes": {"episode_id": "tconst", "parent_title_id": "parentTconst"},
-    "akas": {},
-}
-
-
-def camel(name: str) -> str:
-    head, *rest = name.split("_")
-    return head + "".join(p[:1].upper() + p[1:] for p in rest)
-
-
-def wire_name(dataset: str, column: str) -> str:
-    return SPECIAL_WIRE_NAMES.get(dataset, {}).get(column, camel(column))

@@ -55,9 +55,11 @@ def test_scores_stream_equals_batch_across_restart(spark, small, tmp_path):
     for t in ["title_ratings", "title_basics"]:
         split_by_arrival(small, src, t, 6, 3, 6)
     got = jobs.stream_rated_movies(spark, src, work, finish=True, max_files=1)
-    want = scores.score_changelog(admitted(spark, small, "title_ratings"),
-                                  admitted(spark, small, "title_basics")).drop("first_title_type")
+    ratings, basics = admitted(spark, small, "title_ratings"), admitted(spark, small, "title_basics")
+    want = scores.score_changelog(ratings, basics).drop("first_title_type")
     assert rows(got) == rows(want.select(*got.columns))
+    snapshot = jobs.snapshot_of_scores(got).drop("version", "ts")
+    assert rows(snapshot) == rows(scores.rated_movies_from(ratings, basics))
 
 
 def test_credits_stream_equals_batch_across_restart(spark, small, tmp_path):
