@@ -52,3 +52,14 @@ def test_running_mean(spark):
     for _, seq, _, v in sorted(data, key=lambda x: (x[2], x[1])):
         total, count = total + v, count + 1
         assert got[seq] == total / count
+
+
+def test_scans_carry_across_small_arrow_batches(spark):
+    # Five rows per Arrow batch: carries cross batch and group edges.
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        test_grouped_running_max_before(spark, 7)
+        test_running_mean(spark)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import fold_model
@@ -131,3 +133,35 @@ def test_fold_plan_has_one_exchange_on_title_and_no_cartesian(spark, sf001):
     plan = scores.rated_movies(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_state_carries_across_small_arrow_batches(spark, sf001, model):
+    # Seven rows per Arrow batch: titles and duplicate pairs straddle batch edges.
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        _, _, steps = model
+        got = scores.score_fold_steps(spark, sf001).withColumn("ts", F.unix_micros("ts")).collect()
+        assert sorted(tuple(r) for r in got) == sorted(steps)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+texts = st.one_of(st.none(), st.sampled_from(["A", "a", "B", "é", " A"]))
+pairs = st.lists(st.tuples(st.integers(501, 5000), st.integers(10, 100).map(lambda x: x / 10),
+                           texts, texts, st.sampled_from(["movie", "short", None])), min_size=1, max_size=40)
+
+
+@settings(max_examples=200, deadline=None)
+@given(pairs)
+def test_fold_state_matches_model(rows):
+    # Random pairs of one made-up title, in fold order.
+    state = TitleScores(10)
+    for v, r, p, o, t in rows:
+        state.step(v, r, p, o, t)
+    data = [dict(title_id="t", ts=i, rseq=i, bseq=0, p=p, o=o, t=t, rating=r, votes=v)
+            for i, (v, r, p, o, t) in enumerate(rows)]
+    snap, _, steps = fold_model.fold(data)
+    ms, n, s = snap["t"]
+    assert (state.n, state.s) == (n, s)
+    assert state.entries == [tuple(e) for e in ms]
