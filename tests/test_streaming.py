@@ -181,3 +181,19 @@ def test_topic_consumer_at_latest_reads_only_later_messages(spark, small, tmp_pa
     order = tuple(scores.positions("rating", pos) + scores.positions("basics", pos))
     want = fold_scores(pairs, "changelog", order=order).drop("first_title_type")
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_streamed_folds_take_groups_in_many_chunks(spark, small, tmp_path):
+    # Seven rows per Arrow batch: a title's pairs reach its state function in many chunks.
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        src, work = str(tmp_path / "in"), str(tmp_path / "work")
+        for t in ["title_principals", "name_basics"]:
+            split_by_arrival(small, src, t, 2, 0, 2)
+        got = jobs.stream_credits_per_title(spark, src, work, max_files=2)
+        want = credits.credits_changelog(admitted(spark, small, "title_principals"),
+                                         admitted(spark, small, "name_basics"))
+        assert rows(got) == rows(want.select(*got.columns))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
