@@ -146,9 +146,8 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
     version = 0
     passed = False
     last = None
-    out = {f.name: [] for f in {"snapshot": _SNAPSHOT_SCHEMA, "changelog": _CHANGELOG_SCHEMA,
-                                  "steps": _STEPS_SCHEMA}[mode]}
     schema = {"snapshot": _SNAPSHOT_SCHEMA, "changelog": _CHANGELOG_SCHEMA, "steps": _STEPS_SCHEMA}[mode]
+    out = {f.name: [] for f in schema}
 
     def flush():
         batch = pa.RecordBatch.from_arrays(
@@ -210,10 +209,10 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
                     out["is_deleted"].append(not passes)
                     out["first_title_type"].append(first)
                 passed = passes
-        if any(out.values()) and len(next(iter(out.values()))) > 0:
+        if out["title_id"]:
             yield flush()
     close_title()
-    if len(next(iter(out.values()))) > 0:
+    if out["title_id"]:
         yield flush()
 
 
