@@ -84,6 +84,8 @@ def _stream_cases():
 
 
 @pytest.mark.parametrize("case", range(len(_stream_cases())), ids=[c[0].__name__ for c in _stream_cases()])
-def test_streamed_jobs_match_reference_sql(spark, sf001, case):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_streamed_jobs_match_reference_sql(spark, request, which, case):
+    src = request.getfixturevalue(which)
     job, sql = _stream_cases()[case]
-    assert_same(job(spark, sf001), sf001, sql)
+    assert_same(job(spark, src), src, sql)
