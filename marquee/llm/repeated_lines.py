@@ -124,7 +124,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Every line stays only in the document with the smallest id that holds it.
     See `drop_seen_lines` for the columns returned.
     """
-    cuts = sorted(set(docs.approxQuantile(doc_id, [i / batches for i in range(1, batches)], 0.01)))
+    parts = [i / batches for i in range(1, batches)]
+    cuts = sorted(set(docs.approxQuantile(doc_id, parts, 0.01))) if parts else []
     seen, out = SeenLines(), None
     for low, high in zip([None, *cuts], [*cuts, None], strict=True):
         part = docs
