@@ -34,7 +34,7 @@ def read_topic_records(spark: SparkSession, src_dir: str) -> DataFrame:
     return read_table(spark, src_dir, "topic_records")
 
 
-def ingest(spark: SparkSession, src_dir: str, topic: str, on_reject: str = "set_aside",
+def ingest(spark: SparkSession, src_dir: str, topic: str, on_reject: str = "fail",
            out: str | None = None, rejects_out: str | None = None) -> DataFrame:
     """Decodes one topic's distinct messages into its typed table.
 
@@ -48,43 +48,43 @@ def ingest(spark: SparkSession, src_dir: str, topic: str, on_reject: str = "set_
     return published(accepted, out, ["kafka_partition", "kafka_offset"])
 
 
-def ingest_ratings(spark: SparkSession, src_dir: str, on_reject: str = "set_aside", out: str | None = None,
+def ingest_ratings(spark: SparkSession, src_dir: str, on_reject: str = "fail", out: str | None = None,
                    rejects_out: str | None = None) -> DataFrame:
     """Typed rating messages of `title.ratings`."""
     return ingest(spark, src_dir, "title.ratings", on_reject, out, rejects_out)
 
 
-def ingest_title_basics(spark: SparkSession, src_dir: str, on_reject: str = "set_aside", out: str | None = None,
+def ingest_title_basics(spark: SparkSession, src_dir: str, on_reject: str = "fail", out: str | None = None,
                         rejects_out: str | None = None) -> DataFrame:
     """Typed title records of `title.basics` (0/1 booleans and numeric strings accepted)."""
     return ingest(spark, src_dir, "title.basics", on_reject, out, rejects_out)
 
 
-def ingest_principals(spark: SparkSession, src_dir: str, on_reject: str = "set_aside", out: str | None = None,
+def ingest_principals(spark: SparkSession, src_dir: str, on_reject: str = "fail", out: str | None = None,
                       rejects_out: str | None = None) -> DataFrame:
     """Typed credit messages of `title.principals`."""
     return ingest(spark, src_dir, "title.principals", on_reject, out, rejects_out)
 
 
-def ingest_name_basics(spark: SparkSession, src_dir: str, on_reject: str = "set_aside", out: str | None = None,
+def ingest_name_basics(spark: SparkSession, src_dir: str, on_reject: str = "fail", out: str | None = None,
                        rejects_out: str | None = None) -> DataFrame:
     """Typed person messages of `name.basics`."""
     return ingest(spark, src_dir, "name.basics", on_reject, out, rejects_out)
 
 
-def ingest_crew(spark: SparkSession, src_dir: str, on_reject: str = "set_aside", out: str | None = None,
+def ingest_crew(spark: SparkSession, src_dir: str, on_reject: str = "fail", out: str | None = None,
                 rejects_out: str | None = None) -> DataFrame:
     """Typed crew messages of `title.crew`."""
     return ingest(spark, src_dir, "title.crew", on_reject, out, rejects_out)
 
 
-def ingest_episodes(spark: SparkSession, src_dir: str, on_reject: str = "set_aside", out: str | None = None,
+def ingest_episodes(spark: SparkSession, src_dir: str, on_reject: str = "fail", out: str | None = None,
                     rejects_out: str | None = None) -> DataFrame:
     """Typed episode messages of `title.episode`."""
     return ingest(spark, src_dir, "title.episode", on_reject, out, rejects_out)
 
 
-def ingest_akas(spark: SparkSession, src_dir: str, on_reject: str = "set_aside", out: str | None = None,
+def ingest_akas(spark: SparkSession, src_dir: str, on_reject: str = "fail", out: str | None = None,
                 rejects_out: str | None = None) -> DataFrame:
     """Typed alternative-title messages of `title.akas`."""
     return ingest(spark, src_dir, "title.akas", on_reject, out, rejects_out)

@@ -61,9 +61,13 @@ MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 _SPARK_TYPE = {"text": T.StringType(), "long": T.LongType(), "int": T.IntegerType(),
                "double": T.DoubleType(), "bool": T.BooleanType(), "texts": T.ArrayType(T.StringType())}
-_INTEGER = r"^-?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
+_INTEGER = r"\A-?[0-9]+\z"
+_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The JSON types, as Spark names them, that a field of each kind may have.
+_JSON_TYPES = {"text": r"\A(?!OBJECT|ARRAY)", "long": r"\A(BIGINT|STRING)\z", "int": r"\A(BIGINT|STRING)\z",
+               "double": r"\A(BIGINT|DOUBLE|DECIMAL.*|STRING)\z", "bool": r"\A(BOOLEAN|BIGINT)\z",
+               "texts": r"\AARRAY<(STRING|VOID)>\z"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CORRUPT = "_corrupt_payload"
 
 
@@ -89,15 +93,23 @@ def _typed(raw: Column, kind: str) -> Column:
 def decode_columns(payload: Column, topic: str) -> tuple[list[Column], Column]:
     """Typed columns of `topic`'s dataset and the rejection reason (null if accepted)."""
     _, fields = TOPICS[topic]
-    j = F.from_json(payload, _wire_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    j = F.from_json(payload, _wire_schema(fields), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"} | _STRICT)
     typed = [_typed(j.getField(w), k).cast(_SPARK_TYPE[k]).alias(c) for c, w, k in fields]
+    # Read as the first of two list elements, the payload can't be followed by anything.
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+    single = (F.schema_of_variant(F.variant_get(whole, "$[0]", "variant")).startswith("OBJECT")
+              & (F.try_variant_get(whole, "$[1]", "string") == "end") & F.variant_get(whole, "$[2]", "variant").isNull())
     checks = [
-        F.when(~payload.rlike(_OBJECT) | j.isNull() | j.getField(_CORRUPT).isNotNull(),
+        F.when(~F.coalesce(single, F.lit(False)) | j.isNull() | j.getField(_CORRUPT).isNotNull(),
                F.lit("not a single JSON object")),
     ]
     for (c, w, k), col in zip(fields, typed):
         checks.append(F.when(j.getField(w).isNull(), F.lit(f"missing or null field {w}")))
-        if k not in ("text", "texts"):
+        json_type = F.schema_of_variant(F.variant_get(whole, f"$[0].{w}", "variant"))
+        checks.append(F.when(~json_type.rlike(_JSON_TYPES[k]), F.lit(f"field {w} is not a valid {k}")))
+        if k == "texts":
+            checks.append(F.when(F.exists(col, lambda x: x.isNull()), F.lit(f"null in field {w}")))
+        elif k != "text":
             checks.append(F.when(col.isNull(), F.lit(f"field {w} is not a valid {k}")))
     return typed, F.coalesce(*checks)
 

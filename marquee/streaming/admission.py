@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from marquee import params
 from marquee.operators.prefix_scan import running_max_before
-from marquee.streaming.io import END_OF_INPUT, exists, list_batches, write_batch_once
+from marquee.streaming.io import END_OF_INPUT, FINISHED, exists, list_batches, write_batch_once
 
 
 class Admission:
@@ -87,6 +87,8 @@ class Admission:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if exists(self.spark, f"{self.admitted}/batch={batch_id}"):
             return
+        if exists(self.spark, f"{self.admitted}/batch={FINISHED}") and not batch.isEmpty():
+            raise RuntimeError(f"new input after the end of input was marked in {self.admitted}; use a new work folder")
         # Several outputs read the batch; keep it for the length of the batch
         # (a lost block is recomputed from the replayable source).
         batch = batch.persist()
@@ -149,4 +151,4 @@ def finish_input(spark: SparkSession, folder: str, schema: T.StructType) -> None
     row = {f.name: _filler(f, marker) for f in schema.fields}
     row["ts"] = END_OF_INPUT
     df = spark.createDataFrame([row], schema)
-    write_batch_once(df, f"{folder}/admitted", 2**62)
+    write_batch_once(df, f"{folder}/admitted", FINISHED)

@@ -4,7 +4,8 @@ Each key (a title) keeps its fold state plus the pairs that arrived but may
 not be folded yet. A pair may be folded once the watermark has passed its
 time: every later pair then sorts after it, whatever arrives. Until then it
 waits in state, and an event-time timeout wakes the key when the watermark
-moves past its newest waiting pair. State never expires: a title's set and
+moves past its earliest waiting pair: a version is then published as soon as
+it is certain, and readers of the output don't take it for late. State never expires: a title's set and
 counters live as long as the query.
 """
 
@@ -33,7 +34,7 @@ def _ready(pending: list, wm_us: int) -> tuple[list, list]:
 
 def _rearm(state, waiting: list) -> None:
     if waiting:
-        state.setTimeoutTimestamp(max(p[0] for p in waiting) // 1000 + 1)
+        state.setTimeoutTimestamp(min(p[0] for p in waiting) // 1000 + 1)
 
 
 def score_fold(mode: str, k: int, movie_type: str, order: list[str]):

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # Record time of the end-of-input punctuation: later than any real record,
 # and within the range pandas timestamps can hold.
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+# Batch id of the end-of-input punctuation, after that of any real batch.
+FINISHED = 2**62
 
 
 def _path(spark: SparkSession, path: str):

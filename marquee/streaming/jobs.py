@@ -7,9 +7,9 @@ same `work` folder resumes from the checkpoints: only new input is read,
 and no output row repeats or goes missing.
 
 With `available_now=True` (the default) each query processes what is there
-and stops; `finish=True` then marks the input as complete so that results
-still waiting for the watermark are released. Leave `finish=False` when the
-input will grow and the job will be resumed.
+and stops, and the job can be resumed when there is more input.
+`finish=True` marks the input as complete, so that results still waiting for
+the watermark are released; input that comes later is then an error.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ def _scores(spark, src_dir, work, name, mode, min_votes, band_seconds, k, movie_
     layout = _layout(spark, work, name)
     tables = ["title_ratings", "title_basics"]
     admit_archive(spark, src_dir, layout, tables, allowance, available_now, max_files, start)
-    if finish:
+    if finish and available_now:
         _finish(spark, layout, tables, archive_schema)
     q = start_score_fold(spark, layout, layout.stage("title_ratings"), layout.stage("title_basics"),
                          archive_schema("title_ratings"), archive_schema("title_basics"), ("seq",), mode,
@@ -107,7 +107,7 @@ def stream_rated_movies(spark: SparkSession, src_dir: str, work: str | None = No
                         min_votes: int = params.MIN_VOTES, band_seconds: int = params.BAND_SECONDS,
                         k: int = params.TOP_K, movie_type: str = params.MOVIE_TYPE,
                         allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
-                        finish: bool = True, max_files: int | None = None, start: str = "earliest") -> DataFrame:
+                        finish: bool = False, max_files: int | None = None, start: str = "earliest") -> DataFrame:
     """The score changelog kept current as ratings and title records stream in.
 
     `start` is where a new consumer begins: `"earliest"` (each table's first
@@ -127,7 +127,7 @@ def snapshot_of_scores(changelog: DataFrame) -> DataFrame:
 def stream_top_scores(spark: SparkSession, src_dir: str, work: str | None = None,
                       min_votes: int = params.MIN_VOTES, band_seconds: int = params.BAND_SECONDS,
                       k: int = params.TOP_K, allowance: int = params.LATENESS_SECONDS,
-                      available_now: bool = True, finish: bool = True, max_files: int | None = None) -> DataFrame:
+                      available_now: bool = True, finish: bool = False, max_files: int | None = None) -> DataFrame:
     """Per-title fold state, every title type; each update appended, newest per title returned."""
     layout = _scores(spark, src_dir, work, "stream_top_scores", "snapshot", min_votes, band_seconds, k,
                      params.MOVIE_TYPE, allowance, available_now, finish, max_files, "top_scores")
@@ -140,7 +140,7 @@ def _credits(spark, src_dir, work, name, band_seconds, allowance, available_now,
     layout = _layout(spark, work, name)
     tables = ["title_principals", "name_basics"]
     admit_archive(spark, src_dir, layout, tables, allowance, available_now, max_files, start)
-    if finish:
+    if finish and available_now:
         _finish(spark, layout, tables, archive_schema)
     q = start_names_fold(spark, layout, layout.stage("title_principals"), layout.stage("name_basics"),
                          archive_schema("title_principals"), archive_schema("name_basics"), ("seq",),
@@ -152,7 +152,7 @@ def _credits(spark, src_dir, work, name, band_seconds, allowance, available_now,
 
 def stream_credits_per_title(spark: SparkSession, src_dir: str, work: str | None = None,
                              band_seconds: int = params.BAND_SECONDS, allowance: int = params.LATENESS_SECONDS,
-                             available_now: bool = True, finish: bool = True,
+                             available_now: bool = True, finish: bool = False,
                              max_files: int | None = None, start: str = "earliest") -> DataFrame:
     """The credited-names changelog kept current as credits and person records stream in."""
     layout = _credits(spark, src_dir, work, "stream_credits_per_title", band_seconds, allowance, available_now,
@@ -164,7 +164,7 @@ def catalogue_streams_app(spark: SparkSession, src_dir: str, work: str | None =
                           min_votes: int = params.MIN_VOTES, band_seconds: int = params.BAND_SECONDS,
                           k: int = params.TOP_K, movie_type: str = params.MOVIE_TYPE,
                           allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
-                          finish: bool = True, max_files: int | None = None,
+                          finish: bool = False, max_files: int | None = None,
                           start: str = "earliest") -> DataFrame:
     """The application: score, credits and combined streams with their three outputs.
 
@@ -297,7 +297,7 @@ def stream_rated_movies_from_topics(spark: SparkSession, src_dir: str, work: str
                                     min_votes: int = params.MIN_VOTES, band_seconds: int = params.BAND_SECONDS,
                                     k: int = params.TOP_K, movie_type: str = params.MOVIE_TYPE,
                                     allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
-                                    finish: bool = True, max_files: int | None = None,
+                                    finish: bool = False, max_files: int | None = None,
                                     start: str = "earliest") -> DataFrame:
     """The deployed score job: raw messages decoded, admitted, joined and folded continuously.
 
@@ -317,7 +317,7 @@ def stream_rated_movies_from_topics(spark: SparkSession, src_dir: str, work: str
 
 def stream_credits_from_topics(spark: SparkSession, src_dir: str, work: str | None = None,
                                band_seconds: int = params.BAND_SECONDS, allowance: int = params.LATENESS_SECONDS,
-                               available_now: bool = True, finish: bool = True,
+                               available_now: bool = True, finish: bool = False,
                                max_files: int | None = None, start: str = "earliest") -> DataFrame:
     """The deployed credits job: raw messages decoded, admitted, joined and collected continuously."""
     topics = ["title.principals", "name.basics"]
@@ -483,11 +483,13 @@ class UpdateCounts:
         from pyspark.sql.streaming import StreamingQueryListener
 
         self.rows: list[tuple] = []
+        self.started: set[str] = set()
+        self.ended: set[str] = set()
         outer = self
 
         class _Listener(StreamingQueryListener):
             def onQueryStarted(self, event):
-                pass
+                outer.started.add(str(event.runId))
 
             def onQueryProgress(self, event):
                 p = event.progress
@@ -498,7 +500,7 @@ class UpdateCounts:
                 pass
 
             def onQueryTerminated(self, event):
-                pass
+                outer.ended.add(str(event.runId))
 
         self.listener = _Listener()
         self.spark = spark
@@ -507,14 +509,11 @@ class UpdateCounts:
     def close(self) -> None:
         self.spark.streams.removeListener(self.listener)
 
-    def settle(self, quiet_seconds: float = 1.0, limit_seconds: float = 30.0) -> None:
-        """Waits until progress events stop arriving (they reach listeners
-        asynchronously, after the queries have stopped)."""
-        deadline = time.monotonic() + limit_seconds
-        seen = -1
-        while len(self.rows) != seen and time.monotonic() < deadline:
-            seen = len(self.rows)
-            time.sleep(quiet_seconds)
+    def settle(self) -> None:
+        """Waits until every query seen has reported its end, which comes after all its progress
+        (events reach listeners after the queries have stopped)."""
+        while self.started - self.ended:
+            time.sleep(0.1)
 
     def frame(self) -> DataFrame:
         return self.spark.createDataFrame(

@@ -53,28 +53,28 @@ def _value(v, kind):
             raise ValueError("bool")
         if isinstance(v, (int, float)):
             return float(v)
-        return float(v)
+        if isinstance(v, str) and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v):
+            return float(v)
+        raise ValueError("not a number")
     if kind == "bool":
-        if v is True or v == 1 and not isinstance(v, str):
-            return True
-        if v is False or v == 0 and not isinstance(v, str):
-            return False
-        if v in ("true", "1"):
-            return True
-        if v in ("false", "0"):
-            return False
+        if isinstance(v, (bool, int)) and v in (0, 1):
+            return bool(v)
         raise ValueError("not bool")
     if kind == "texts":
-        if not isinstance(v, list):
-            raise ValueError("not list")
-        return [x if isinstance(x, str) or x is None else json.dumps(x) for x in v]
+        if not isinstance(v, list) or not all(isinstance(x, str) for x in v):
+            raise ValueError("not a list of strings")
+        return v
     raise AssertionError(kind)
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def decode(payload: str, topic: str):
     """Typed tuple of a message, or None when it is rejected."""
     try:
-        obj = json.loads(payload)
+        obj = json.loads(payload, parse_constant=_no_constant)
     except ValueError:
         return None
     if not isinstance(obj, dict):

@@ -3,16 +3,16 @@
 import pytest
 
 from helpers import assert_same
-from marquee.plans import audit, catalogue, combined, credits, leaderboard, scores, topics
+from marquee.plans import audit, catalogue, combined, credits, leaderboard, replays, scores, topics
 
 CASES = [
-    (topics.ingest_ratings, topics.INGEST_SQL["title.ratings"]),
-    (topics.ingest_title_basics, topics.INGEST_SQL["title.basics"]),
-    (topics.ingest_principals, topics.INGEST_SQL["title.principals"]),
-    (topics.ingest_name_basics, topics.INGEST_SQL["name.basics"]),
-    (topics.ingest_crew, topics.INGEST_SQL["title.crew"]),
-    (topics.ingest_episodes, topics.INGEST_SQL["title.episode"]),
-    (topics.ingest_akas, topics.INGEST_SQL["title.akas"]),
+    (replays.ingest_ratings, topics.INGEST_SQL["title.ratings"]),
+    (replays.ingest_title_basics, topics.INGEST_SQL["title.basics"]),
+    (replays.ingest_principals, topics.INGEST_SQL["title.principals"]),
+    (replays.ingest_name_basics, topics.INGEST_SQL["name.basics"]),
+    (replays.ingest_crew, topics.INGEST_SQL["title.crew"]),
+    (replays.ingest_episodes, topics.INGEST_SQL["title.episode"]),
+    (replays.ingest_akas, topics.INGEST_SQL["title.akas"]),
     (topics.ingest_topic_audit, topics.TOPIC_AUDIT_SQL),
     (combined.movies_with_people_changelog, combined.COMBINED_CHANGELOG_SQL),
     (combined.movies_with_people, combined.COMBINED_SNAPSHOT_SQL),
@@ -72,14 +72,14 @@ def _stream_cases():
     from marquee.streaming import jobs
 
     return [
-        (jobs.stream_rated_movies, jobs.STREAM_SCORES_SQL),
-        (jobs.stream_top_scores, jobs.STREAM_TOP_SCORES_SQL),
+        (replays.stream_rated_movies, jobs.STREAM_SCORES_SQL),
+        (replays.stream_top_scores, jobs.STREAM_TOP_SCORES_SQL),
         (jobs.stream_join_ratings_titles, jobs.STREAM_RATING_PAIRS_SQL),
         (jobs.stream_join_principals_names, jobs.STREAM_PERSON_PAIRS_SQL),
-        (jobs.stream_credits_per_title, jobs.STREAM_CREDITS_SQL),
-        (jobs.catalogue_streams_app, jobs.STREAM_COMBINED_SQL),
-        (jobs.stream_rated_movies_from_topics, topics.STREAM_SCORES_FROM_TOPICS_SQL),
-        (jobs.stream_credits_from_topics, topics.STREAM_CREDITS_FROM_TOPICS_SQL),
+        (replays.stream_credits_per_title, jobs.STREAM_CREDITS_SQL),
+        (replays.catalogue_streams_app, jobs.STREAM_COMBINED_SQL),
+        (replays.stream_rated_movies_from_topics, topics.STREAM_SCORES_FROM_TOPICS_SQL),
+        (replays.stream_credits_from_topics, topics.STREAM_CREDITS_FROM_TOPICS_SQL),
     ]
 
 

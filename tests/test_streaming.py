@@ -78,12 +78,12 @@ def test_application_outputs_equal_batch(spark, small, tmp_path):
     src, work = str(tmp_path / "in"), str(tmp_path / "work")
     for t in ["title_ratings", "title_basics", "title_principals", "name_basics"]:
         split_by_arrival(small, src, t, 3, 0, 3)
-    got = jobs.catalogue_streams_app(spark, src, work, max_files=1)
+    got = jobs.catalogue_streams_app(spark, src, work, max_files=1, finish=True)
     s = scores.score_changelog(admitted(spark, small, "title_ratings"), admitted(spark, small, "title_basics"))
     c = credits.credits_changelog(admitted(spark, small, "title_principals"), admitted(spark, small, "name_basics"))
     want = combined.combine_changelogs(s, c)
     assert rows(got) == rows(want.select(*got.columns))
-    again = jobs.catalogue_streams_app(spark, src, work, max_files=1)
+    again = jobs.catalogue_streams_app(spark, src, work, max_files=1, finish=True)
     assert rows(again) == rows(got)
 
 
@@ -131,7 +131,7 @@ def test_scores_from_topics_stream_equals_batch(spark, small, tmp_path):
 
     src, work = str(tmp_path / "in"), str(tmp_path / "work")
     split_by_arrival(small, src, "topic_records", 3, 0, 3)
-    got = jobs.stream_rated_movies_from_topics(spark, src, work, max_files=1)
+    got = jobs.stream_rated_movies_from_topics(spark, src, work, max_files=1, finish=True)
     raw = read_table(spark, small, "topic_records")
     kept = raw.join(topics.late_messages(raw), ["topic", "kafka_partition", "kafka_offset"], "left_anti")
     pos = ("kafka_partition", "kafka_offset")
@@ -191,9 +191,34 @@ def test_streamed_folds_take_groups_in_many_chunks(spark, small, tmp_path):
         src, work = str(tmp_path / "in"), str(tmp_path / "work")
         for t in ["title_principals", "name_basics"]:
             split_by_arrival(small, src, t, 2, 0, 2)
-        got = jobs.stream_credits_per_title(spark, src, work, max_files=2)
+        got = jobs.stream_credits_per_title(spark, src, work, max_files=2, finish=True)
         want = credits.credits_changelog(admitted(spark, small, "title_principals"),
                                          admitted(spark, small, "name_basics"))
         assert rows(got) == rows(want.select(*got.columns))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_application_resumes_without_loss(spark, small, tmp_path):
+    """Stopped twice with more input to come, the three outputs still end as one run would have them."""
+    src, work, whole = str(tmp_path / "in"), str(tmp_path / "work"), str(tmp_path / "whole")
+    tables = ["title_ratings", "title_basics", "title_principals", "name_basics"]
+    for first, last in [(0, 2), (2, 3), (3, 6)]:
+        for t in tables:
+            split_by_arrival(small, src, t, 6, first, last)
+        jobs.catalogue_streams_app(spark, src, work, finish=last == 6)
+    jobs.catalogue_streams_app(spark, src, whole, finish=True)
+    for output in ["scores", "credits", "movies_with_people"]:
+        got, want = (rows(spark.read.parquet(f"{w}/outputs/{output}")) for w in (work, whole))
+        assert got == want and got
+
+
+def test_input_after_the_end_is_an_error(spark, small, tmp_path):
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    for t in ["title_principals", "name_basics"]:
+        split_by_arrival(small, src, t, 4, 0, 2)
+    jobs.stream_credits_per_title(spark, src, work, finish=True)
+    for t in ["title_principals", "name_basics"]:
+        split_by_arrival(small, src, t, 4, 2, 4)
+    with pytest.raises(Exception, match="end of input"):
+        jobs.stream_credits_per_title(spark, src, work)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 import decode_model
 from helpers import norm
-from marquee.plans import publish, scores, topics
+from marquee.plans import publish, replays, scores, topics
 from marquee.sources.topics import TOPICS, decode
 
 INGEST = {
-    "title.ratings": topics.ingest_ratings, "title.basics": topics.ingest_title_basics,
-    "title.principals": topics.ingest_principals, "name.basics": topics.ingest_name_basics,
-    "title.crew": topics.ingest_crew, "title.episode": topics.ingest_episodes, "title.akas": topics.ingest_akas,
+    "title.ratings": replays.ingest_ratings, "title.basics": replays.ingest_title_basics,
+    "title.principals": replays.ingest_principals, "name.basics": replays.ingest_name_basics,
+    "title.crew": replays.ingest_crew, "title.episode": replays.ingest_episodes, "title.akas": replays.ingest_akas,
 }
 
 
@@ -64,8 +64,13 @@ def test_lenient_input_is_accepted(spark):
     '{"tconst":"tt1","averageRating":7.5,"numVotes":"\\\\N"}', '{"tconst":"tt1","averageRating":7.5,"numVotes":null}',
     '{"tconst":"tt1","averageRating":7.5,"numVotes":600} trailing', "[1, 2]",
     '{"tconst":"tt1","averageRating":7.5,"numVotes":6.5}',
+    '{"tconst":"tt1","averageRating":7.5,"numVotes":600} {"x":1}', '{"tconst":"tt1","averageRating":7.5,"numVotes":600} garbage}',
+    '{"tconst":"tt1","averageRating":7.5,"numVotes":600}] }', "{'tconst':'tt1','averageRating':7.5,'numVotes':600}",
+    '{"tconst":"tt1","averageRating":7.5,"numVotes":600,"other":NaN}', '{"tconst":"tt1","averageRating":7.5,"numVotes":"600\\n"}',
+    '{"tconst":"tt1","averageRating":"7.5\\n","numVotes":600}', '{"tconst":{"a":1},"averageRating":7.5,"numVotes":600}',
 ], ids=["truncated", "null-text", "missing-id", "N-for-integer", "null-field", "trailing-text", "array",
-        "fraction-for-integer"])
+        "fraction-for-integer", "two-objects", "trailing-brace", "bracket-and-brace", "single-quotes", "bare-NaN", "integer-with-newline",
+        "double-with-newline", "object-for-text"])
 def test_bad_input_fails_by_default_and_is_set_aside_on_request(spark, payload):
     raw = _raw(spark, [payload])
     acc, rej = decode(raw, "title.ratings", "set_aside")
@@ -123,3 +128,16 @@ def test_scores_from_topics_match_model(spark, sf001):
     got = {r["title_id"]: (norm([m.asDict() for m in r["movies"]]), r["total_movies_count"], r["total_voting_sum"])
            for r in topics.rated_movies_from_topics(spark, sf001).collect()}
     assert got == want
+
+
+# Deliberately corrupted fields, made up for this test.
+@pytest.mark.parametrize("field", ['"types":["a",null]', '"types":[1,2]', '"types":"a"', '"isOriginalTitle":"1"', '"isOriginalTitle":2'])
+def test_fields_keep_their_json_types(spark, field):
+    good = {"titleId": '"tt1"', "ordering": "1", "title": '"A"', "region": '"US"', "language": '"en"', "types": "[]",
+            "attributes": '["x"]', "isOriginalTitle": "0"}
+    name = field.split(":")[0].strip('"')
+    bad = ",".join([f'"{k}":{v}' for k, v in good.items() if k != name] + [field])
+    raw = _raw(spark, ["{" + ",".join(f'"{k}":{v}' for k, v in good.items()) + "}", "{" + bad + "}"], "title.akas")
+    accepted, rejected = decode(raw, "title.akas", "set_aside")
+    assert accepted.count() == 1 and [r["kafka_offset"] for r in rejected.collect()] == [1]
+    assert [decode_model.decode(r["payload"], "title.akas") is None for r in raw.collect()] == [False, True]
