@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marquee.llm.tables import texts, with_arrow_columns
-from marquee.llm.word_ids import WordIds
+from marquee.llm.word_ids import WordIds, in_a_row
 
 BLANK = "▁"
 NEVER = math.inf
@@ -175,7 +175,7 @@ def lattice(model_file: str) -> PieceLattice:
 def encoder(model_file: str) -> WordIds:
     """This worker's encoder, which lasts over tasks."""
     encode_word = lattice(model_file).encode_word
-    return WordIds(lambda words: [encode_word(w) for w in words])
+    return WordIds(lambda words: in_a_row([encode_word(w) for w in words]))
 
 
 def with_piece_ids(docs: DataFrame, model_file: str, text: str = "text", out: str = "piece_ids") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import CHUNK_ROWS, texts
-from marquee.llm.word_ids import WordIds
+from marquee.llm.word_ids import WordIds, in_a_row
 
 # A blank with white space on both sides is encoded together with it, so such
 # texts can't be cut at blanks.
@@ -45,9 +45,28 @@ def encoder(tokenizer_file: str) -> WordIds:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-    def encode(words: list) -> list[list[int]]:
+    # Byte-level names of tokens write a blank as Ġ.
+    begins = np.zeros(tokenizer.get_vocab_size(), bool)
+    begins[[i for name, i in tokenizer.get_vocab().items() if name.startswith("Ġ")]] = True
+
+    def encode_singly(words: list) -> tuple[np.ndarray, np.ndarray]:
         plain = [w[0] if type(w) is tuple else " " + w for w in words]
-        return [e.ids for e in tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        return in_a_row([e.ids for e in tokenizer.encode_batch_fast(plain, add_special_tokens=False)])
+
+    def encode(words: list) -> tuple[np.ndarray, np.ndarray]:
+        """Encodes plain words in a row, which takes half the time; each begins with the only token that has a blank."""
+        plain = [type(w) is str and w != "" and not (w[0].isspace() or w[-1].isspace()) for w in words]
+        joined = [w for w, p in zip(words, plain, strict=True) if p]
+        if len(joined) < len(words):
+            order = sorted(range(len(words)), key=plain.__getitem__, reverse=True)
+            words[:] = [words[i] for i in order]
+        rows = ["".join([" " + w for w in joined[i:i + 200]]) for i in range(0, len(joined), 200)]
+        ids, _ = in_a_row([e.ids for e in tokenizer.encode_batch_fast(rows, add_special_tokens=False)])
+        starts = np.flatnonzero(begins[ids])
+        if len(starts) != len(joined):
+            return encode_singly(words)
+        others, lengths = encode_singly(words[len(joined):])
+        return np.concatenate([ids, others]), np.concatenate([np.diff(starts, append=len(ids)), lengths]).astype(np.int64)
 
     return WordIds(encode)
 

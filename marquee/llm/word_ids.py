@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 
 # Words that a worker remembers before it starts afresh. Bounds memory only.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 700_000
 
 
 class WordIds:
-    """Remembers the ids of each distinct word, and puts those of texts together from them."""
+    """Remembers the ids of each distinct word, and puts those of texts together from them.
 
-    def __init__(self, encode_words: Callable[[list], list[list[int]]]):
+    `encode_words` gives the ids of some words in a row, and how many each has.
+    It may put its list of words in another order first.
+    """
+
+    def __init__(self, encode_words: Callable[[list], tuple[np.ndarray, np.ndarray]]):
         self.encode_words = encode_words
         self.forget()
 
@@ -23,11 +28,11 @@ class WordIds:
         self.ends = np.zeros(1, np.int64)
 
     def add(self, words: list) -> None:
-        found = self.encode_words(words)
-        ends = self.ends[-1] + np.cumsum([len(x) for x in found])
+        found, lengths = self.encode_words(words)
+        ends = self.ends[-1] + np.cumsum(lengths)
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty(max(ends[-1], len(self.ids)), np.int32)])
-        self.ids[self.ends[-1]:ends[-1]] = np.fromiter((i for x in found for i in x), np.int32, ends[-1] - self.ends[-1])
+        self.ids[self.ends[-1]:ends[-1]] = found
         self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words)), strict=True))
         self.ends = np.concatenate([self.ends, ends])
 
@@ -36,11 +41,19 @@ class WordIds:
         if len(self.slots) > KNOWN_WORDS:
             self.forget()
         words = [w for text in texts for w in text]
-        if new := list({w for w in words if w not in self.slots}):
-            self.add(new)
-        at = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
+        if len(missing := np.flatnonzero(at < 0)):
+            unknown = [words[i] for i in missing]
+            self.add(list(dict.fromkeys(unknown)))
+            at[missing] = np.fromiter(map(self.slots.__getitem__, unknown), np.int64, len(unknown))
         begin, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         before = np.cumsum(lengths) - lengths
         ids = self.ids[np.repeat(begin - before, lengths) + np.arange(lengths.sum())]
         counts = np.array([len(text) for text in texts])
         return ids, np.add.reduceat(lengths, np.cumsum(counts) - counts)
+
+
+def in_a_row(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids one after another, and their lengths."""
+    lengths = np.array([len(x) for x in found], np.int64)
+    return np.fromiter((i for x in found for i in x), np.int32, lengths.sum()), lengths
