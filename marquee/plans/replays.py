@@ -5,24 +5,31 @@ These forms are for tables that are complete: streams release every result at
 the end, and rejected messages are set aside.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, update_wrapper
 
 from marquee.plans import topics
 from marquee.streaming import jobs
 
-stream_rated_movies = partial(jobs.stream_rated_movies, finish=True)
-stream_top_scores = partial(jobs.stream_top_scores, finish=True)
-stream_credits_per_title = partial(jobs.stream_credits_per_title, finish=True)
-stream_movies_with_people = partial(jobs.stream_movies_with_people, finish=True)
-catalogue_streams_app = partial(jobs.catalogue_streams_app, finish=True)
-stream_rated_movies_from_topics = partial(jobs.stream_rated_movies_from_topics, finish=True)
-stream_credits_from_topics = partial(jobs.stream_credits_from_topics, finish=True)
-observe_updates = partial(jobs.observe_updates, finish=True)
-
-ingest_ratings = partial(topics.ingest_ratings, on_reject="set_aside")
-ingest_title_basics = partial(topics.ingest_title_basics, on_reject="set_aside")
-ingest_principals = partial(topics.ingest_principals, on_reject="set_aside")
-ingest_name_basics = partial(topics.ingest_name_basics, on_reject="set_aside")
-ingest_crew = partial(topics.ingest_crew, on_reject="set_aside")
-ingest_episodes = partial(topics.ingest_episodes, on_reject="set_aside")
-ingest_akas = partial(topics.ingest_akas, on_reject="set_aside")
+
+def _with(job: Callable, **settings) -> Callable:
+    """The job with some of its settings given, under its own name."""
+    return update_wrapper(partial(job, **settings), job)
+
+
+stream_rated_movies = _with(jobs.stream_rated_movies, finish=True)
+stream_top_scores = _with(jobs.stream_top_scores, finish=True)
+stream_credits_per_title = _with(jobs.stream_credits_per_title, finish=True)
+stream_movies_with_people = _with(jobs.stream_movies_with_people, finish=True)
+catalogue_streams_app = _with(jobs.catalogue_streams_app, finish=True)
+stream_rated_movies_from_topics = _with(jobs.stream_rated_movies_from_topics, finish=True)
+stream_credits_from_topics = _with(jobs.stream_credits_from_topics, finish=True)
+observe_updates = _with(jobs.observe_updates, finish=True)
+
+ingest_ratings = _with(topics.ingest_ratings, on_reject="set_aside")
+ingest_title_basics = _with(topics.ingest_title_basics, on_reject="set_aside")
+ingest_principals = _with(topics.ingest_principals, on_reject="set_aside")
+ingest_name_basics = _with(topics.ingest_name_basics, on_reject="set_aside")
+ingest_crew = _with(topics.ingest_crew, on_reject="set_aside")
+ingest_episodes = _with(topics.ingest_episodes, on_reject="set_aside")
+ingest_akas = _with(topics.ingest_akas, on_reject="set_aside")
