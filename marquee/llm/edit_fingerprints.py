@@ -5,6 +5,9 @@ table says for the character under the pointer whether the pointer moves on.
 Texts a few edits apart fall back into step after each edit, so the output
 strings differ in few places: edit distance becomes Hamming distance. A
 fingerprint samples the output at random positions, one bit each.
+
+A search for like texts samples some of those bits for each of many bands.
+Fingerprints that agree in a band are compared on all bits.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marquee.llm.tables import stored
+from marquee.llm.tables import stored, texts, with_arrow_columns
 
 BITS = 256
 CLASSES = 64  # characters are told apart by a hash into so many classes
@@ -26,6 +30,10 @@ PERIOD = 4096  # the walk's random table repeats after so many output positions
 TRIES = 24
 # Characters that are walked over side by side; bounds memory.
 CELLS = 4 << 20
+# A search compares fingerprints that agree in all sampled bits of a band. Of pairs with a likeness
+# of 0.8, which differ in a tenth of the bits, 98 of 100 do; of nearer ones almost all.
+BANDS = 48
+BAND_BITS = 24
 
 
 @cache
@@ -97,6 +105,55 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0.0, 1 - 2 * differing / BITS)
 
 
+@cache
+def band_positions() -> np.ndarray:
+    """The bits that each band samples."""
+    rng = np.random.default_rng(21)
+    return np.array([rng.choice(BITS, BAND_BITS, replace=False) for _ in range(BANDS)])
+
+
+def with_fingerprints(docs: DataFrame, text: str = "text", out: str = "fingerprint") -> DataFrame:
+    """Adds the fingerprint of every whole text as a list of longs. A null text counts as empty."""
+    def compute(batch: pa.RecordBatch) -> list:
+        words = fingerprints(texts(batch, text)).view(">i8").astype(np.int64)
+        return [_lists(words, pa.int64())]
+
+    return with_arrow_columns(docs, [T.StructField(out, T.ArrayType(T.LongType()))], compute)
+
+
+def similar_fingerprints(wanted: DataFrame, prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """For each fingerprint wanted, those of `prints` with a likeness of at least `least`, itself included.
+
+    Both tables have a column `fingerprint`, as `with_fingerprints` adds it;
+    other columns aren't read. Returns each pair once, however many rows share
+    the fingerprints: `wanted`, `fingerprint`, `likeness`. Rows are found by
+    joining their fingerprint. A null fingerprint is like none.
+    """
+    def banded(table: DataFrame, name: str) -> DataFrame:
+        unique = table.select("fingerprint").where("fingerprint is not null").distinct()
+        in_bands = with_arrow_columns(unique, [T.StructField("bands", T.ArrayType(T.IntegerType()))], _bands)
+        return in_bands.select(F.col("fingerprint").alias(name), F.explode("bands").alias("band"))
+
+    a, b = F.col("wanted"), F.col("found")
+    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(BITS // 64)), F.lit(0))
+    return (banded(wanted, "wanted").join(banded(prints, "found"), "band")
+            .select("wanted", b.alias("fingerprint"), F.greatest(F.lit(0.0), 1 - 2 * differing / BITS).alias("likeness"))
+            .where(F.col("likeness") >= least).distinct())
+
+
+def _bands(batch: pa.RecordBatch) -> list:
+    """For each fingerprint its sampled bits in every band, with the band's number above them."""
+    words = np.array(batch.column("fingerprint").to_pylist(), np.int64).reshape(-1, BITS // 64)
+    bits = np.unpackbits(words.astype(">i8").view(np.uint8), axis=1)
+    sampled = bits[:, band_positions()].astype(np.int32) @ (1 << np.arange(BAND_BITS, dtype=np.int32))
+    return [_lists(sampled + (np.arange(BANDS, dtype=np.int32) << BAND_BITS), pa.int32())]
+
+
+def _lists(rows: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel(), kind))
+
+
 def edited(text: str, following: str) -> str:
     """The text with its last quarter replaced by as many characters from the beginning of another."""
     quarter = len(text) // 4
