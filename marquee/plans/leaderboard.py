@@ -33,18 +33,23 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest_by_key(ratings.select("title_id", "average_rating", "num_votes", "ts", "seq"), ["title_id"])
 
 
-def rank_by_score(kept: DataFrame, k: int) -> DataFrame:
-    """Scores kept titles against their mean votes and returns ranks 1..k."""
+def with_scores(kept: DataFrame) -> DataFrame:
+    """Scores kept titles by their votes against the mean, times their rating."""
     mean = kept.agg(F.avg(F.col("num_votes").cast("double"))).scalar()
-    scored = kept.withColumn("score", F.col("num_votes").cast("double") / mean * F.col("average_rating"))
-    top = scored.orderBy(F.col("score").desc(), F.col("title_id").asc()).limit(int(k))
+    return kept.withColumn("score", F.col("num_votes").cast("double") / mean * F.col("average_rating"))
+
+
+def rank_by_score(kept: DataFrame, k: int) -> DataFrame:
+    """Scores kept titles and returns ranks 1..k."""
+    top = with_scores(kept).orderBy(F.col("score").desc(), F.col("title_id").asc()).limit(int(k))
     # At most k rows remain, so this ranking window is bounded by k.
     rank = F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("title_id").asc()))
     return top.select(rank.cast("int").alias("rank"), *LEADERBOARD_COLUMNS[1:])
 
 
-def top_movies_from(ratings: DataFrame, basics: DataFrame, k: int = params.TOP_K,
-                    min_votes: int = params.MIN_VOTES, movie_type: str = params.MOVIE_TYPE) -> DataFrame:
+def qualifying_movies(ratings: DataFrame, basics: DataFrame, min_votes: int = params.MIN_VOTES,
+                      movie_type: str = params.MOVIE_TYPE) -> DataFrame:
+    """Movies by their current record whose current rating has enough votes."""
     # Only the columns the leaderboard reads enter the newest-row aggregate,
     # so the scan reads just those.
     basics = basics.select("title_id", "title_type", "primary_title", "original_title", "ts", "seq")
@@ -53,7 +58,12 @@ def top_movies_from(ratings: DataFrame, basics: DataFrame, k: int = params.TOP_K
     rat = current_ratings(ratings).where(
         (F.col("num_votes") > F.lit(check_min_votes(min_votes))) & F.col("average_rating").isNotNull()
     ).select("title_id", "average_rating", "num_votes")
-    return rank_by_score(rat.join(rec, "title_id"), k)
+    return rat.join(rec, "title_id")
+
+
+def top_movies_from(ratings: DataFrame, basics: DataFrame, k: int = params.TOP_K,
+                    min_votes: int = params.MIN_VOTES, movie_type: str = params.MOVIE_TYPE) -> DataFrame:
+    return rank_by_score(qualifying_movies(ratings, basics, min_votes, movie_type), k)
 
 
 def top_movies(spark: SparkSession, src_dir: str, k: int = params.TOP_K,
@@ -131,24 +141,26 @@ def join_ratings_titles_static(spark: SparkSession, src_dir: str,
 
 # Reference SQL (DuckDB dialect, archive tables as views); tests compare the
 # Spark jobs with them.
-_CURRENT = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY ts DESC, seq DESC) AS rn
+NEWEST_ROWS_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY ts DESC, seq DESC) AS rn
   FROM {table}) WHERE rn = 1)"""
 
-_RANKED = """
-scored AS (SELECT *, CAST(num_votes AS DOUBLE) / (SELECT avg(CAST(num_votes AS DOUBLE)) FROM kept)
-                     * average_rating AS score FROM kept)
-SELECT CAST(row_number() OVER (ORDER BY score DESC, title_id) AS INTEGER) AS rank, title_id,
+_SCORED = """scored AS (SELECT *, CAST(num_votes AS DOUBLE) / (SELECT avg(CAST(num_votes AS DOUBLE)) FROM kept)
+                     * average_rating AS score FROM kept)"""
+
+_TOP = """SELECT CAST(row_number() OVER (ORDER BY score DESC, title_id) AS INTEGER) AS rank, title_id,
        primary_title, original_title, average_rating, num_votes, score
-FROM scored ORDER BY score DESC, title_id LIMIT 10
-"""
+FROM scored ORDER BY score DESC, title_id LIMIT 10"""
 
-TOP_MOVIES_SQL = f"""
-WITH cr AS {_CURRENT.format(key="title_id", table="title_ratings")},
-     cb AS {_CURRENT.format(key="title_id", table="title_basics")},
+SCORED_MOVIES_SQL = f"""cr AS {NEWEST_ROWS_SQL.format(key="title_id", table="title_ratings")},
+     cb AS {NEWEST_ROWS_SQL.format(key="title_id", table="title_basics")},
 kept AS (SELECT cr.title_id, cb.primary_title, cb.original_title, cr.average_rating, cr.num_votes
          FROM cr JOIN cb ON cr.title_id = cb.title_id
          WHERE cr.num_votes > 500 AND cr.average_rating IS NOT NULL AND cb.title_type = 'movie'),
-{_RANKED}
+{_SCORED}"""
+
+TOP_MOVIES_SQL = f"""
+WITH {SCORED_MOVIES_SQL}
+{_TOP}
 """
 
 TOP_MOVIES_BANDED_SQL = f"""
@@ -162,12 +174,13 @@ cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY title_id ORDER
         FROM pairs) WHERE rn = 1),
 kept AS (SELECT title_id, primary_title, original_title, average_rating, num_votes FROM cur
          WHERE average_rating IS NOT NULL AND title_type = 'movie'),
-{_RANKED}
+{_SCORED}
+{_TOP}
 """
 
 TOP_MOVIES_WITH_PEOPLE_SQL = f"""
 WITH top AS ({TOP_MOVIES_SQL}),
-cn AS {_CURRENT.format(key="name_id", table="name_basics")},
+cn AS {NEWEST_ROWS_SQL.format(key="name_id", table="name_basics")},
 people AS (SELECT p.title_id, list_sort(list(DISTINCT cn.primary_name)) AS people
            FROM title_principals p JOIN cn ON p.name_id = cn.name_id
            WHERE cn.primary_name IS NOT NULL GROUP BY p.title_id)
@@ -178,11 +191,11 @@ FROM top JOIN people ON top.title_id = people.title_id
 
 TITLE_VARIANTS_SQL = f"""
 SELECT title_id, list_sort(list_distinct([primary_title, original_title])) AS titles
-FROM {_CURRENT.format(key="title_id", table="title_basics")}
+FROM {NEWEST_ROWS_SQL.format(key="title_id", table="title_basics")}
 """
 
 STATIC_RATING_TITLES_SQL = f"""
-WITH cb AS {_CURRENT.format(key="title_id", table="title_basics")},
+WITH cb AS {NEWEST_ROWS_SQL.format(key="title_id", table="title_basics")},
 r AS (SELECT DISTINCT seq, title_id, average_rating, num_votes, ts FROM title_ratings WHERE num_votes > 500)
 SELECT r.seq AS rating_seq, r.title_id, cb.primary_title, cb.original_title, cb.title_type,
        r.average_rating, r.num_votes, r.ts

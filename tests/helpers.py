@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "title_ratings", "title_basics", "title_principals", "name_basics", "title_crew",
-    "title_episodes", "title_akas", "topic_records",
+    "title_episodes", "title_akas", "topic_records", "rating_regions", "recast_principals", "recast_names",
 )
 
 

@@ -3,7 +3,7 @@ joins, no row-at-a-time Python UDFs, filters and projections reach the scans."""
 
 import pytest
 
-from marquee.plans import audit, catalogue, combined, credits, leaderboard, publish, scores, topics
+from marquee.plans import audit, catalogue, combined, credits, history, leaderboard, overview, publish, scores, topics
 
 JOBS = [
     scores.rated_movies, scores.rated_movies_changelog, scores.top_scores_per_title, scores.score_fold_steps,
@@ -18,6 +18,8 @@ JOBS = [
     topics.ingest_topic_audit, topics.rated_movies_from_topics, topics.credits_from_topics,
     topics.movies_with_people_from_topics, publish.export_rated_movies_json, publish.export_credits_json,
     publish.export_movies_with_people_json, publish.export_title_basics_json,
+    history.rating_velocity, history.title_cast_changes, history.title_history,
+    overview.series_scores, overview.top_people, overview.title_documents, overview.catalogue_reference_audit,
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same
-from marquee.plans import audit, catalogue, combined, credits, leaderboard, replays, scores, topics
+from marquee.plans import audit, catalogue, combined, credits, history, leaderboard, overview, replays, scores, topics
 
 CASES = [
     (replays.ingest_ratings, topics.INGEST_SQL["title.ratings"]),
@@ -41,6 +41,13 @@ CASES = [
     (audit.late_rows, audit.LATE_ROWS_SQL),
     (audit.unmatched_ratings, audit.UNMATCHED_RATINGS_SQL),
     (audit.running_mean_votes_global, audit.GLOBAL_RUNNING_MEAN_SQL),
+    (history.rating_velocity, history.RATING_VELOCITY_SQL),
+    (history.title_cast_changes, history.CAST_CHANGES_SQL),
+    (history.title_history, history.TITLE_HISTORY_SQL),
+    (overview.series_scores, overview.SERIES_SCORES_SQL),
+    (overview.top_people, overview.TOP_PEOPLE_SQL),
+    (overview.title_documents, overview.TITLE_DOCUMENTS_SQL),
+    (overview.catalogue_reference_audit, overview.REFERENCE_AUDIT_SQL),
     (catalogue.latest_title_basics, catalogue.NEWEST_TITLE_RECORD_SQL),
     (catalogue.latest_ratings, catalogue.NEWEST_RATING_SQL),
     (catalogue.latest_name_basics, catalogue.NEWEST_PERSON_RECORD_SQL),
