@@ -145,9 +145,16 @@ class PieceLattice:
                 out += [self.byte_ids.get(b, self.unknown) for b in piece.encode()]
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids, without the blank that encoding puts before it."""
-        return b"".join(map(self.outputs.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, without the blank that encoding puts before it."""
+        spelt = pa.array(self.outputs, pa.large_binary()).take(ids.flatten())
+        # What the pieces stand for lies in a row, so each text is a slice of it.
+        _, offsets, data = spelt.buffers()
+        ends = np.frombuffer(offsets, np.int64)[spelt.offset:]
+        lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = ends[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])].tolist()
+        whole = memoryview(data or b"")
+        return [str(whole[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 def words_of(text: str) -> list[str]:
@@ -193,7 +200,6 @@ def with_piece_ids(docs: DataFrame, model_file: str, text: str = "text", out: st
 def with_decoded_text(encoded: DataFrame, model_file: str, ids: str = "piece_ids", out: str = "text") -> DataFrame:
     """Adds the text that the ids stand for; null ids give an empty text."""
     def compute(batch: pa.RecordBatch) -> list:
-        decode = lattice(model_file).decode
-        return [pa.array([decode(i or []) for i in batch.column(ids).to_pylist()], pa.string())]
+        return [pa.array(lattice(model_file).decode(batch.column(ids)), pa.string())]
 
     return with_arrow_columns(encoded, [T.StructField(out, T.StringType())], compute)
