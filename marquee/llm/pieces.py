@@ -5,7 +5,8 @@ of the vocabulary. The vocabulary comes from byte-pair merges, so the right
 path isn't the one with the highest sum of scores, but the only one on which
 no merge across a border would have come before those inside its pieces.
 A Viterbi fold from left to right keeps one last piece for every position,
-and that rule decides which edge may follow which.
+and that rule decides which edge may follow which. The lattices of many words
+are built and folded together, one position at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,14 @@ from marquee.llm.word_ids import WordIds, in_a_row
 
 BLANK = "▁"
 NEVER = math.inf
-RUN = re.compile(r"(.)\1\1", re.DOTALL)
+# In long runs of a character, equal merges overlap in ways that no lattice has.
+# Up to 12 the lattice is right; the first errors come with 15 blanks.
+RUN = re.compile(r"(.)\1{8}", re.DOTALL)
+CHAR_BITS = 21
+# In place of a piece's id: a character that is spelt in bytes, and no piece.
+SPELT, NOTHING = -1, -2
+# Pairs of pieces that a worker remembers. Bounds memory only.
+KNOWN_PAIRS = 1 << 21
 
 
 class PieceLattice:
@@ -48,10 +56,17 @@ class PieceLattice:
             self.outputs[i] = bytes([value])
         for i in special - set(self.byte_ids.values()):
             self.outputs[i] = b""
-        self.spines = {name: s for name in self.ids if (s := self._spines(name))}
-        # Every beginning of a piece, and whether it is a piece itself: where the edges from a position end.
-        self.edges = {name[:n]: False for name in self.spines for n in range(1, len(name))} | dict.fromkeys(self.spines, True)
-        self.may_follow = lru_cache(1 << 20)(self._may_follow)
+        self.spines = {i: s for name, i in self.ids.items() if (s := self._spines(name))}
+        self.lengths = np.array([*map(len, self.names), 1])  # the last one is that of SPELT
+        self.bytes = np.array([self.byte_ids.get(b, self.unknown) for b in range(256)], np.int32)
+        # All beginnings of pieces are nodes. A branch leads from a node by one character to the next node.
+        made = {self.names[i]: i for i in self.spines}
+        nodes = {name: n for n, name in enumerate(dict.fromkeys(["", *(m[:n] for m in made for n in range(1, len(m) + 1))]))}
+        self.piece_at = np.array([made.get(name, NOTHING) for name in nodes])
+        branches = sorted((nodes[name[:-1]] << CHAR_BITS | ord(name[-1]), n) for name, n in nodes.items() if name)
+        self.branches, self.targets = np.array(branches, np.int64).T.copy()
+        # Answers of `_may_follow`, each with its question in the higher bits. New ones replace old ones.
+        self.answers = np.full(KNOWN_PAIRS, -1, np.int64)
 
     def _spines(self, piece: str) -> tuple | None:
         """The parts on a piece's left and right border, or None if merges never make the piece.
@@ -77,7 +92,7 @@ class PieceLattice:
         whole = (piece, self.rank.get(piece, -1), NEVER)
         return [*left, whole], [*right, whole]
 
-    def _may_follow(self, before: str, piece: str) -> bool:
+    def _may_follow(self, before: int, piece: int) -> bool:
         """Whether both stay apart: no merge across their border comes first.
 
         Of equal merges the left one comes first.
@@ -89,36 +104,85 @@ class PieceLattice:
                     return False
         return True
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of a word, by a fold over the positions of its lattice."""
-        if RUN.search(word):
-            return self._ids(self._merged(word))
-        size, edges, may_follow = len(word), self.edges, self.may_follow
-        last: list[str | None] = ["", *[None] * size]
-        for start in range(size):
-            before = last[start]
-            if before is None:
-                continue
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                edge = edges.get(piece)
-                if edge is None:
-                    if end == start + 1:  # not in the vocabulary: spelt in bytes
-                        last[end] = piece
-                    break
-                if edge and last[end] is None and (before not in self.spines or may_follow(before, piece)):
-                    last[end] = piece
-        parts, end = [], size
-        while end:
-            parts.append(last[end])
-            end -= len(last[end])
-        return self._ids(reversed(parts))
+    def may_follow(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Which of the pieces may follow the one before them. Anything may follow a character spelt in bytes."""
+        asked = before * len(self.names) + pieces
+        answers = self.answers[asked % KNOWN_PAIRS]
+        new = np.flatnonzero((answers >> 1 != asked) & (before != SPELT))
+        if len(new):
+            pairs, which = np.unique(asked[new], return_inverse=True)
+            found = pairs << 1 | [self._may_follow(*divmod(pair, len(self.names))) for pair in pairs.tolist()]
+            self.answers[pairs % KNOWN_PAIRS] = found
+            answers[new] = found[which]
+        return (answers & 1 == 1) | (before == SPELT)
+
+    def edges(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in a row of words: where each starts, its last character, and its id.
+
+        `ends` has for every character where its word ends.
+        """
+        at, node, length, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0, []
+        while len(at):
+            branch = node << CHAR_BITS | chars[at + length]
+            place = np.minimum(np.searchsorted(self.branches, branch), len(self.branches) - 1)
+            known = self.branches[place] == branch
+            at, node = at[known], self.targets[place[known]]
+            whole = self.piece_at[node] != NOTHING
+            found.append((at[whole], at[whole] + length, self.piece_at[node[whole]]))
+            length += 1
+            inside = at + length < ends[at]
+            at, node = at[inside], node[inside]
+        return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (at, at, at)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in a row, and how many each has. Puts words with long runs of a character last."""
+        runs = [w for w in words if RUN.search(w)]
+        if runs:
+            words[:] = [*(w for w in words if not RUN.search(w)), *runs]
+        ids, counts = self._folded(words[:len(words) - len(runs)])
+        more, more_counts = in_a_row([self._ids(self._merged(w)) for w in runs])
+        return np.concatenate([ids, more]), np.concatenate([counts, more_counts])
+
+    def _folded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words by a fold over the positions of their lattices."""
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word = np.repeat(np.arange(len(words)), sizes)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        first, last, piece = self.edges(chars, ends[word])
+        position = first - starts[word[first]]
+        order = np.argsort(position, kind="stable")
+        first, last, piece = first[order], last[order], piece[order]
+        # For every character the piece that ends there, if the word ended there too.
+        ending = np.full(len(chars), SPELT)
+        ending[last] = NOTHING
+        steps = np.searchsorted(position[order], np.arange(sizes.max(initial=0) + 1))
+        for start, (a, b) in enumerate(zip(steps, steps[1:], strict=False)):
+            before = ending[first[a:b] - 1] if start else np.full(b - a, SPELT)
+            free = np.flatnonzero((before != NOTHING) & (ending[last[a:b]] == NOTHING))
+            free = free[self.may_follow(before[free], piece[a:b][free])] + a
+            ending[last[free]] = piece[free]
+        # From the end of each word back over its pieces.
+        chosen, at, begin = np.zeros(len(chars), bool), ends[sizes > 0] - 1, starts[sizes > 0]
+        while len(at):
+            chosen[at] = True
+            at = at - self.lengths[ending[at]]
+            left = at >= begin
+            at, begin = at[left], begin[left]
+        ids, word, chars = ending[chosen], word[chosen], chars[chosen]
+        spelt = ids == SPELT
+        in_bytes = chars[spelt].astype("<u4").tobytes().decode("utf-32-le").encode()
+        times = np.where(spelt, 1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000), 1)
+        out = np.repeat(ids, times).astype(np.int32)
+        out[np.repeat(spelt, times)] = self.bytes[np.frombuffer(in_bytes, np.uint8)]
+        return out, np.bincount(word, times, len(words)).astype(np.int64)
 
     def _merged(self, word: str) -> list[str]:
         """The pieces of a word by the merges themselves.
 
-        In a run of equal characters equal merges overlap, and which ones come
-        about depends on where the run begins, so no lattice has it.
+        In a long run of equal characters equal merges overlap, and which ones
+        come about depends on where the run begins.
         """
         parts, rank = list(word), self.rank
         while True:
@@ -181,8 +245,7 @@ def lattice(model_file: str) -> PieceLattice:
 @cache
 def encoder(model_file: str) -> WordIds:
     """This worker's encoder, which lasts over tasks."""
-    encode_word = lattice(model_file).encode_word
-    return WordIds(lambda words: in_a_row([encode_word(w) for w in words]))
+    return WordIds(lattice(model_file).encode_words)
 
 
 def with_piece_ids(docs: DataFrame, model_file: str, text: str = "text", out: str = "piece_ids") -> DataFrame:
