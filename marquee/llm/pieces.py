@@ -33,7 +33,9 @@ CHAR_BITS = 21
 # In place of a piece's id: a character that is spelt in bytes, and no piece.
 SPELT, NOTHING = -1, -2
 # Pairs of pieces that a worker remembers. Bounds memory only.
-KNOWN_PAIRS = 1 << 21
+KNOWN_PAIRS = 1 << 20
+# Likewise for words. Encoding them again costs less than the memory of more.
+KNOWN_WORDS = 200_000
 
 
 class PieceLattice:
@@ -245,7 +247,7 @@ def lattice(model_file: str) -> PieceLattice:
 @cache
 def encoder(model_file: str) -> WordIds:
     """This worker's encoder, which lasts over tasks."""
-    return WordIds(lattice(model_file).encode_words)
+    return WordIds(lattice(model_file).encode_words, KNOWN_WORDS)
 
 
 def with_piece_ids(docs: DataFrame, model_file: str, text: str = "text", out: str = "piece_ids") -> DataFrame:

@@ -18,8 +18,9 @@ class WordIds:
     It may put its list of words in another order first.
     """
 
-    def __init__(self, encode_words: Callable[[list], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, encode_words: Callable[[list], tuple[np.ndarray, np.ndarray]], known_words: int = KNOWN_WORDS):
         self.encode_words = encode_words
+        self.known_words = known_words
         self.forget()
 
     def forget(self) -> None:
@@ -38,7 +39,7 @@ class WordIds:
 
     def encode(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. A text is its list of words, one at least."""
-        if len(self.slots) > KNOWN_WORDS:
+        if len(self.slots) > self.known_words:
             self.forget()
         words = [w for text in texts for w in text]
         at = np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
