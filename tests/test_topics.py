@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import decode_model
 from helpers import norm
-from marquee.plans import publish, replays, scores, topics
+from marquee.plans import combined, credits, publish, replays, scores, topics
 from marquee.sources.topics import TOPICS, decode
 
 INGEST = {
@@ -108,6 +108,28 @@ def test_score_messages_carry_the_changelog(spark, sf001):
         assert [e.get("primaryTitle") for e in v["movies"]] == [e["primary_title"] for e in row["movies"]]
 
 
+def test_credit_messages_carry_the_changelog(spark, odd):
+    log = {(r["title_id"], r["version"]): r for r in credits.credits_per_title_changelog(spark, odd).collect()}
+    msgs = publish.export_credits_json(spark, odd).collect()
+    assert log and len(msgs) == len(log)
+    for m in msgs:
+        row = log.pop((m["record_key"], m["version"]))
+        assert m["ts"] == row["ts"]
+        want = {"titleId": row["title_id"], "principalPrimaryNames": row["principal_primary_names"]}
+        assert json.loads(m["value"]) == {k: v for k, v in want.items() if v is not None}
+
+
+def test_combined_messages_carry_the_changelog(spark, odd):
+    def versions(row, key):
+        return row[key], row["movie_version"], row["credits_version"], row["ts"]
+
+    log = combined.movies_with_people_changelog(spark, odd).collect()
+    msgs = publish.export_movies_with_people_json(spark, odd).collect()
+    want = [(*versions(r, "title_id"), {"titleId": r["title_id"], "titles": r["titles"], "people": r["people"]}) for r in log]
+    got = [(*versions(m, "record_key"), json.loads(m["value"])) for m in msgs]
+    assert log and sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_scores_from_topics_match_model(spark, sf001):
     import fold_model
 
