@@ -32,7 +32,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # An address that names its user: user[:password]@host.
 USER_ADDRESS = re.compile(r"""://[^\x20\x09-\x0D/?#@"'<>]+@[^\x20\x09-\x0D"'<>]+""")
-ACCOUNT = re.compile(r"(?:\x20?(?:number|no\.?|nr\.?|id))?[\x20:#=]{1,3}([A-Z]{0,4}[0-9](?:[\x20-]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?i:\x20?(?:number|no\.?|nr\.?|id))?[\x20:#=]{1,3}([A-Z]{0,4}[0-9](?:[\x20-]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
 
 
 @cache
@@ -41,12 +41,16 @@ def anchors() -> ahocorasick.Automaton:
     for anchor in ["@", "+", "://", *"0123456789"]:
         found.add_word(anchor, anchor if not anchor.isdigit() else "0")
     for cue in CUES:
-        for written in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(written, "cue")
+        found.add_word(cue, "cue")
     found.make_automaton()
     return found
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, with every character in its place: only a dotted capital I would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 def luhn(digits: str) -> bool:
     """Whether the last digit checks the others."""
     doubled = "0246813579"
@@ -63,7 +67,7 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
     """All finds as (rank of kind, start, end), sorted."""
     found = []
     email_end = ip_end = card_end = 0
-    for last, anchor in anchors().iter(text):
+    for last, anchor in anchors().iter(lowered(text)):
         if anchor == "0":
             if last >= ip_end:
                 ip_end = DOTTED.match(text, last).end()
