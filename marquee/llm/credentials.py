@@ -97,11 +97,13 @@ def _parts(found: DataFrame, column: str, weak: bool) -> DataFrame:
 def _complemented(parts: DataFrame, scope: int) -> DataFrame:
     """Weak parts with a part of another role within `scope`, one of the two being a secret.
 
-    An interval join: texts are cut into stretches as long as the scope, and a
-    part is looked for in its own and both adjacent ones. It is a semi-join,
-    so no pairs are made.
+    An interval join: texts are cut into stretches as long as the scope. A weak
+    part is entered in every one that it touches, and looks there for parts
+    that touch the same or an adjacent one. It is a semi-join, so no pairs are
+    made; a weak part is returned once for each stretch with a complement.
     """
-    weak = parts.where("weak").withColumn("stretch", F.floor(F.col("start") / scope))
+    weak = parts.where("weak").withColumn(
+        "stretch", F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))))
     other = parts.select(
         F.col("_row").alias("_other_row"), F.col("start").alias("_from"), F.col("end").alias("_to"), F.col("role").alias("_role"),
         F.explode(F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("end") / scope) + 1)).alias("_stretch"))
