@@ -37,7 +37,7 @@ def _long_enough(key: bytes, least: int) -> bool:
 
 
 def line_hashes(docs: DataFrame, doc_id: str, text: str, least: int) -> DataFrame:
-    """The distinct line hashes of each document: doc, h1, h2."""
+    """The distinct line hashes of each document: doc, h1, h2. Rows without an id own no lines and are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, first, second = [], [], []
@@ -47,7 +47,8 @@ def line_hashes(docs: DataFrame, doc_id: str, text: str, least: int) -> DataFram
                     ids.append(i), first.append(a), second.append(b)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, first, second)], names=["doc", *HASH])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc"), text).mapInArrow(run, "doc long, h1 long, h2 long")
+    owners = docs.where(F.col(doc_id).isNotNull())
+    return owners.select(F.col(doc_id).cast("long").alias("doc"), text).mapInArrow(run, "doc long, h1 long, h2 long")
 
 
 class SeenLines:
