@@ -27,10 +27,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, that with the smallest id."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near duplicates, that with the smallest id.
+
+    Ids may repeat or be null: rows are told apart by a number, which is stored
+    so that it is the same in every reading. Rows without an id come last.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    keyed = numbered.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row").alias("key"), "text")
+    found = simhash.near_duplicates(keyed, doc_id="key", shingle=3, distance=3)
+    copies = found.where("key._row <> component_id._row").select("key._row")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

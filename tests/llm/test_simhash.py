@@ -6,6 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import simhash
 from marquee.llm.components import connected_components
 
@@ -86,3 +87,10 @@ def test_documents_are_grouped_by_smallest_id(table):
 
 def test_no_documents(table):
     assert simhash.near_duplicates(table([])).collect() == []
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark, table):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    rows = [(1, a), (2, a), (2, b), (7, c), (7, c), (None, a), (None, d), (None, d), (None, e)]
+    kept = corpus_pipeline.without_near_duplicates(spark, table(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, d), (0, e), (1, a), (2, b), (7, c)]
