@@ -108,9 +108,9 @@ def with_proofs(rows: DataFrame, leaf: str, order: str, group: str | None = None
         subroots = subroots.union(more)
     upper = _ranked(stored(subroots.select(none.alias("g"), F.col("g").alias("order"), "digest", F.struct("g").alias("row")), "subroots"))
     upper_levels = _levels(upper, fanout)
-    root = (upper_levels[-1] if upper_levels else upper).select("digest")
+    root = upper_levels[-1] if upper_levels else upper
     siblings = "array<struct<left:string,right:string>>"
-    whole = root.select(none.alias("top_g"), F.array().cast(siblings).alias("proof"), F.struct(F.col("digest").alias("root")).alias("roots"))
+    whole = root.select(F.col("g").alias("top_g"), F.array().cast(siblings).alias("proof"), F.struct(F.col("digest").alias("root")).alias("roots"))
     proven = _proven(upper, upper_levels, whole, fanout).select(
         F.col("row.g").alias("top_g"), "proof", F.struct(F.col("digest").alias("subroot"), "roots.root").alias("roots"))
     found = _proven(leaves, levels, stored(proven, "subroot-proofs"), fanout)

@@ -11,6 +11,7 @@ from marquee.llm import (
     credentials,
     edit_fingerprints,
     exact_copies,
+    likelihood,
     mixing,
     personal_data,
     pieces,
@@ -115,3 +116,10 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     decoded = pieces.with_decoded_text(encoded, model, out="decoded")
     return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"), "piece_ids")
+
+
+def likelihoods(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Log-probability of every document, learnt from four in five of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = documents(spark, folder, "doc_id", "text").select("doc_id", held_out.alias("held_out"), "text", (~held_out).alias("learn"))
+    return likelihood.with_likelihood(docs, vocabulary("piece_bpe_32k.model", tokenizers), learn="learn").drop("learn")
