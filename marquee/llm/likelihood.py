@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.pieces import BLANK, NOTHING, PieceLattice, lattice
-from marquee.llm.tables import stored
+from marquee.llm.tables import cut_by_text, stored
 
 # Stands for the end of a text among its words.
 END = ""
@@ -48,12 +48,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     """Replaces `text` and `learn` by word numbers; the first row of a block holds its words and their training counts."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // block_bytes)) + 1
-        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-            if start == end:
-                continue
-            part = batch.slice(start, end - start)
+        for part in cut_by_text(batch, "text", block_bytes):
             lists = tokens(part.column("text"))
             found = lists.flatten().dictionary_encode()
             slots, lengths = found.indices.to_numpy(), lists.value_lengths().to_numpy()
@@ -201,16 +196,16 @@ def with_word_scores(words: DataFrame, model: PieceModel) -> DataFrame:
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
-def _scored(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """Sums up the values of each document's words, given those of the block's dictionary by `slot`."""
+def _scored(docs: pa.Table, words: pa.Table, total: float) -> pa.Table:
+    """Sums up the values of each document's words, given count and score of the block's dictionary by `slot`."""
     order = np.argsort(words["slot"].to_numpy())
+    counts, scores = words["n"].to_numpy()[order], words["score"].to_numpy()[order]
     slots = docs["slots"].combine_chunks()
     found, lengths = slots.flatten().to_numpy(), slots.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths  # every document has a token, its end
     columns = {"row": docs["row"], "n_tokens": pa.array(lengths, pa.int64())}
-    for name, kind in [("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]:
-        values = words[name].to_numpy()[order]
-        columns[name] = pa.array(np.add.reduceat(values[found], starts), kind)
+    for name, values in [("n_known", (counts > 0).astype(np.int64)), ("base_score", np.log10((counts + 0.5) / total)), ("score", scores)]:
+        columns[name] = pa.array(np.add.reduceat(values[found], starts))
     return pa.table(columns)
 
 
@@ -238,10 +233,12 @@ def with_likelihood(docs: DataFrame, model_file: str, learn: str, text: str = "t
                .select("block", "slot", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n")))
     words = stored(entries.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    base = F.log10((F.col("n") + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
-    values = with_word_scores(words, fit_pieces(words, model_file, rounds)).select(
-        "word", (F.col("n") > 0).cast("long").alias("n_known"), base.alias("base_score"), "score")
-    found = entries.join(values, "word").select(F.col("block").alias("of"), "slot", "n_known", "base_score", "score")
+    values = with_word_scores(words, fit_pieces(words, model_file, rounds))
+    found = entries.drop("n").join(values, "word").select(F.col("block").alias("of"), "slot", "n", "score")
+
+    def sums(docs: pa.Table, words: pa.Table) -> pa.Table:
+        return _scored(docs, words, total + 0.5 * (distinct + 1))
+
     scored = (blocks.select("block", "row", "slots").groupBy("block").cogroup(found.groupBy("of"))
-              .applyInArrow(_scored, T.StructType([row, *T._parse_datatype_string(SCORES).fields])))
+              .applyInArrow(sums, T.StructType([row, *T._parse_datatype_string(SCORES).fields])))
     return scored.select("row.*", "n_tokens", "n_known", F.lit(total).alias("train_tokens"), "base_score", "score")

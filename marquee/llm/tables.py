@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,6 +66,15 @@ def with_arrow_columns(df: DataFrame, fields: list[T.StructField],
     return df.mapInArrow(run, schema)
 
 
+def cut_by_text(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about `most_bytes` of text each. A text is never cut."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most_bytes)) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 def texts_as_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """The texts of a batch in UTF-8; null counts as empty."""
     return [b or b"" for b in batch.column(column).cast(pa.binary()).to_pylist()]

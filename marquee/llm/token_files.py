@@ -9,66 +9,95 @@ documents, or only the metadata, skips the rest.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import CHUNK_ROWS, texts
+from marquee.llm.tables import cut_by_text
 from marquee.llm.word_ids import WordIds, in_a_row
 
 # A blank with white space on both sides is encoded together with it, so such
 # texts can't be cut at blanks.
-INNER_BLANK = re.compile(r"\s (?:\s|\Z)")
+WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+INNER_BLANK = rf"{WHITE} (?:{WHITE}|\z)"
+# Text whose distinct words are looked up together.
+CUT_BYTES = 4 << 20
 
 
-def words_of(text: str) -> list:
-    """Cuts a text where a byte-level tokenizer does: before a blank that starts a word.
+class TextEncoder:
+    """Encodes whole texts as a byte-level tokenizer does, each distinct word once.
 
-    The first part, which has no blank before it, is a tuple.
+    Such a tokenizer cuts before a blank that starts a word. Texts that it may
+    cut elsewhere, because of white space or a special token's name in them,
+    are encoded as a whole.
     """
-    parts = [text] if INNER_BLANK.search(text) else text.split(" ")
-    parts[0] = (parts[0],)
-    return parts
 
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
 
-@cache
-def encoder(tokenizer_file: str) -> WordIds:
-    """This worker's encoder, which lasts over tasks."""
-    from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Byte-level names of tokens write a blank as Ġ.
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins[[i for name, i in self.tokenizer.get_vocab().items() if name.startswith("Ġ")]] = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = WordIds(self._encode_words)
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    def _encode_singly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-    # Byte-level names of tokens write a blank as Ġ.
-    begins = np.zeros(tokenizer.get_vocab_size(), bool)
-    begins[[i for name, i in tokenizer.get_vocab().items() if name.startswith("Ġ")]] = True
+    def _encode_words(self, words: list) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that follow a blank, and of first words, which are tuples.
 
-    def encode_singly(words: list) -> tuple[np.ndarray, np.ndarray]:
-        plain = [w[0] if type(w) is tuple else " " + w for w in words]
-        return in_a_row([e.ids for e in tokenizer.encode_batch_fast(plain, add_special_tokens=False)])
-
-    def encode(words: list) -> tuple[np.ndarray, np.ndarray]:
-        """Encodes plain words in a row, which takes half the time; each begins with the only token that has a blank."""
+        Plain words are encoded in a row, which takes half the time; each begins
+        with the only token that has a blank.
+        """
         plain = [type(w) is str and w != "" and not (w[0].isspace() or w[-1].isspace()) for w in words]
         joined = [w for w, p in zip(words, plain, strict=True) if p]
         if len(joined) < len(words):
             order = sorted(range(len(words)), key=plain.__getitem__, reverse=True)
             words[:] = [words[i] for i in order]
+        single = [w[0] if type(w) is tuple else " " + w for w in words]
         rows = ["".join([" " + w for w in joined[i:i + 200]]) for i in range(0, len(joined), 200)]
-        ids, _ = in_a_row([e.ids for e in tokenizer.encode_batch_fast(rows, add_special_tokens=False)])
-        starts = np.flatnonzero(begins[ids])
+        ids, _ = self._encode_singly(rows)
+        starts = np.flatnonzero(self.begins[ids])
         if len(starts) != len(joined):
-            return encode_singly(words)
-        others, lengths = encode_singly(words[len(joined):])
+            return self._encode_singly(single)
+        others, lengths = self._encode_singly(single[len(joined):])
         return np.concatenate([ids, others]), np.concatenate([np.diff(starts, append=len(ids)), lengths]).astype(np.int64)
 
-    return WordIds(encode)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has. A null text counts as empty."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, INNER_BLANK)
+        for name in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
+        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        counts, words = parts.value_lengths().to_numpy(), parts.flatten()
+        first = np.zeros(len(words), bool)
+        first[np.cumsum(counts) - counts] = True
+        at = np.empty(len(words), np.int64)
+        later, leading = (words.filter(pa.array(which)).dictionary_encode() for which in (~first, first))
+        known = self.words.find([*later.dictionary.to_pylist(), *((w,) for w in leading.dictionary.to_pylist())])
+        at[~first] = known[later.indices.to_numpy()]
+        at[first] = known[leading.indices.to_numpy() + len(later.dictionary)]
+        ids, lengths = self.words.gather(at, counts)
+        if len(rows := np.flatnonzero(whole.to_numpy(zero_copy_only=False))):
+            more, sizes = self._encode_singly(texts.take(pa.array(rows)).to_pylist())
+            ids = np.insert(ids, np.repeat((np.cumsum(lengths) - lengths)[rows], sizes), more)
+            lengths[rows] = sizes
+        return ids, lengths
+
+
+@cache
+def encoder(tokenizer_file: str) -> TextEncoder:
+    """This worker's encoder, which lasts over tasks."""
+    return TextEncoder(tokenizer_file)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
@@ -76,6 +105,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
                  page_bytes: int = 256 << 10, page_rows: int = 1000) -> None:
     """Encodes every whole text, appends `end_id` and writes the files to the new folder `path`.
 
+    Ids are those that the tokenizer's own library gives with its default
+    settings, so the name of a special token in a text becomes that token.
     `encoding` is "dictionary" or "delta". A null text counts as empty. Rows
     that repeat an id are all written, next to each other; null ids come first.
     """
@@ -86,9 +117,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts, start = encoder(tokenizer_file).encode, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(at, CHUNK_ROWS)
-                ids, counts = encode_texts([words_of(t) for t in texts(part, "text")])
+            for part in cut_by_text(batch, "text", CUT_BYTES):
+                ids, counts = encode_texts(part.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 ends = np.concatenate([[0], np.cumsum(counts + 1)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
