@@ -27,15 +27,16 @@ from marquee.llm.word_ids import WordIds, in_a_row
 WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 INNER_BLANK = rf"{WHITE} (?:{WHITE}|\z)"
 # Text whose distinct words are looked up together.
-CUT_BYTES = 4 << 20
+CUT_BYTES = 8 << 20
 
 
 class TextEncoder:
     """Encodes whole texts as a byte-level tokenizer does, each distinct word once.
 
-    Such a tokenizer cuts before a blank that starts a word. Texts that it may
-    cut elsewhere, because of white space or a special token's name in them,
-    are encoded as a whole.
+    Such a tokenizer always cuts between an ASCII letter and an ASCII character
+    that is none, and mostly before a blank. Texts that it may cut elsewhere,
+    because of white space or a special token's name in them, are encoded as a
+    whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,25 +52,19 @@ class TextEncoder:
     def _encode_singly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-    def _encode_words(self, words: list) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words that follow a blank, and of first words, which are tuples.
-
-        Plain words are encoded in a row, which takes half the time; each begins
-        with the only token that has a blank.
-        """
-        plain = [type(w) is str and w != "" and not (w[0].isspace() or w[-1].isspace()) for w in words]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encodes plain words in a row, which takes half the time: each begins with its only token that has a blank."""
+        plain = [w[0] == " " and w[1:].isalpha() for w in words]
         joined = [w for w, p in zip(words, plain, strict=True) if p]
-        if len(joined) < len(words):
-            order = sorted(range(len(words)), key=plain.__getitem__, reverse=True)
-            words[:] = [words[i] for i in order]
-        single = [w[0] if type(w) is tuple else " " + w for w in words]
-        rows = ["".join([" " + w for w in joined[i:i + 200]]) for i in range(0, len(joined), 200)]
-        ids, _ = self._encode_singly(rows)
-        starts = np.flatnonzero(self.begins[ids])
+        words[:] = joined + [w for w, p in zip(words, plain, strict=True) if not p]
+        rows = ["".join(joined[i:i + 200]) for i in range(0, len(joined), 200)]
+        found = [self._encode_singly(rows[i:i + 100])[0] for i in range(0, len(rows), 100)]
+        ids, lengths = self._encode_singly(words[len(joined):])
+        ids = np.concatenate([*found, ids])
+        starts = np.flatnonzero(self.begins[ids[:len(ids) - lengths.sum()]])
         if len(starts) != len(joined):
-            return self._encode_singly(single)
-        others, lengths = self._encode_singly(single[len(joined):])
-        return np.concatenate([ids, others]), np.concatenate([np.diff(starts, append=len(ids)), lengths]).astype(np.int64)
+            return self._encode_singly(words)
+        return ids, np.concatenate([np.diff(starts, append=len(ids) - lengths.sum()), lengths])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. A null text counts as empty."""
@@ -77,21 +72,24 @@ class TextEncoder:
         whole = pc.match_substring_regex(texts, INNER_BLANK)
         for name in self.special:
             whole = pc.or_(whole, pc.match_substring(texts, name))
-        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        counts, words = parts.value_lengths().to_numpy(), parts.flatten()
-        first = np.zeros(len(words), bool)
-        first[np.cumsum(counts) - counts] = True
-        at = np.empty(len(words), np.int64)
-        later, leading = (words.filter(pa.array(which)).dictionary_encode() for which in (~first, first))
-        known = self.words.find([*later.dictionary.to_pylist(), *((w,) for w in leading.dictionary.to_pylist())])
-        at[~first] = known[later.indices.to_numpy()]
-        at[first] = known[leading.indices.to_numpy() + len(later.dictionary)]
-        ids, lengths = self.words.gather(at, counts)
+        plain = pc.if_else(whole, "", texts)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(plain).to_numpy())])
+        data = plain.buffers()[2] or pa.py_buffer(b"")
+        chars = np.frombuffer(data, np.uint8)[:ends[-1]]
+        letter = (chars | 32) - np.uint8(97) < 26
+        cut = chars == 32
+        cut[1:] |= letter[:-1] & ~letter[1:] & (chars[1:] < 128)
+        cut[ends[:-1][np.diff(ends) > 0]] = True
+        cuts = np.flatnonzero(cut)
+        words = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(np.append(cuts, len(chars)).astype(np.int32)), data)
+        words = words.dictionary_encode()
+        ids, lengths = self.words.gather(self.words.find(words.dictionary.to_pylist())[words.indices.to_numpy()])
+        counts = np.diff(np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(cuts, ends)])
         if len(rows := np.flatnonzero(whole.to_numpy(zero_copy_only=False))):
             more, sizes = self._encode_singly(texts.take(pa.array(rows)).to_pylist())
-            ids = np.insert(ids, np.repeat((np.cumsum(lengths) - lengths)[rows], sizes), more)
-            lengths[rows] = sizes
-        return ids, lengths
+            ids = np.insert(ids, np.repeat((np.cumsum(counts) - counts)[rows], sizes), more)
+            counts[rows] = sizes
+        return ids, counts
 
 
 @cache

@@ -39,7 +39,9 @@ class WordIds:
 
     def encode(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. A text is its list of words, one at least."""
-        return self.gather(self.find([w for text in texts for w in text]), np.array([len(text) for text in texts]))
+        ids, lengths = self.gather(self.find([w for text in texts for w in text]))
+        counts = np.array([len(text) for text in texts])
+        return ids, np.add.reduceat(lengths, np.cumsum(counts) - counts)
 
     def find(self, words: list) -> np.ndarray:
         """A number for each word, good until the next call. New words are encoded."""
@@ -52,12 +54,12 @@ class WordIds:
             at[missing] = np.fromiter(map(self.slots.__getitem__, unknown), np.int64, len(unknown))
         return at
 
-    def gather(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts whose words have the numbers `at`; `counts` has how many words each text has."""
+    def gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words with the numbers `at` in a row, and how many each has."""
         begin, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         before = np.cumsum(lengths) - lengths
         ids = self.ids[np.repeat(begin - before, lengths) + np.arange(lengths.sum())]
-        return ids, np.add.reduceat(lengths, np.cumsum(counts) - counts)
+        return ids, lengths
 
 
 def in_a_row(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
