@@ -21,10 +21,10 @@ stream_rated_movies = _with(jobs.stream_rated_movies, finish=True)
 stream_top_scores = _with(jobs.stream_top_scores, finish=True)
 stream_credits_per_title = _with(jobs.stream_credits_per_title, finish=True)
 stream_movies_with_people = _with(jobs.stream_movies_with_people, finish=True)
-catalogue_streams_app = _with(jobs.catalogue_streams_app, finish=True)
+catalogue_streams_app = _with(jobs.catalogue_streams_app, finish=True, start="earliest")
 stream_rated_movies_from_topics = _with(jobs.stream_rated_movies_from_topics, finish=True)
 stream_credits_from_topics = _with(jobs.stream_credits_from_topics, finish=True)
-observe_updates = _with(jobs.observe_updates, finish=True)
+observe_updates = _with(jobs.observe_updates, finish=True, start="earliest")
 
 ingest_ratings = _with(topics.ingest_ratings, on_reject="set_aside")
 ingest_title_basics = _with(topics.ingest_title_basics, on_reject="set_aside")

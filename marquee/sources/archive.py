@@ -37,6 +37,16 @@ def resolve_table(spark: SparkSession, src_dir: str, table: str) -> str:
     return folder if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder)) else path
 
 
+def stream_path(spark: SparkSession, src_dir: str, table: str) -> str:
+    """What a file stream of a table reads: its folder of files, or its single file as a glob."""
+    path = resolve_table(spark, src_dir, table)
+    jp = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jp.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jp) and not fs.getFileStatus(jp).isDirectory():
+        return os.path.join(src_dir, "{" + os.path.basename(path) + "}")
+    return path
+
+
 def read_table(spark: SparkSession, src_dir: str, table: str) -> DataFrame:
     """Batch read of one archive table; column pruning and filters reach the scan."""
     return spark.read.parquet(resolve_table(spark, src_dir, table))

@@ -5,8 +5,8 @@ greatest record time among rows that arrived before it (lower seq, or lower
 offset in its topic partition). That is a running maximum over arrival
 order, so it is computed per micro-batch inside `foreachBatch`:
 
-* redelivered messages are dropped first by Structured Streaming's
-  `dropDuplicates` (exactly-once state in the checkpoint);
+* redelivered messages are dropped first, by keys that the checkpoint keeps
+  for a day after a message has arrived;
 * within the batch, the running maximum is the distributed prefix scan
   (archive tables) or a window per topic partition (raw topics), seeded with
   the maximum carried from earlier batches;
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from marquee import params
 from marquee.operators.prefix_scan import running_max_before
-from marquee.streaming.io import END_OF_INPUT, FINISHED, exists, list_batches, write_batch_once
+from marquee.streaming.io import END_OF_INPUT, FINISHED, exists, list_batches, make_folder, write_batch_once
 
 
 class Admission:
@@ -118,7 +118,7 @@ class Admission:
 def admitted_stream(spark: SparkSession, folder: str, schema: T.StructType, delay_seconds: int) -> DataFrame:
     """Streams a stage's admitted rows, with a watermark on `ts`."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    return (spark.readStream.schema(full).parquet(f"{folder}/admitted")
+    return (spark.readStream.schema(full).parquet(make_folder(spark, f"{folder}/admitted"))
             .withWatermark("ts", f"{int(delay_seconds)} seconds"))
 
 

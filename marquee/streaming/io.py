@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-
+from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -63,6 +64,13 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     return True
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Creates a folder that a stream will read or write, unless it is there. Returns its path."""
+    fs, jp = _path(spark, path)
+    fs.mkdirs(jp)
+    return path
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Waits for a query started with an `availableNow` trigger and surfaces its error."""
     query.awaitTermination()
@@ -92,10 +100,34 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
+_together: ContextVar[list[StreamingQuery] | None] = ContextVar("queries started together", default=None)
+
+
+@contextmanager
+def started_together() -> Iterator[list[StreamingQuery]]:
+    """Lists the queries that `launch` starts inside the block, upstream ones first.
+
+    If one of them can't start, those started before it are stopped.
+    """
+    queries: list[StreamingQuery] = []
+    token = _together.set(queries)
+    try:
+        yield queries
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+    finally:
+        _together.reset(token)
+
+
 def launch(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
     """Starts a streaming query with state partitions sized to the cluster.
 
     A query resumed from a checkpoint keeps the count it started with.
     """
     with state_partitions(spark, partitions):
-        return writer.start()
+        query = writer.start()
+    if (queries := _together.get()) is not None:
+        queries.append(query)
+    return query

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +27,24 @@ from marquee.plans import audit, combined, credits, scores
 from marquee.plans.credits import current_names
 from marquee.plans.leaderboard import top_movies_from
 from marquee.session import work_dir
-from marquee.sources.archive import read_table, table_path
+from marquee.sources.archive import read_table, resolve_table, stream_path
 from marquee.sources.topics import MESSAGE_KEY, TOPICS, decode
 from marquee.streaming.admission import finish_input
-from marquee.streaming.io import exists, launch, run, trigger_options, write_batch_once
+from marquee.streaming.io import exists, launch, make_folder, run, started_together, trigger_options, write_batch_once
 from marquee.streaming.pipelines import (
-    Layout, archive_admission, archive_schema, archive_source, start_admission, start_combined,
-    start_names_fold, start_score_fold, topic_admission, topic_schema, topic_source,
+    COMBINED_LOG_SCHEMA, CREDITS_LOG_SCHEMA, RAW_MESSAGES, SCORE_LOG_SCHEMA, SCORE_UPDATES, Layout, Transport,
+    archive_admission, archive_schema, archive_source, start_admission, start_combined, start_names_fold,
+    start_score_fold, topic_admission, topic_schema, topic_source,
 )
 
 
-def _layout(spark: SparkSession, work: str | None, name: str) -> Layout:
-    return Layout(work or work_dir(spark, name))
+def _layout(spark: SparkSession, work: Layout | str | None, name: str) -> Layout:
+    return work if isinstance(work, Layout) else Layout(work or work_dir(spark, name))
 
 
-def _input(src_dir: str, table: str) -> str:
-    """A table's stream path: its folder of files, or its single file as a
-    one-element glob (file stream sources take folders or globs)."""
-    folder = os.path.join(src_dir, table)
-    if os.path.isdir(folder):
-        return folder
-    return os.path.join(src_dir, "{" + os.path.basename(table_path(src_dir, table)) + "}")
+def _output(spark: SparkSession, layout: Layout, name: str, schema) -> DataFrame:
+    """What a job has published so far. A continuous one may have nothing yet."""
+    return spark.read.schema(schema).parquet(make_folder(spark, layout.sink(name)))
 
 
 def start_position(spark: SparkSession, src_dir: str, layout: Layout, table: str, start: str) -> int | None:
@@ -63,7 +61,8 @@ def start_position(spark: SparkSession, src_dir: str, layout: Layout, table: str
         return spark.read.parquet(path).first()["seq"]
     if start == "earliest" or exists(spark, layout.checkpoint(f"admit-{table}")):
         return None
-    latest = read_table(spark, src_dir, table).agg(F.max("seq").alias("seq"))
+    stored = spark.read.schema(archive_schema(table)).parquet(resolve_table(spark, src_dir, table))
+    latest = stored.agg(F.max("seq").alias("seq"))
     latest.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).first()["seq"]
 
@@ -75,7 +74,7 @@ def admit_archive(spark: SparkSession, src_dir: str, layout: Layout, tables: lis
     queries = []
     for t in tables:
         adm = archive_admission(spark, layout, t, allowance)
-        src = archive_source(spark, _input(src_dir, t), t, max_files)
+        src = archive_source(spark, stream_path(spark, src_dir, t), t, max_files)
         pos = start_position(spark, src_dir, layout, t, start)
         if pos is not None:
             src = src.where(F.col("seq") > F.lit(pos))
@@ -115,7 +114,7 @@ def stream_rated_movies(spark: SparkSession, src_dir: str, work: str | None = No
     """
     layout = _scores(spark, src_dir, work, "stream_rated_movies", "changelog", min_votes, band_seconds, k,
                      movie_type, allowance, available_now, finish, max_files, "scores", start)
-    return spark.read.parquet(layout.sink("scores"))
+    return _output(spark, layout, "scores", SCORE_LOG_SCHEMA)
 
 
 def snapshot_of_scores(changelog: DataFrame) -> DataFrame:
@@ -131,7 +130,7 @@ def stream_top_scores(spark: SparkSession, src_dir: str, work: str | None = None
     """Per-title fold state, every title type; each update appended, newest per title returned."""
     layout = _scores(spark, src_dir, work, "stream_top_scores", "snapshot", min_votes, band_seconds, k,
                      params.MOVIE_TYPE, allowance, available_now, finish, max_files, "top_scores")
-    updates = spark.read.parquet(layout.sink("top_scores"))
+    updates = _output(spark, layout, "top_scores", SCORE_UPDATES)
     return latest_by_key(updates, ["title_id"], ("version",)).drop("version")
 
 
@@ -157,7 +156,7 @@ def stream_credits_per_title(spark: SparkSession, src_dir: str, work: str | None
     """The credited-names changelog kept current as credits and person records stream in."""
     layout = _credits(spark, src_dir, work, "stream_credits_per_title", band_seconds, allowance, available_now,
                       finish, max_files, start)
-    return spark.read.parquet(layout.sink("credits"))
+    return _output(spark, layout, "credits", CREDITS_LOG_SCHEMA)
 
 
 def catalogue_streams_app(spark: SparkSession, src_dir: str, work: str | None = None,
@@ -165,7 +164,7 @@ def catalogue_streams_app(spark: SparkSession, src_dir: str, work: str | None =
                           k: int = params.TOP_K, movie_type: str = params.MOVIE_TYPE,
                           allowance: int = params.LATENESS_SECONDS, available_now: bool = True,
                           finish: bool = False, max_files: int | None = None,
-                          start: str = "earliest") -> DataFrame:
+                          start: str = "latest", interval: str = "10 seconds") -> DataFrame:
     """The application: score, credits and combined streams with their three outputs.
 
     Outputs live under `work/outputs/` as `scores`, `credits` and
@@ -175,15 +174,15 @@ def catalogue_streams_app(spark: SparkSession, src_dir: str, work: str | None =
     arrive after it starts; a resumed application continues from its
     checkpoints either way.
     """
-    layout = _layout(spark, work, "catalogue_streams_app")
-    _scores(spark, src_dir, layout.root, "", "changelog", min_votes, band_seconds, k, movie_type, allowance,
+    layout = replace(_layout(spark, work, "catalogue_streams_app"), interval=interval)
+    _scores(spark, src_dir, layout, "", "changelog", min_votes, band_seconds, k, movie_type, allowance,
             available_now, finish, max_files, "scores", start)
-    _credits(spark, src_dir, layout.root, "", band_seconds, allowance, available_now, finish, max_files, start)
+    _credits(spark, src_dir, layout, "", band_seconds, allowance, available_now, finish, max_files, start)
     q = start_combined(spark, layout, layout.sink("scores"), layout.sink("credits"), band_seconds, allowance,
                        available_now)
     if available_now:
         run(q)
-    return spark.read.parquet(layout.sink("movies_with_people"))
+    return _output(spark, layout, "movies_with_people", COMBINED_LOG_SCHEMA)
 
 
 def stream_movies_with_people(spark: SparkSession, src_dir: str, work: str | None = None,
@@ -192,8 +191,10 @@ def stream_movies_with_people(spark: SparkSession, src_dir: str, work: str | Non
     """Pairs the streamed score and credits changelogs into title variants with people.
 
     The two changelogs are produced by the score and credits streams under
-    the same `work` folder (started here when not already present).
+    the same `work` folder (started here when not already present). A new
+    consumer begins with each table's first row.
     """
+    kw.setdefault("start", "earliest")
     return catalogue_streams_app(spark, src_dir, work, band_seconds=band_seconds, allowance=allowance, **kw)
 
 
@@ -225,10 +226,10 @@ def _pairs_job(spark, src_dir, work, name, tables, band_seconds, allowance, min_
                        F.greatest("p_ts", "n_ts").alias("ts"))
     q = launch(spark, out.writeStream.format("parquet").option("path", layout.sink("pairs"))
          .option("checkpointLocation", layout.checkpoint("pairs"))
-         .trigger(**trigger_options(available_now)))
+         .trigger(**trigger_options(available_now, layout.interval)))
     if available_now:
         run(q)
-    return spark.read.parquet(layout.sink("pairs"))
+    return _output(spark, layout, "pairs", out.schema)
 
 
 def stream_join_ratings_titles(spark: SparkSession, src_dir: str, work: str | None = None,
@@ -262,7 +263,8 @@ def topic_start_offsets(spark: SparkSession, src_dir: str, layout: Layout, topic
     if not exists(spark, path):
         if start == "earliest" or exists(spark, layout.checkpoint(f"admit-{topic.replace('.', '_')}")):
             return None
-        (read_table(spark, src_dir, "topic_records").where(F.col("topic") == F.lit(topic))
+        stored = spark.read.schema(RAW_MESSAGES).parquet(resolve_table(spark, src_dir, "topic_records"))
+        (stored.where(F.col("topic") == F.lit(topic))
          .groupBy("kafka_partition").agg(F.max("kafka_offset").alias("start_offset"))
          .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
@@ -275,7 +277,7 @@ def _topic_layout_job(spark, src_dir, work, name, topics, allowance, available_n
     queries = []
     for topic in topics:
         adm = topic_admission(spark, layout, topic, allowance, rejects)
-        src = topic_source(spark, _input(src_dir, "topic_records"), max_files)
+        src = topic_source(spark, stream_path(spark, src_dir, "topic_records"), max_files)
         src = src.where(F.col("topic") == F.lit(topic)).withColumnRenamed("record_ts", "ts")
         offsets = topic_start_offsets(spark, src_dir, layout, topic, start)
         if offsets is not None:
@@ -312,7 +314,7 @@ def stream_rated_movies_from_topics(spark: SparkSession, src_dir: str, work: str
                          "changelog", min_votes, band_seconds, k, movie_type, allowance, available_now, "scores")
     if available_now:
         run(q)
-    return spark.read.parquet(layout.sink("scores"))
+    return _output(spark, layout, "scores", SCORE_LOG_SCHEMA)
 
 
 def stream_credits_from_topics(spark: SparkSession, src_dir: str, work: str | None = None,
@@ -328,7 +330,7 @@ def stream_credits_from_topics(spark: SparkSession, src_dir: str, work: str | No
                          band_seconds, allowance, available_now, "credits")
     if available_now:
         run(q)
-    return spark.read.parquet(layout.sink("credits"))
+    return _output(spark, layout, "credits", CREDITS_LOG_SCHEMA)
 
 
 def stream_names_per_title(spark: SparkSession, src_dir: str, work: str | None = None,
@@ -344,7 +346,7 @@ def stream_names_per_title(spark: SparkSession, src_dir: str, work: str | None =
     # The catalogue is fixed for the query: derive it once and keep it (memory
     # and disk) instead of re-aggregating every person record per micro-batch.
     names = current_names(read_table(spark, src_dir, "name_basics")).select("name_id", "primary_name").persist()
-    credits = archive_source(spark, _input(src_dir, "title_principals"), "title_principals", max_files)
+    credits = archive_source(spark, stream_path(spark, src_dir, "title_principals"), "title_principals", max_files)
     sets = (credits.select("title_id", "name_id").join(names, "name_id")
             .where(F.col("primary_name").isNotNull())
             .groupBy("title_id").agg(F.collect_set("primary_name").alias("names")))
@@ -356,7 +358,7 @@ def stream_names_per_title(spark: SparkSession, src_dir: str, work: str | None =
 
     q = launch(spark, sets.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", layout.checkpoint("name_sets"))
-         .trigger(**trigger_options(available_now)))
+         .trigger(**trigger_options(available_now, layout.interval)))
     if available_now:
         run(q)
         names.unpersist()
@@ -375,8 +377,8 @@ def stream_top_movies(spark: SparkSession, src_dir: str, work: str | None = None
     the whole history. No row is dropped as late.
     """
     layout = _layout(spark, work, "stream_top_movies")
-    ratings = archive_source(spark, _input(src_dir, "title_ratings"), "title_ratings", max_files)
-    basics = archive_source(spark, _input(src_dir, "title_basics"), "title_basics", max_files)
+    ratings = archive_source(spark, stream_path(spark, src_dir, "title_ratings"), "title_ratings", max_files)
+    basics = archive_source(spark, stream_path(spark, src_dir, "title_basics"), "title_basics", max_files)
     cols_r = ["title_id", "average_rating", "num_votes", "ts", "seq"]
     cols_b = ["title_id", "title_type", "primary_title", "original_title", "ts", "seq"]
     both = (ratings.select(F.lit("r").alias("kind"), *cols_r, *[F.lit(None).cast("string").alias(c)
@@ -403,7 +405,7 @@ def stream_top_movies(spark: SparkSession, src_dir: str, work: str | None = None
         write_batch_once(top_movies_from(cur_r, cur_b, k, min_votes, movie_type), f"{root}/leaderboard", batch_id)
 
     q = launch(spark, both.writeStream.foreachBatch(step).option("checkpointLocation", layout.checkpoint("top_movies"))
-         .trigger(**trigger_options(available_now)))
+         .trigger(**trigger_options(available_now, layout.interval)))
     if available_now:
         run(q)
     boards = spark.read.parquet(f"{root}/leaderboard")
@@ -420,10 +422,17 @@ def stream_ingest_topics(spark: SparkSession, src_dir: str, work: str | None = N
     ingest counts per topic, from a second query counting messages received.
     """
     layout = _layout(spark, work, "stream_ingest_topics")
-    path = _input(src_dir, "topic_records")
+    path = stream_path(spark, src_dir, "topic_records")
     typed, rejects = layout.sink("typed"), layout.sink("rejects")
 
     def route(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()  # every output reads it
+        try:
+            split(df, batch_id)
+        finally:
+            df.unpersist()
+
+    def split(df: DataFrame, batch_id: int) -> None:
         for topic, (dataset, _) in TOPICS.items():
             accepted, rejected = decode(df, topic, "set_aside")
             write_batch_once(accepted, f"{typed}/{dataset}", batch_id)
@@ -433,7 +442,7 @@ def stream_ingest_topics(spark: SparkSession, src_dir: str, work: str | None = N
         write_batch_once(unknown, f"{rejects}/unknown", batch_id)
 
     q1 = launch(spark, topic_source(spark, path, max_files).dropDuplicates(MESSAGE_KEY).writeStream.foreachBatch(route)
-          .option("checkpointLocation", layout.checkpoint("route")).trigger(**trigger_options(available_now)))
+          .option("checkpointLocation", layout.checkpoint("route")).trigger(**trigger_options(available_now, layout.interval)))
     counts = layout.sink("received")
 
     def count(df: DataFrame, batch_id: int) -> None:
@@ -441,7 +450,7 @@ def stream_ingest_topics(spark: SparkSession, src_dir: str, work: str | None = N
 
     q2 = launch(spark, topic_source(spark, path, max_files).groupBy("topic").agg(F.count("*").alias("received"))
           .writeStream.outputMode("complete").foreachBatch(count)
-          .option("checkpointLocation", layout.checkpoint("received")).trigger(**trigger_options(available_now)))
+          .option("checkpointLocation", layout.checkpoint("received")).trigger(**trigger_options(available_now, layout.interval)))
     if not available_now:
         return spark.createDataFrame([], "topic string, received long, distinct_messages long, accepted long, rejected long")
     run(q1)
@@ -483,13 +492,12 @@ class UpdateCounts:
         from pyspark.sql.streaming import StreamingQueryListener
 
         self.rows: list[tuple] = []
-        self.started: set[str] = set()
         self.ended: set[str] = set()
         outer = self
 
         class _Listener(StreamingQueryListener):
             def onQueryStarted(self, event):
-                outer.started.add(str(event.runId))
+                pass
 
             def onQueryProgress(self, event):
                 p = event.progress
@@ -509,10 +517,10 @@ class UpdateCounts:
     def close(self) -> None:
         self.spark.streams.removeListener(self.listener)
 
-    def settle(self) -> None:
-        """Waits until every query seen has reported its end, which comes after all its progress
+    def settle(self, run_ids: set[str]) -> None:
+        """Waits until the runs have reported their end, which comes after all their progress
         (events reach listeners after the queries have stopped)."""
-        while self.started - self.ended:
+        while run_ids - self.ended:
             time.sleep(0.1)
 
     def frame(self) -> DataFrame:
@@ -524,8 +532,9 @@ def observe_updates(spark: SparkSession, src_dir: str, work: str | None = None,
     """Runs the application and reports each output's row count per micro-batch."""
     counts = UpdateCounts(spark)
     try:
-        catalogue_streams_app(spark, src_dir, work, **kw)
-        counts.settle()
+        with started_together() as queries:
+            catalogue_streams_app(spark, src_dir, work, **kw)
+        counts.settle({str(q.runId) for q in queries})
     finally:
         counts.close()
     return counts.frame()

@@ -15,7 +15,7 @@ stage has already applied the feed's rule exactly.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,10 @@ from marquee.operators.band_join import band_join
 from marquee.sources.topics import decode
 from marquee.streaming.admission import Admission, admitted_stream
 from marquee.streaming.fold_state import NAMES_STATE, SCORE_STATE, names_fold, score_fold
-from marquee.streaming.io import launch, trigger_options, write_batch_once
+from marquee.streaming.io import launch, make_folder, trigger_options, write_batch_once
+
+# How long after a message its redelivery is recognised.
+REDELIVERY = "1 day"
 
 SCORE_CHANGELOG = (
     f"title_id string, version long, ts_us long, movies {schemas.MOVIES_DDL}, total_movies_count long, "
@@ -49,9 +52,10 @@ def observed(df: DataFrame, output: str) -> DataFrame:
 
 @dataclass
 class Layout:
-    """Where a streamed job keeps its stages, sinks and checkpoints."""
+    """Where a streamed job keeps its stages, sinks and checkpoints, and how often a continuous one looks for input."""
 
     root: str
+    interval: str = "10 seconds"
 
     def stage(self, name: str) -> str:
         return os.path.join(self.root, "stages", name)
@@ -71,23 +75,60 @@ def archive_source(spark: SparkSession, path: str, table: str, max_files: int |
     return r.parquet(path)
 
 
-def topic_source(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Raw topic messages as a stream (a Kafka source yields the same columns)."""
-    schema = ("topic string, kafka_partition int, kafka_offset long, record_key string, payload string, "
-              "record_ts timestamp")
-    r = spark.readStream.schema(schema)
+@dataclass(frozen=True)
+class Transport:
+    """How messages come in or go out: a format of Spark's streams and its options.
+
+    Formats other than `kafka` are files with one message a row.
+    """
+
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def in_files(self) -> bool:
+        return self.format != "kafka"
+
+
+RAW_MESSAGES = ("topic string, kafka_partition int, kafka_offset long, record_key string, payload string, "
+                "record_ts timestamp")
+
+
+def from_kafka(received: DataFrame) -> DataFrame:
+    """Kafka's columns under the names that raw messages have here."""
+    return received.select(
+        "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        F.col("key").cast("string").alias("record_key"), F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("record_ts"))
+
+
+def topic_source(spark: SparkSession, path: str, max_files: int | None = None,
+                 transport: Transport = Transport()) -> DataFrame:
+    """Raw topic messages as a stream, from the files at `path` or from Kafka."""
+    r = spark.readStream.format(transport.format).options(**transport.options)
+    if not transport.in_files:
+        return from_kafka(r.load())
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(path)
+    return r.schema(RAW_MESSAGES).load(path)
 
 
 def start_admission(source: DataFrame, adm: Admission, layout: Layout, name: str, available_now: bool,
                     key: list[str]):
-    """Starts stage 1: drop redelivered messages, then admit under the late-row rule."""
-    return launch(adm.spark, source.dropDuplicates(key).writeStream
-            .foreachBatch(adm.process)
+    """Starts stage 1: drop redelivered messages, then admit under the late-row rule.
+
+    A message's key is kept for `REDELIVERY` after it has arrived. By record
+    time, late rows would be dropped here and not reach the side output.
+    """
+    arrived = source.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", REDELIVERY)
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        adm.process(batch.drop("_arrived"), batch_id)
+
+    return launch(adm.spark, arrived.dropDuplicatesWithinWatermark(key).writeStream
+            .foreachBatch(admit)
             .option("checkpointLocation", layout.checkpoint(f"admit-{name}"))
-            .trigger(**trigger_options(available_now))
+            .trigger(**trigger_options(available_now, layout.interval))
             .queryName(f"admit_{name}_{abs(hash(layout.root)) % 10**8}"))
 
 
@@ -147,7 +188,7 @@ def start_score_fold(spark: SparkSession, layout: Layout, ratings_stage: str, ba
     return launch(spark, folded.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
-            .trigger(**trigger_options(available_now)))
+            .trigger(**trigger_options(available_now, layout.interval)))
 
 
 def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str, names_stage: str,
@@ -174,7 +215,7 @@ def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str,
     return launch(spark, folded.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
-            .trigger(**trigger_options(available_now)))
+            .trigger(**trigger_options(available_now, layout.interval)))
 
 
 SCORE_LOG_SCHEMA = T.StructType([
@@ -187,6 +228,11 @@ CREDITS_LOG_SCHEMA = T.StructType([
     T.StructField("title_id", T.StringType()), T.StructField("version", T.LongType()),
     T.StructField("ts", T.TimestampType()), T.StructField("principal_primary_names", T.ArrayType(T.StringType())),
 ])
+COMBINED_LOG_SCHEMA = T.StructType([
+    T.StructField("title_id", T.StringType()), T.StructField("movie_version", T.LongType()),
+    T.StructField("credits_version", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("titles", T.ArrayType(T.StringType())), T.StructField("people", T.ArrayType(T.StringType())),
+])
 
 
 def start_combined(spark: SparkSession, layout: Layout, scores_sink: str, credits_sink: str,
@@ -199,8 +245,8 @@ def start_combined(spark: SparkSession, layout: Layout, scores_sink: str, credit
     the watermark delay (band plus allowance) never drops one.
     """
     delay = f"{int(band_seconds) + _delay(allowance)} seconds"
-    a = spark.readStream.schema(SCORE_LOG_SCHEMA).parquet(scores_sink).withWatermark("ts", delay)
-    c = spark.readStream.schema(CREDITS_LOG_SCHEMA).parquet(credits_sink).withWatermark("ts", delay)
+    a = spark.readStream.schema(SCORE_LOG_SCHEMA).parquet(make_folder(spark, scores_sink)).withWatermark("ts", delay)
+    c = spark.readStream.schema(CREDITS_LOG_SCHEMA).parquet(make_folder(spark, credits_sink)).withWatermark("ts", delay)
     entries = a.where(~F.col("is_deleted")).select("version", "ts", F.explode("movies").alias("m")).select(
         F.col("m.title_id").alias("title_id"), F.col("version").alias("movie_version"), F.col("ts").alias("a_ts"),
         title_variants("m.primary_title", "m.original_title").alias("titles"))
@@ -213,7 +259,7 @@ def start_combined(spark: SparkSession, layout: Layout, scores_sink: str, credit
     return launch(spark, out.writeStream.format("parquet")
             .option("path", layout.sink(sink))
             .option("checkpointLocation", layout.checkpoint(f"join-{sink}"))
-            .trigger(**trigger_options(available_now)))
+            .trigger(**trigger_options(available_now, layout.interval)))
 
 
 # Payload layouts of the admitted archive tables (plus ts and seq).

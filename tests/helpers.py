@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 TABLES = (
     "title_ratings", "title_basics", "title_principals", "name_basics", "title_crew",
@@ -15,6 +16,14 @@ TABLES = (
 )
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import norm
+from helpers import data_root, norm
 from marquee.plans import audit, combined, credits, leaderboard, scores
 from marquee.sources.archive import read_table
 from marquee.streaming import jobs
@@ -30,8 +30,6 @@ def split_by_arrival(src: str, dst: str, table: str, parts: int, start: int, sto
 
 @pytest.fixture(scope="module")
 def small(tmp_path_factory):
-    from conftest import data_root
-
     return os.path.join(data_root(), "sf0.001")
 
 
@@ -78,12 +76,12 @@ def test_application_outputs_equal_batch(spark, small, tmp_path):
     src, work = str(tmp_path / "in"), str(tmp_path / "work")
     for t in ["title_ratings", "title_basics", "title_principals", "name_basics"]:
         split_by_arrival(small, src, t, 3, 0, 3)
-    got = jobs.catalogue_streams_app(spark, src, work, max_files=1, finish=True)
+    got = jobs.catalogue_streams_app(spark, src, work, max_files=1, finish=True, start="earliest")
     s = scores.score_changelog(admitted(spark, small, "title_ratings"), admitted(spark, small, "title_basics"))
     c = credits.credits_changelog(admitted(spark, small, "title_principals"), admitted(spark, small, "name_basics"))
     want = combined.combine_changelogs(s, c)
     assert rows(got) == rows(want.select(*got.columns))
-    again = jobs.catalogue_streams_app(spark, src, work, max_files=1, finish=True)
+    again = jobs.catalogue_streams_app(spark, src, work, max_files=1, finish=True, start="earliest")
     assert rows(again) == rows(got)
 
 
@@ -206,8 +204,8 @@ def test_application_resumes_without_loss(spark, small, tmp_path):
     for first, last in [(0, 2), (2, 3), (3, 6)]:
         for t in tables:
             split_by_arrival(small, src, t, 6, first, last)
-        jobs.catalogue_streams_app(spark, src, work, finish=last == 6)
-    jobs.catalogue_streams_app(spark, src, whole, finish=True)
+        jobs.catalogue_streams_app(spark, src, work, finish=last == 6, start="earliest")
+    jobs.catalogue_streams_app(spark, src, whole, finish=True, start="earliest")
     for output in ["scores", "credits", "movies_with_people"]:
         got, want = (rows(spark.read.parquet(f"{w}/outputs/{output}")) for w in (work, whole))
         assert got == want and got
