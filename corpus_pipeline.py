@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before has left,
 and the folder of the source tables. It returns the documents it keeps, with
-the same columns; the last one adds token ids.
+the same columns, whatever their names; the last one adds `piece_ids`.
 """
 
 from __future__ import annotations
@@ -14,16 +14,27 @@ from marquee.llm import mixing, pieces, queries, repeated_lines, simhash, toxici
 from marquee.llm.tables import documents, stored
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """Keeps only the columns that an operator needs, and the others in one struct, so that it can't replace them."""
+    return docs.select(F.struct(*[c for c in docs.columns if c not in columns]).alias("document"), *columns)
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again, as the operator left them."""
+    inside = rows.schema["document"].dataType.names
+    return rows.select(*[F.col("document")[c].alias(c) if c in inside else F.col(c) for c in docs.columns])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes documents that the toxicity model rejects."""
-    scored = toxicity.with_toxicity(docs, queries.toxicity_model(docs, folder))
-    return scored.where("score < 0.5").select(*docs.columns)
+    scored = toxicity.with_toxicity(packed(docs, "text"), queries.toxicity_model(docs, folder))
+    return unpacked(scored.where("score < 0.5"), docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes lines that an earlier document has. A document may be left without text."""
-    left = repeated_lines.drop_repeated_lines(docs)
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = repeated_lines.drop_repeated_lines(packed(docs, "doc_id", "text"))
+    return unpacked(left, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,16 +43,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     Ids may repeat or be null: rows are told apart by a number, which is stored
     so that it is the same in every reading. Rows without an id come last.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    keyed = numbered.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row").alias("key"), "text")
+    numbered = stored(packed(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "numbered")
+    keyed = numbered.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row").alias("key"), "text")
     found = simhash.near_duplicates(keyed, doc_id="key", shingle=3, distance=3)
-    copies = found.where("key._row <> component_id._row").select("key._row")
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = found.where("key.row <> component_id.row").select("key.row")
+    return unpacked(numbered.join(copies, "row", "left_anti"), docs)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes each document as often as the mix of sources asks for."""
-    return mixing.emitted(mixing.mixed(docs, weights=[5, 2, 1])).select(*docs.columns)
+    return unpacked(mixing.emitted(mixing.mixed(packed(docs, "doc_id", "text", "source"), weights=[5, 2, 1])), docs)
 
 
 def with_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
