@@ -9,7 +9,7 @@ from collections.abc import Callable
 from functools import partial, update_wrapper
 
 from marquee.plans import topics
-from marquee.streaming import jobs
+from marquee.streaming import application, jobs
 
 
 def _with(job: Callable, **settings) -> Callable:
@@ -24,6 +24,7 @@ stream_movies_with_people = _with(jobs.stream_movies_with_people, finish=True)
 catalogue_streams_app = _with(jobs.catalogue_streams_app, finish=True, start="earliest")
 stream_rated_movies_from_topics = _with(jobs.stream_rated_movies_from_topics, finish=True)
 stream_credits_from_topics = _with(jobs.stream_credits_from_topics, finish=True)
+catalogue_topics_app = _with(application.catalogue_topics_app, finish=True, start="earliest")
 observe_updates = _with(jobs.observe_updates, finish=True, start="earliest")
 
 ingest_ratings = _with(topics.ingest_ratings, on_reject="set_aside")

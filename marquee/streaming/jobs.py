@@ -271,15 +271,17 @@ def topic_start_offsets(spark: SparkSession, src_dir: str, layout: Layout, topic
 
 
 def _topic_layout_job(spark, src_dir, work, name, topics, allowance, available_now, finish, max_files,
-                      start="earliest"):
+                      start="earliest", source=Transport()):
+    """Admits the messages of some topics. From Kafka a new consumer starts where `startingOffsets` says."""
     layout = _layout(spark, work, name)
     rejects = layout.sink("rejects")
     queries = []
     for topic in topics:
         adm = topic_admission(spark, layout, topic, allowance, rejects)
-        src = topic_source(spark, stream_path(spark, src_dir, "topic_records"), max_files)
+        path = stream_path(spark, src_dir, "topic_records") if source.in_files else ""
+        src = topic_source(spark, path, max_files, source)
         src = src.where(F.col("topic") == F.lit(topic)).withColumnRenamed("record_ts", "ts")
-        offsets = topic_start_offsets(spark, src_dir, layout, topic, start)
+        offsets = topic_start_offsets(spark, src_dir, layout, topic, start) if source.in_files else None
         if offsets is not None:
             # One row per topic partition: a bounded broadcast.
             src = (src.join(F.broadcast(offsets), "kafka_partition", "left")
