@@ -18,18 +18,28 @@ partitions, and streams each partition through `mapInArrow`: a title's
 history is never collected into memory, the state is at most `k` entries
 plus two counters, and Spark's sort spills. Adjacent identical pairs (from
 redelivered input rows) are folded once.
+
+A title with very many pairs soon has a set that few of them enter. While pairs
+are skipped, set and counters stay the same, so the scores of all that follow
+are computed at once and the scan goes on at the first that enters.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import params
 
+# After so many skipped pairs in a row, the next ones are looked at together.
+IDLE_STEPS = 16
+
 _ENTRY = pa.struct([
     ("title_id", pa.string()),
     ("primary_title", pa.string()),
@@ -122,6 +132,23 @@ class TitleScores:
         self.s += votes
         return outcome, mean, score
 
+    def skips(self, votes: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mean votes and scores of the next pairs up to the first that enters the set, which must be full."""
+        means, scores, start, width = [], [], 0, 64
+        while start < len(votes):
+            v = votes[start:start + width]
+            mean = (self.s + v) // (self.n + 1)
+            score = (v // mean).astype(float) * ratings[start:start + width]
+            enters = np.flatnonzero(score > self.entries[0][0])
+            stop = enters[0] if len(enters) else len(v)
+            means.append(mean[:stop])
+            scores.append(score[:stop])
+            if len(enters):
+                break
+            start += width
+            width *= 2
+        return np.concatenate(means), np.concatenate(scores)
+
     def first_type(self):
         return self.entries[0][3] if self.entries else None
 
@@ -133,6 +160,25 @@ class TitleScores:
         ]
 
 
+def _values(column: pa.Array) -> list:
+    """The values of a column without nulls, or of a text column. Each distinct text is converted once."""
+    if not pa.types.is_string(column.type):
+        return column.to_numpy().tolist()
+    texts = column.dictionary_encode()
+    names = [*texts.dictionary.to_pylist(), None]
+    return list(map(names.__getitem__, texts.indices.fill_null(len(names) - 1).to_numpy().tolist()))
+
+
+def _repeats(batch: pa.RecordBatch, key: list[str], last: tuple | None) -> np.ndarray:
+    """Which rows have the same key as the row before them; `last` is the key before the first row."""
+    same = np.ones(batch.num_rows, bool)
+    for name in key:
+        column = batch.column(name)
+        same[1:] &= pc.equal(column[1:], column[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+    same[0] = tuple(batch.column(name)[0].as_py() for name in key) == last
+    return same
+
+
 def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_type: str,
                    order: tuple[str, ...] = ("rating_seq", "basics_seq")):
     """Streams sorted pairs of one partition through the fold.
@@ -163,27 +209,61 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
             out["total_movies_count"].append(state.n)
             out["total_voting_sum"].append(state.s)
 
+    def skip(start: int, end: int) -> int:
+        """Passes over the pairs that can't enter the full set, and returns where the next one is."""
+        nonlocal version
+        means, scores = state.skips(votes[start:end], ratings[start:end])
+        count = len(means)
+        if mode == "steps":
+            out["mean_votes"] += means.tolist()
+            out["candidate_rating"] += scores.tolist()
+            out["rating_seq"] += rss[start:start + count]
+            out["basics_seq"] += bss[start:start + count]
+            rest = {"outcome": "skipped", "total_movies_count": state.n, "total_voting_sum": state.s, "set_size": len(state.entries)}
+        elif mode == "changelog" and passed:
+            rest = {"movies": state.movies(cur), "total_movies_count": state.n, "total_voting_sum": state.s,
+                    "is_deleted": False, "first_title_type": state.first_type()}
+        else:
+            version += count
+            return start + count
+        out["version"] += range(version + 1, version + count + 1)
+        out["ts_us"] += tss[start:start + count]
+        for name, value in (rest | {"title_id": cur}).items():
+            out[name] += [value] * count
+        version += count
+        return start + count
+
+    key = ["title_id", "ts_us", *order]
     for batch in batches:
-        c = batch.to_pydict()
+        if batch.num_rows == 0:
+            continue
+        repeated = _repeats(batch, key, last)
+        last = tuple(batch.column(name)[-1].as_py() for name in key)
+        if repeated.any():
+            batch = batch.filter(pa.array(~repeated))
+        c = {name: _values(batch.column(name)) for name in batch.schema.names}
         tids, tss = c["title_id"], c["ts_us"]
-        positions = list(zip(*[c[o] for o in order]))
         rss = c["rating_seq"] if mode == "steps" else None
         bss = c["basics_seq"] if mode == "steps" else None
         pts, ots, tts = c["primary_title"], c["original_title"], c["title_type"]
         avs, nvs = c["average_rating"], c["num_votes"]
-        for i in range(len(tids)):
-            key = (tids[i], tss[i], positions[i])
-            if key == last:
-                continue
-            last = key
+        votes, ratings = (batch.column(name).to_numpy() for name in ("num_votes", "average_rating"))
+        i, idle = -1, 0
+        while (i := i + 1) < len(tids):
             if tids[i] != cur:
                 close_title()
                 cur = tids[i]
                 state = TitleScores(k)
                 version = 0
                 passed = False
+                idle = 0
+            elif idle >= IDLE_STEPS:
+                idle = 0
+                i = skip(i, bisect_right(tids, cur, i)) - 1
+                continue
             version += 1
             outcome, mean, score = state.step(nvs[i], avs[i], pts[i], ots[i], tts[i])
+            idle = idle + 1 if outcome == "skipped" else 0
             if mode == "steps":
                 out["title_id"].append(cur)
                 out["version"].append(version)

@@ -1,7 +1,9 @@
 """The score fold: worked cases, a brute-force model over real tables, plan checks."""
 
 import datetime as dt
+import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 import fold_model
 from helpers import norm
+from marquee.operators import score_fold
 from marquee.operators.score_fold import TitleScores, fold_scores
 from marquee.plans import catalogue, scores
 
@@ -165,3 +168,26 @@ def test_fold_state_matches_model(rows):
     ms, n, s = snap["t"]
     assert (state.n, state.s) == (n, s)
     assert state.entries == [tuple(e) for e in ms]
+
+
+@pytest.mark.parametrize("mode", ["snapshot", "changelog", "steps"])
+def test_skipping_ahead_equals_single_steps(mode, monkeypatch):
+    """Titles with very many pairs, and repeated ones, give the same rows when no pairs are looked at together."""
+    rng, rows = random.Random(3), []
+    for title, size in [("a", 3000), ("b", 5), ("c", 40), ("d", 900)]:
+        kinds = [("A", "movie"), ("B", "movie")] + [(None, "short")] * (title != "a")
+        for i in range(size):
+            name, kind = rng.choice(kinds)
+            row = (title, i // 3, i, 1, name, "O", kind, rng.randint(10, 100) / 10, int(rng.paretovariate(0.8) * 501))
+            rows += [row] * rng.choice([1, 1, 1, 2])
+    names = ["title_id", "ts_us", "rating_seq", "basics_seq", "primary_title", "original_title", "title_type", "average_rating", "num_votes"]
+    table = pa.table(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
+
+    def folded(batch_rows):
+        batches = table.to_batches(batch_rows)
+        return pa.Table.from_batches(score_fold.fold_partition(iter(batches), mode, 10, "movie")).to_pylist()
+
+    got = [folded(n) for n in (7, 1000, 10_000)]
+    monkeypatch.setattr(score_fold, "IDLE_STEPS", 1 << 40)
+    want = folded(10_000)
+    assert want and all(g == want for g in got)
