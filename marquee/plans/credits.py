@@ -24,7 +24,9 @@ def person_credit_pairs(principals: DataFrame, names: DataFrame,
     """Each credit paired with every person record of its person id in the band.
 
     `pos` names the arrival-position columns (`seq` in the archives); pairs
-    carry them as `principal_<col>` and `name_<col>`.
+    carry them as `principal_<col>` and `name_<col>`. With `distinct`,
+    redelivered rows are dropped before the join, so that Spark can split a
+    person who is hot in one bucket among tasks.
     """
     p = principals.select(
         "title_id", F.col("name_id").alias("p_name_id"), "job",
@@ -32,16 +34,13 @@ def person_credit_pairs(principals: DataFrame, names: DataFrame,
     )
     n = names.select("name_id", "primary_name", F.col("ts").alias("n_ts"),
                      *[F.col(c).alias(f"name_{c}") for c in pos])
+    if distinct:
+        p, n = p.distinct(), n.distinct()
     # Person records are fewer than credits: fan them out.
     j = band_join(p, n, [("p_name_id", "name_id")], "p_ts", "n_ts", band_seconds, fan="right")
     cols = [*[f"principal_{c}" for c in pos], *[f"name_{c}" for c in pos], "title_id", "name_id", "job",
             "primary_name"]
-    out = j.select(*cols, later_ts(F.col("p_ts"), F.col("n_ts")).alias("ts"), "p_name_id",
-                   *([BUCKET] if band_seconds is not None else []))
-    if distinct:
-        # Grouping keys include the join's partitioning columns: no new exchange.
-        out = out.distinct()
-    return out.select(*cols, "ts")
+    return j.select(*cols, later_ts(F.col("p_ts"), F.col("n_ts")).alias("ts"))
 
 
 def _inputs(spark: SparkSession, src_dir: str):

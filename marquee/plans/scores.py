@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee import params
 from marquee.functions.expressions import is_movie, later_ts
-from marquee.operators.band_join import BUCKET, band_join
+from marquee.operators.band_join import band_join
 from marquee.operators.score_fold import fold_scores
 from marquee.sources.archive import read_table
 from marquee.sources.sinks import published
@@ -47,11 +47,10 @@ def rating_title_pairs(
 ) -> DataFrame:
     """Each qualifying rating paired with every title record of its title in the band.
 
-    Inputs are archive-shaped (`ts`, `seq`). With `distinct`, pairs repeated
-    by redelivered rows are kept once; the de-duplication is grouped by the
-    join key and bucket, so it runs inside the join's partitions without a
-    further exchange. The fold skips such repeats by itself and passes
-    `distinct=False`. `pos` names the columns giving each row's arrival
+    Inputs are archive-shaped (`ts`, `seq`). With `distinct`, redelivered rows
+    are dropped before the join, so that Spark can split a title that is hot
+    in one bucket among tasks. The fold skips repeated pairs by itself and
+    passes `distinct=False`. `pos` names the columns giving each row's arrival
     position (`seq` in the archives, partition and offset for raw topics);
     pairs carry them as `rating_<col>` and `basics_<col>`.
     """
@@ -63,18 +62,13 @@ def rating_title_pairs(
         "title_id", "primary_title", "original_title", "title_type",
         F.col("ts").alias("b_ts"), *[F.col(c).alias(f"basics_{c}") for c in pos],
     )
+    if distinct:
+        r, b = r.distinct(), b.distinct()
     # Title records are the smaller side: they are the ones fanned out.
     j = band_join(r, b, [("r_title_id", "title_id")], "r_ts", "b_ts", band_seconds, fan="right")
     cols = [*positions("rating", pos), *positions("basics", pos), "title_id", "primary_title", "original_title",
             "title_type", "average_rating", "num_votes"]
-    out = j.select(*cols, later_ts(F.col("r_ts"), F.col("b_ts")).alias("ts"), "r_title_id",
-                   *([BUCKET] if band_seconds is not None else []))
-    if distinct:
-        # Redelivered rows are exact copies, so their pairs are equal in every
-        # column. The grouping keys include the join's partitioning columns
-        # (left key and bucket), so the de-duplication needs no new exchange.
-        out = out.distinct()
-    return out.select(*cols, "ts")
+    return j.select(*cols, later_ts(F.col("r_ts"), F.col("b_ts")).alias("ts"))
 
 
 def _inputs(spark: SparkSession, src_dir: str):

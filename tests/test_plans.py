@@ -44,3 +44,30 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "GreaterThan(num_votes,500)" in explain
     assert "genres" not in explain and "runtime_minutes" not in explain
+
+
+@pytest.fixture
+def small_partitions(spark, no_broadcast):
+    """Partitions of a few kilobytes already count as skewed."""
+    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    old = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+def test_hot_keys_of_one_moment_are_split(spark, small_partitions):
+    # Made-up updates and credits: half of them name one title and one person, within a minute.
+    at = ["timestamp_seconds(1700000000 + id % 60) AS ts", "id AS seq"]
+    key = "IF(id % 2 = 0, 'hot', concat('id', id))"
+    ratings = spark.range(0, 40_000, 1, 6).selectExpr(f"{key} AS title_id", "7.5D AS average_rating", "id + 900 AS num_votes", *at)
+    credited = spark.range(0, 40_000, 1, 6).selectExpr("concat('tt', id) AS title_id", f"{key} AS name_id", "'x' AS job", *at)
+    titles = spark.range(0, 400, 1, 2).selectExpr(
+        "IF(id = 0, 'hot', concat('id', id)) AS title_id", "'A' AS primary_title", "'A' AS original_title", "'movie' AS title_type", *at)
+    people = titles.selectExpr("title_id AS name_id", "primary_title AS primary_name", "ts", "seq")
+    for pairs in (scores.rating_title_pairs(ratings, titles), credits.person_credit_pairs(credited, people)):
+        assert len(pairs.collect()) == 20_000 + 200  # every odd id below 400 has its own record
+        assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
