@@ -16,7 +16,8 @@ from marquee.llm.tables import documents, stored
 
 def packed(docs: DataFrame, *columns: str) -> DataFrame:
     """Keeps only the columns that an operator needs, and the others in one struct, so that it can't replace them."""
-    return docs.select(F.struct(*[c for c in docs.columns if c not in columns]).alias("document"), *columns)
+    others = [c for c in docs.columns if c not in columns] or [F.lit(None).cast("int").alias("none")]
+    return docs.select(F.struct(*others).alias("document"), *columns)
 
 
 def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
