@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee import params
 from marquee.operators.band_join import band_join
 from marquee.operators.latest import merge_latest
+from marquee.operators.medians import exact_medians
 from marquee.plans.catalogue import BASICS_COLUMNS, merge_into
 from marquee.sources.archive import read_table
 from marquee.sources.sinks import published
@@ -26,8 +27,9 @@ def rating_velocity(spark: SparkSession, src_dir: str, jump: float = 10.0, out:
 
     An update is a jump if its growth is more than `jump` times the median of
     the absolute growth in its series. Updates are ordered within slices of
-    time, and each slice starts from the last update of the one before, so a
-    title with very many updates is spread over tasks.
+    time, and each slice starts from the last update of the one before, and the
+    median comes from counts, so a title with very many updates is spread over
+    tasks.
     """
     regions = read_table(spark, src_dir, "rating_regions").select("seq", "region").distinct()
     ratings = read_table(spark, src_dir, "title_ratings").where("num_votes is not null")
@@ -44,7 +46,7 @@ def rating_velocity(spark: SparkSession, src_dir: str, jump: float = 10.0, out:
               .withColumn("previous_ts", F.col("before.ts"))
               .withColumn("votes_gained", F.col("num_votes") - F.col("before.num_votes"))
               .withColumn("votes_per_hour", F.col("votes_gained") / hours))
-    usual = growth.groupBy("series").agg(F.median(F.abs("votes_per_hour")).alias("usual"))
+    usual = exact_medians(growth.select("series", F.abs("votes_per_hour").alias("pace")), "series", "pace", out="usual")
     df = growth.join(usual, "series").select(
         "seq", "title_id", "region", "ts", "previous_ts", "num_votes", "votes_gained", "votes_per_hour",
         (F.col("votes_per_hour") > jump * F.col("usual")).alias("is_jump"))
