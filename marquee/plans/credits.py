@@ -17,6 +17,9 @@ from marquee.operators.latest import latest_by_key
 from marquee.sources.archive import read_table
 from marquee.sources.sinks import published
 
+# Credits of one title within such a slice of time are ordered in one task.
+SLICE_SECONDS = 6 * 3600
+
 
 def person_credit_pairs(principals: DataFrame, names: DataFrame,
                         band_seconds: int | None = params.BAND_SECONDS,
@@ -80,20 +83,25 @@ def credits_per_title(spark: SparkSession, src_dir: str, band_seconds: int = par
 def credits_changelog_from(pairs: DataFrame, order: tuple[str, ...] = ("principal_seq", "name_seq")) -> DataFrame:
     """One version per resolved credit: the running set of names so far.
 
-    Pairs are ordered per title by (pair time, credit seq, person seq). The
-    running set is a growing-frame window, evaluated incrementally per row;
-    the window's partition buffer spills, so a long title history is not
-    held in memory.
+    Pairs are ordered per title by (pair time, credit seq, person seq), within
+    slices of time. Each slice starts from the names and the number of versions
+    of those before it, so a title with very many credits is spread over tasks.
     """
     named = pairs.where(F.col("primary_name").isNotNull()).select(
-        "title_id", "ts", *order, "primary_name")
-    w = Window.partitionBy("title_id").orderBy("ts", *order)
+        F.struct("title_id").alias("title"), F.floor(F.unix_micros("ts") / F.lit(SLICE_SECONDS * 1_000_000)).alias("slice"),
+        "ts", *order, "primary_name")
+    before = Window.partitionBy("title").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (named.groupBy("title", "slice").agg(F.count("*").alias("versions"), F.collect_set("primary_name").alias("names"))
+               .select("title", "slice", F.coalesce(F.sum("versions").over(before), F.lit(0)).alias("earlier"),
+                       F.array_distinct(F.flatten(F.collect_list("names").over(before))).alias("known")))
+    w = Window.partitionBy("title", "slice").orderBy("ts", *order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return named.select(
-        "title_id",
-        F.row_number().over(w).cast("long").alias("version"),
+    versions = named.select("*", F.row_number().over(w).alias("place"), F.collect_set("primary_name").over(running).alias("new"))
+    return versions.join(carried, ["title", "slice"]).select(
+        "title.title_id",
+        (F.col("earlier") + F.col("place")).alias("version"),
         "ts",
-        F.array_sort(F.collect_set("primary_name").over(running)).alias("principal_primary_names"),
+        F.array_sort(F.array_union("known", "new")).alias("principal_primary_names"),
     )
 
 
