@@ -26,7 +26,8 @@ LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 SCHEME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+.-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9.]+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Tried once for each run of digits, however long it is.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 SPACED = re.compile(r"[0-9\x20-]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -66,7 +67,7 @@ def expand_left(text: str, at: int, allowed: frozenset, least: int = 0) -> int:
 def personal_spans(text: str) -> list[tuple[int, int, int]]:
     """All finds as (rank of kind, start, end), sorted."""
     found = []
-    email_end = ip_end = card_end = 0
+    email_end = ip_end = card_end = address_end = 0
     for last, anchor in anchors().iter(lowered(text)):
         if anchor == "0":
             if last >= ip_end:
@@ -88,8 +89,9 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
             if (m := PHONE.match(text, last)) and 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                 found.append((3, last, m.end()))
         elif anchor == "://":
-            if m := USER_ADDRESS.match(text, last - 2):
-                found.append((4, expand_left(text, last - 2, SCHEME), m.end()))
+            if last >= address_end and (m := USER_ADDRESS.match(text, last - 2)):
+                address_end = m.end()
+                found.append((4, expand_left(text, last - 2, SCHEME), address_end))
         elif (m := ACCOUNT.match(text, last + 1)) and sum(c.isdigit() for c in m[1]) >= 6:
             found.append((5, m.start(1), m.end(1)))
     return sorted(found)
@@ -99,7 +101,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds `spans` to every row: an array of (kind, start, end) by kind, then start.
 
     Whole texts are searched. Positions are code points from 0, the end is
-    exclusive. A null text counts as empty; finds of different kinds may overlap.
+    exclusive. A null text counts as empty; finds of different kinds may overlap,
+    those of one kind don't.
     """
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                          T.StructField("end", T.IntegerType())])
