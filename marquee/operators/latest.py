@@ -7,6 +7,10 @@ task, not one row per record.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +53,21 @@ def apply_changelog(current: DataFrame | None, changes: DataFrame, keys: list[st
     return latest_by_key(rows, keys, (version,))
 
 
+def last_of_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Keeps the last row of each run of rows that have the same `key`, also where a run goes on in the next batch."""
+    held = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = batch.column(key)
+        if held is not None and held.column(key)[0] != keys[0]:
+            yield held
+        yield batch[:-1].filter(pc.not_equal(keys[:-1], keys[1:]).fill_null(True))
+        held = batch[-1:]
+    if held is not None:
+        yield held
+
+
 def live_rows(table: DataFrame, deleted: str = "is_deleted") -> DataFrame:
     """Rows of a changelog-applied table that are not tombstones."""
     return table.where(~F.coalesce(F.col(deleted), F.lit(False))).drop(deleted)

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import params
+from marquee.operators.latest import last_of_runs
 
 # After so many skipped pairs in a row, the next ones are looked at together.
 IDLE_STEPS = 16
@@ -303,12 +304,13 @@ def scored_pairs(pairs: DataFrame) -> DataFrame:
 
 def fold_scores(pairs: DataFrame, mode: str = "snapshot", k: int = params.TOP_K,
                 movie_type: str = params.MOVIE_TYPE,
-                order: tuple[str, ...] = ("rating_seq", "basics_seq")) -> DataFrame:
+                order: tuple[str, ...] = ("rating_seq", "basics_seq"), newest: bool = False) -> DataFrame:
     """Runs the fold over joined pairs (columns `PAIR_COLUMNS`).
 
     Pairs are folded by pair time, then the `order` columns (the arrival
     positions of the rating, then of the title record). The `steps` trace
-    needs the default `rating_seq` and `basics_seq`.
+    needs the default `rating_seq` and `basics_seq`. With `newest`, only the
+    last row of each title leaves the task that folds it.
 
     The shuffle is a single hash exchange on `title_id`; ordering is a
     within-partition sort, so no global sort or single-partition stage is
@@ -327,7 +329,8 @@ def fold_scores(pairs: DataFrame, mode: str = "snapshot", k: int = params.TOP_K,
     order = tuple(order)
 
     def run(batches):
-        yield from fold_partition(batches, mode, k, movie_type, order)
+        folded = fold_partition(batches, mode, k, movie_type, order)
+        yield from last_of_runs(folded, "title_id") if newest else folded
 
     out = prepared.mapInArrow(run, ddl)
     if mode == "snapshot":

@@ -104,10 +104,12 @@ def upsert_rated_movies(spark: SparkSession, src_dir: str, min_votes: int = para
 
     With `target`, the changelog is merged into the keyed table stored there
     (deletions kept as tombstones so lower versions cannot bring a title
-    back); the live rows are returned.
+    back); the live rows are returned. Within a batch only a title's highest
+    version counts, so the others never reach the merge: a title with very
+    many versions would fill the memory of one task.
     """
     log = score_changelog(read_table(spark, src_dir, "title_ratings"),
-                          read_table(spark, src_dir, "title_basics"), min_votes, band_seconds, k, movie_type)
+                          read_table(spark, src_dir, "title_basics"), min_votes, band_seconds, k, movie_type, newest=True)
     if target is None:
         return live_rows(upsert_scores(None, log))
     return live_rows(merge_into(spark, target, log.drop("first_title_type"), upsert_scores))

@@ -98,14 +98,15 @@ def top_scores(ratings: DataFrame, basics: DataFrame, min_votes: int = params.MI
 
 def score_changelog(ratings: DataFrame, basics: DataFrame, min_votes: int = params.MIN_VOTES,
                     band_seconds: int = params.BAND_SECONDS, k: int = params.TOP_K,
-                    movie_type: str = params.MOVIE_TYPE) -> DataFrame:
+                    movie_type: str = params.MOVIE_TYPE, newest: bool = False) -> DataFrame:
     """Every fold step after which a title passes the movie test, plus deletions.
 
     Carries `first_title_type`, the type of the set's first entry after the
-    step, which explains deletions.
+    step, which explains deletions. With `newest`, only each title's highest
+    version is returned, for readers that would ignore the others.
     """
     pairs = rating_title_pairs(ratings, basics, min_votes, band_seconds, distinct=False)
-    return fold_scores(pairs, "changelog", k, movie_type)
+    return fold_scores(pairs, "changelog", k, movie_type, newest=newest)
 
 
 def top_scores_per_title(spark: SparkSession, src_dir: str, min_votes: int = params.MIN_VOTES,

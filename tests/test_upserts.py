@@ -41,3 +41,17 @@ def test_score_changelog_merged_into_stored_target_with_replay(spark, sf001, tmp
         catalogue.merge_into(spark, target, log.where(F.col("version") % 3 == i), catalogue.upsert_scores)
     current, _ = catalogue.read_current(spark, target)
     assert rows(live_rows(current).drop("version", "ts")) == rows(scores.rated_movies(spark, sf001))
+
+
+def test_only_the_newest_version_of_a_title_leaves_its_fold(spark, tmp_path):
+    # Made-up updates: one title has thousands of versions, in several Arrow batches; others have one.
+    at = "timestamp_seconds(1700000000 + id % 60) AS ts"
+    ratings = spark.range(30_000).selectExpr(
+        "id AS seq", "IF(id % 3 > 0, 'hot', concat('t', id)) AS title_id", "7.5D AS average_rating", "id + 900 AS num_votes", at)
+    basics = ratings.where("seq < 3 or seq % 3 = 0").selectExpr(
+        "seq", "title_id", "'A' AS primary_title", "'A' AS original_title", "'movie' AS title_type", "ts").dropDuplicates(["title_id"])
+    newest = scores.score_changelog(ratings, basics, newest=True)
+    assert newest.count() == 10_001
+    log = scores.score_changelog(ratings, basics)
+    assert log.count() == 30_000
+    assert rows(newest) == rows(log.where("title_id <> 'hot' or version = 20000"))
