@@ -123,20 +123,18 @@ def join_ratings_titles_static(spark: SparkSession, src_dir: str,
                                min_votes: int = params.MIN_VOTES) -> DataFrame:
     """Each qualifying rating with its title's current record, ignoring time.
 
-    The current catalogue has one row per title, so a hot title does not
-    multiply rows in the join; redelivered ratings collapse afterwards,
-    grouped by the join key.
+    Redelivered ratings collapse first, spread by all their columns. The
+    current catalogue has one row per title and is the side that the join
+    keeps in memory; ratings stream past it, however many a title has.
     """
     rec = current_records(read_table(spark, src_dir, "title_basics").select(
         "title_id", "primary_title", "original_title", "title_type", "ts", "seq")).drop("ts", "seq")
     rat = read_table(spark, src_dir, "title_ratings").where(
         F.col("num_votes") > F.lit(check_min_votes(min_votes)))
-    return (
-        rat.join(rec, "title_id")
-        .select(F.col("seq").alias("rating_seq"), "title_id", "primary_title", "original_title",
-                "title_type", "average_rating", "num_votes", "ts")
-        .distinct()
-    )
+    rat = rat.select("seq", "title_id", "average_rating", "num_votes", "ts").distinct()
+    return rat.join(rec.hint("shuffle_hash"), "title_id").select(
+        F.col("seq").alias("rating_seq"), "title_id", "primary_title", "original_title",
+        "title_type", "average_rating", "num_votes", "ts")
 
 
 # Reference SQL (DuckDB dialect, archive tables as views); tests compare the

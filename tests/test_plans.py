@@ -71,3 +71,13 @@ def test_hot_keys_of_one_moment_are_split(spark, small_partitions):
     for pairs in (scores.rating_title_pairs(ratings, titles), credits.person_credit_pairs(credited, people)):
         assert len(pairs.collect()) == 20_000 + 200  # every odd id below 400 has its own record
         assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def operators(df, name):
+    """The lines of the physical plan that have an operator of this name."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if name in line]
+
+
+def test_ratings_of_one_title_stream_past_the_catalogue(spark, sf001, no_broadcast):
+    joined = leaderboard.join_ratings_titles_static(spark, sf001)
+    assert operators(joined, "ShuffledHashJoin") and not operators(joined, "SortMergeJoin")
