@@ -123,7 +123,8 @@ def catalogue_reference_audit(spark: SparkSession, src_dir: str, aside: str | No
     """How many ids each referring column names, and how many of them no record describes.
 
     With `aside`, the broken ids are written there with the column that refers
-    to them.
+    to them. Each id is looked up once, and messages stream past the broken
+    ids, so an id that very many messages name doesn't fill a task's memory.
     """
     def mentions(reference: str) -> DataFrame:
         table, column = reference.split(".")
@@ -131,18 +132,20 @@ def catalogue_reference_audit(spark: SparkSession, src_dir: str, aside: str | No
         ids = F.explode(column) if rows.schema[column].dataType.typeName() == "array" else F.col(column)
         return rows.select(F.lit(reference).alias("reference"), ids.alias("id"), "seq").where(r"id <> r'\N'")
 
-    parts = []
+    parts, named = [], []
     for target, references in REFERENCES.items():
         table, column = target.split(".")
         known = read_table(spark, src_dir, table).select(F.col(column).alias("id")).distinct().withColumn("known", F.lit(True))
-        ids = reduce(DataFrame.unionByName, map(mentions, references))
-        parts.append(ids.join(known, "id", "left").select("reference", "id", "seq", F.col("known").isNull().alias("broken")))
-    found = reduce(DataFrame.unionByName, parts)
-    ids = found.groupBy("reference", "id").agg(F.first("broken").alias("broken"))
+        named.append(reduce(DataFrame.unionByName, map(mentions, references)))
+        ids = named[-1].select("reference", "id").distinct()
+        parts.append(ids.join(known, "id", "left").select("reference", "id", F.col("known").isNull().alias("broken")))
+    ids = reduce(DataFrame.unionByName, parts)
     broken = published(ids.where("broken").select("reference", "id"), aside, ["reference", "id"])
     counts = ids.groupBy("reference").agg(F.count("*").alias("ids"))
     broken_ids = broken.groupBy("reference").agg(F.count("*").alias("broken_ids"))
-    messages = found.where("broken").select("reference", "seq").distinct().groupBy("reference").agg(
+    messages = reduce(DataFrame.unionByName, named).join(broken.hint("shuffle_hash"), ["reference", "id"], "left_semi")
+    # Dealt out by message first: else the task of an id would collect all its messages.
+    messages = messages.select("reference", "seq").repartition("reference", "seq").distinct().groupBy("reference").agg(
         F.count("*").alias("broken_messages"))
     every = spark.createDataFrame([(r,) for references in REFERENCES.values() for r in references], "reference string")
     for part in (counts, broken_ids, messages):

@@ -81,3 +81,10 @@ def operators(df, name):
 def test_ratings_of_one_title_stream_past_the_catalogue(spark, sf001, no_broadcast):
     joined = leaderboard.join_ratings_titles_static(spark, sf001)
     assert operators(joined, "ShuffledHashJoin") and not operators(joined, "SortMergeJoin")
+
+
+def test_messages_of_one_id_stream_past_the_broken_ids(spark, sf001, no_broadcast):
+    audited = overview.catalogue_reference_audit(spark, sf001)
+    assert operators(audited, "ShuffledHashJoin") and all("LeftSemi" in line for line in operators(audited, "ShuffledHashJoin"))
+    # Looking ids up takes one row an id, without the messages.
+    assert not any("seq" in line for line in operators(audited, "LeftOuter"))
