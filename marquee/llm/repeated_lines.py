@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored, texts_as_bytes
+from marquee.llm.tables import release_memory, stored, texts_as_bytes
 
 HASH = ["h1", "h2"]
 
@@ -46,6 +46,7 @@ def line_hashes(docs: DataFrame, doc_id: str, text: str, least: int) -> DataFram
                     a, b = key_hash(k)
                     ids.append(i), first.append(a), second.append(b)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, first, second)], names=["doc", *HASH])
+        release_memory()
 
     owners = docs.where(F.col(doc_id).isNotNull())
     return owners.select(F.col(doc_id).cast("long").alias("doc"), text).mapInArrow(run, "doc long, h1 long, h2 long")
@@ -114,6 +115,7 @@ def drop_seen_lines(batch: DataFrame, seen: SeenLines, doc_id: str = "doc_id", t
             columns = [pa.array(kept, pa.binary()).cast(pa.string()) if n == text else b.column(n) for n in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(before, pa.int64()), pa.array(dropped, pa.int64())],
                                              names=[*names, "n_lines", "n_dropped"])
+        release_memory()
 
     return joined.mapInArrow(rebuild, schema)
 

@@ -47,6 +47,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Gives memory that Arrow no longer uses back to the machine. A worker outlives its task and would keep it idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def with_arrow_columns(df: DataFrame, fields: list[T.StructField],
                        compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Adds columns that `compute` derives from slices of Arrow batches.
@@ -62,6 +67,7 @@ def with_arrow_columns(df: DataFrame, fields: list[T.StructField],
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 part = batch.slice(start, CHUNK_ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=[*part.schema.names, *names])
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

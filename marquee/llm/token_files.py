@@ -19,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import cut_by_text
+from marquee.llm.tables import cut_by_text, release_memory
 from marquee.llm.word_ids import WordIds, in_a_row
 
 # A blank with white space on both sides is encoded together with it, so such
 # texts can't be cut at blanks.
 WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 INNER_BLANK = rf"{WHITE} (?:{WHITE}|\z)"
-# Text whose distinct words are looked up together.
+# Text whose distinct words are looked up together. Bounds memory only.
 CUT_BYTES = 8 << 20
 
 
@@ -124,6 +124,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
                     [part.column(0), pa.array(start + ends[:-1], pa.int64()), pa.array(counts + 1, pa.int32()), lists],
                     names=["doc_id", "start", "n_tokens", "ids"])
                 start += int(ends[-1])
+        release_memory()
 
     encoded = ordered.mapInArrow(encode, f"doc_id {kind}, start long, n_tokens int, ids array<int>")
     encoded.select("doc_id", F.spark_partition_id().alias("part"), "start", "n_tokens", "ids").write.options(**{
