@@ -27,7 +27,7 @@ from marquee.llm.word_ids import WordIds, in_a_row
 WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 INNER_BLANK = rf"{WHITE} (?:{WHITE}|\z)"
 # Text whose distinct words are looked up together. Bounds memory only.
-CUT_BYTES = 8 << 20
+CUT_BYTES = 2 << 20
 
 
 class TextEncoder:
