@@ -66,6 +66,11 @@ CHANGELOG_DDL = (
     f"title_id string, version long, ts_us long, movies {_MOVIES_DDL}, total_movies_count long, "
     "total_voting_sum long, is_deleted boolean, first_title_type string"
 )
+# What a later fold needs to go on with a title.
+STATE_DDL = (
+    f"title_id string, version long, movies {_MOVIES_DDL}, total_movies_count long, total_voting_sum long, "
+    "passed boolean"
+)
 STEPS_DDL = (
     "title_id string, version long, ts_us long, rating_seq long, basics_seq long, mean_votes long, "
     "candidate_rating double, outcome string, total_movies_count long, total_voting_sum long, "
@@ -81,6 +86,10 @@ _CHANGELOG_SCHEMA = pa.schema([
     ("total_movies_count", pa.int64()), ("total_voting_sum", pa.int64()),
     ("is_deleted", pa.bool_()), ("first_title_type", pa.string()),
 ])
+_STATE_SCHEMA = pa.schema([
+    ("title_id", pa.string()), ("version", pa.int64()), ("movies", _MOVIES),
+    ("total_movies_count", pa.int64()), ("total_voting_sum", pa.int64()), ("passed", pa.bool_()),
+])
 _STEPS_SCHEMA = pa.schema([
     ("title_id", pa.string()), ("version", pa.int64()), ("ts_us", pa.int64()),
     ("rating_seq", pa.int64()), ("basics_seq", pa.int64()), ("mean_votes", pa.int64()),
@@ -180,20 +189,28 @@ def _repeats(batch: pa.RecordBatch, key: list[str], last: tuple | None) -> np.nd
     return same
 
 
+def _restored(known: dict, k: int) -> tuple[TitleScores, int, bool]:
+    """A title's fold, its version and whether it passed the movie test, from a row of the mode `state`."""
+    entries = [(m["calculated_rating"], m["primary_title"], m["original_title"], m["title_type"]) for m in known["movies"]]
+    return TitleScores(k, entries, known["total_movies_count"], known["total_voting_sum"]), known["version"], known["passed"]
+
+
 def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_type: str,
                    order: tuple[str, ...] = ("rating_seq", "basics_seq")):
     """Streams sorted pairs of one partition through the fold.
 
     `mode` is `snapshot` (one row per title), `changelog` (a row per step that
-    passes the movie test, plus deletion rows) or `steps` (a trace row per
-    step). Input must be sorted by title, then time and both seqs.
+    passes the movie test, plus deletion rows), `steps` (a trace row per step)
+    or `state` (a row per title with new pairs, from which a later fold goes
+    on). Input must be sorted by title, then time and both seqs. In the column
+    `known`, if there is one, a title's first row may hold its earlier state.
     """
     cur = None
     state = None
-    version = 0
+    version = since = 0
     passed = False
     last = None
-    schema = {"snapshot": _SNAPSHOT_SCHEMA, "changelog": _CHANGELOG_SCHEMA, "steps": _STEPS_SCHEMA}[mode]
+    schema = {"snapshot": _SNAPSHOT_SCHEMA, "changelog": _CHANGELOG_SCHEMA, "steps": _STEPS_SCHEMA, "state": _STATE_SCHEMA}[mode]
     out = {f.name: [] for f in schema}
 
     def flush():
@@ -209,6 +226,10 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
             out["movies"].append(state.movies(cur))
             out["total_movies_count"].append(state.n)
             out["total_voting_sum"].append(state.s)
+        elif mode == "state" and version > since:
+            row = (cur, version, state.movies(cur), state.n, state.s, state.first_type() == movie_type)
+            for name, value in zip(schema.names, row, strict=True):
+                out[name].append(value)
 
     def skip(start: int, end: int) -> int:
         """Passes over the pairs that can't enter the full set, and returns where the next one is."""
@@ -242,7 +263,8 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
         last = tuple(batch.column(name)[-1].as_py() for name in key)
         if repeated.any():
             batch = batch.filter(pa.array(~repeated))
-        c = {name: _values(batch.column(name)) for name in batch.schema.names}
+        known = batch.column("known").to_pylist() if "known" in batch.schema.names else None
+        c = {name: _values(batch.column(name)) for name in batch.schema.names if name != "known"}
         tids, tss = c["title_id"], c["ts_us"]
         rss = c["rating_seq"] if mode == "steps" else None
         bss = c["basics_seq"] if mode == "steps" else None
@@ -255,9 +277,13 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
                 close_title()
                 cur = tids[i]
                 state = TitleScores(k)
-                version = 0
+                version = since = 0
                 passed = False
                 idle = 0
+                if known and known[i]:
+                    state, version, passed = _restored(known[i], k)
+                    since = version
+                    continue
             elif idle >= IDLE_STEPS:
                 idle = 0
                 i = skip(i, bisect_right(tids, cur, i)) - 1
@@ -304,28 +330,32 @@ def scored_pairs(pairs: DataFrame) -> DataFrame:
 
 def fold_scores(pairs: DataFrame, mode: str = "snapshot", k: int = params.TOP_K,
                 movie_type: str = params.MOVIE_TYPE,
-                order: tuple[str, ...] = ("rating_seq", "basics_seq"), newest: bool = False) -> DataFrame:
+                order: tuple[str, ...] = ("rating_seq", "basics_seq"), newest: bool = False,
+                known: DataFrame | None = None) -> DataFrame:
     """Runs the fold over joined pairs (columns `PAIR_COLUMNS`).
 
     Pairs are folded by pair time, then the `order` columns (the arrival
     positions of the rating, then of the title record). The `steps` trace
     needs the default `rating_seq` and `basics_seq`. With `newest`, only the
-    last row of each title leaves the task that folds it.
+    last row of each title leaves the task that folds it. `known` has rows of
+    an earlier fold in the mode `state`, with which those titles go on.
 
     The shuffle is a single hash exchange on `title_id`; ordering is a
     within-partition sort, so no global sort or single-partition stage is
     involved.
     """
-    ddl = {"snapshot": SNAPSHOT_DDL, "changelog": CHANGELOG_DDL, "steps": STEPS_DDL}[mode]
-    prepared = (
-        scored_pairs(pairs)
-        .select(
-            "title_id", F.unix_micros("ts").alias("ts_us"), *order,
-            "primary_title", "original_title", "title_type", "average_rating", "num_votes",
-        )
-        .repartition("title_id")
-        .sortWithinPartitions("title_id", "ts_us", *order)
+    ddl = {"snapshot": SNAPSHOT_DDL, "changelog": CHANGELOG_DDL, "steps": STEPS_DDL, "state": STATE_DDL}[mode]
+    prepared = scored_pairs(pairs).select(
+        "title_id", F.unix_micros("ts").alias("ts_us"), *order,
+        "primary_title", "original_title", "title_type", "average_rating", "num_votes",
     )
+    if known is not None:
+        earlier = F.struct(*[c for c in known.columns if c != "title_id"])
+        first = {"ts_us": F.lit(-2**62)} | {c: F.lit(0) for c in [*order, "average_rating", "num_votes"]}
+        prepared = prepared.unionByName(known.select(
+            "title_id", earlier.alias("known"), *[v.cast(prepared.schema[c].dataType).alias(c) for c, v in first.items()]),
+            allowMissingColumns=True)
+    prepared = prepared.repartition("title_id").sortWithinPartitions("title_id", "ts_us", *order)
     order = tuple(order)
 
     def run(batches):
@@ -333,7 +363,7 @@ def fold_scores(pairs: DataFrame, mode: str = "snapshot", k: int = params.TOP_K,
         yield from last_of_runs(folded, "title_id") if newest else folded
 
     out = prepared.mapInArrow(run, ddl)
-    if mode == "snapshot":
+    if mode in ("snapshot", "state"):
         return out
     cols = [c for c in out.columns if c != "ts_us"]
     at = cols.index("version") + 1

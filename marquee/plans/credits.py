@@ -80,19 +80,26 @@ def credits_per_title(spark: SparkSession, src_dir: str, band_seconds: int = par
     return published(credits_from(*_inputs(spark, src_dir), band_seconds), out, ["title_id"])
 
 
-def credits_changelog_from(pairs: DataFrame, order: tuple[str, ...] = ("principal_seq", "name_seq")) -> DataFrame:
+def credits_changelog_from(pairs: DataFrame, order: tuple[str, ...] = ("principal_seq", "name_seq"),
+                           known: DataFrame | None = None) -> DataFrame:
     """One version per resolved credit: the running set of names so far.
 
     Pairs are ordered per title by (pair time, credit seq, person seq), within
     slices of time. Each slice starts from the names and the number of versions
     of those before it, so a title with very many credits is spread over tasks.
+    `known` has the newest versions that went before all pairs, one per title.
     """
     named = pairs.where(F.col("primary_name").isNotNull()).select(
         F.struct("title_id").alias("title"), F.floor(F.unix_micros("ts") / F.lit(SLICE_SECONDS * 1_000_000)).alias("slice"),
         "ts", *order, "primary_name")
     before = Window.partitionBy("title").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (named.groupBy("title", "slice").agg(F.count("*").alias("versions"), F.collect_set("primary_name").alias("names"))
-               .select("title", "slice", F.coalesce(F.sum("versions").over(before), F.lit(0)).alias("earlier"),
+    counted = named.groupBy("title", "slice").agg(F.count("*").alias("versions"), F.collect_set("primary_name").alias("names"))
+    if known is not None:
+        # Without a slice they are sorted before all others.
+        counted = counted.unionByName(known.select(
+            F.struct("title_id").alias("title"), F.lit(None).cast("long").alias("slice"), F.col("version").alias("versions"),
+            F.col("principal_primary_names").alias("names")))
+    carried = (counted.select("title", "slice", F.coalesce(F.sum("versions").over(before), F.lit(0)).alias("earlier"),
                        F.array_distinct(F.flatten(F.collect_list("names").over(before))).alias("known")))
     w = Window.partitionBy("title", "slice").orderBy("ts", *order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

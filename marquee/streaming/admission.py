@@ -115,11 +115,11 @@ class Admission:
         scanned.unpersist()
 
 
-def admitted_stream(spark: SparkSession, folder: str, schema: T.StructType, delay_seconds: int) -> DataFrame:
-    """Streams a stage's admitted rows, with a watermark on `ts`."""
+def admitted_stream(spark: SparkSession, folder: str, schema: T.StructType, delay_seconds: int | None = None) -> DataFrame:
+    """Streams a stage's admitted rows, with a watermark on `ts` if a delay is given."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    return (spark.readStream.schema(full).parquet(make_folder(spark, f"{folder}/admitted"))
-            .withWatermark("ts", f"{int(delay_seconds)} seconds"))
+    rows = spark.readStream.schema(full).parquet(make_folder(spark, f"{folder}/admitted"))
+    return rows if delay_seconds is None else rows.withWatermark("ts", f"{int(delay_seconds)} seconds")
 
 
 def _filler(field: T.StructField, marker: str):

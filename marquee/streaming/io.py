@@ -64,6 +64,17 @@ def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> bool:
     return True
 
 
+def move_files(spark: SparkSession, source: str, folder: str, prefix: str) -> None:
+    """Moves the data files of one folder to another, each at once and with `prefix` before its name."""
+    fs, src = _path(spark, source)
+    for st in fs.listStatus(src):
+        name = st.getPath().getName()
+        if not name.startswith(("_", ".")):
+            _, dst = _path(spark, f"{folder}/{prefix}{name}")
+            if not fs.rename(st.getPath(), dst) and not fs.exists(dst):
+                raise RuntimeError(f"could not publish {folder}/{prefix}{name}")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Creates a folder that a stream will read or write, unless it is there. Returns its path."""
     fs, jp = _path(spark, path)

@@ -15,7 +15,6 @@ the watermark are released; input that comes later is then an error.
 from __future__ import annotations
 
 import os
-import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,7 @@ from marquee.streaming.pipelines import (
     archive_admission, archive_schema, archive_source, start_admission, start_combined, start_names_fold,
     start_score_fold, topic_admission, topic_schema, topic_source,
 )
+from marquee.streaming.slices import watchers
 
 
 def _layout(spark: SparkSession, work: Layout | str | None, name: str) -> Layout:
@@ -483,51 +483,28 @@ def ingest_counts(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 class UpdateCounts:
-    """Collects the per-micro-batch row counts that outputs observe in passing.
+    """Collects how many rows each micro-batch adds to each output.
 
-    Registered as a `StreamingQueryListener`; every progress event of a
-    query carries the counts of the outputs it writes. One entry is kept per
-    micro-batch and output, so memory grows with batches, not with rows.
+    The rows are counted in passing (`observe`) while they are written. One
+    entry is kept per micro-batch and output, so memory grows with batches,
+    not with rows.
     """
 
     def __init__(self, spark: SparkSession):
-        from pyspark.sql.streaming import StreamingQueryListener
-
-        self.rows: list[tuple] = []
-        self.ended: set[str] = set()
-        outer = self
-
-        class _Listener(StreamingQueryListener):
-            def onQueryStarted(self, event):
-                pass
-
-            def onQueryProgress(self, event):
-                p = event.progress
-                for name, row in (p.observedMetrics or {}).items():
-                    outer.rows.append((name, str(p.id), int(p.batchId), int(row["rows"])))
-
-            def onQueryIdle(self, event):
-                pass
-
-            def onQueryTerminated(self, event):
-                outer.ended.add(str(event.runId))
-
-        self.listener = _Listener()
         self.spark = spark
-        spark.streams.addListener(self.listener)
+        self.rows: list[tuple[str, str, int, int]] = []
+        watchers.append(self._count)
 
-    def close(self) -> None:
-        self.spark.streams.removeListener(self.listener)
+    def _count(self, *counted) -> None:
+        self.rows.append(counted)
 
-    def settle(self, run_ids: set[str]) -> None:
-        """Waits until the runs have reported their end, which comes after all their progress
-        (events reach listeners after the queries have stopped)."""
-        while run_ids - self.ended:
-            time.sleep(0.1)
+    def close(self) -> None:
+        watchers.remove(self._count)
 
-    def frame(self) -> DataFrame:
-        return self.spark.createDataFrame(
-            self.rows, "output string, query_id string, batch_id long, rows long")
+    def frame(self, query_ids: set[str] | None = None) -> DataFrame:
+        """The counts so far, of the given queries or of all."""
+        rows = [r for r in self.rows if query_ids is None or r[1] in query_ids]
+        return self.spark.createDataFrame(rows, "output string, query_id string, batch_id long, rows long")
 
 
 def observe_updates(spark: SparkSession, src_dir: str, work: str | None = None, **kw) -> DataFrame:
@@ -536,10 +513,9 @@ def observe_updates(spark: SparkSession, src_dir: str, work: str | None = None,
     try:
         with started_together() as queries:
             catalogue_streams_app(spark, src_dir, work, **kw)
-        counts.settle({str(q.runId) for q in queries})
     finally:
         counts.close()
-    return counts.frame()
+    return counts.frame({str(q.id) for q in queries})
 
 
 # Reference SQL (DuckDB dialect, tables as views): each streamed job ends with

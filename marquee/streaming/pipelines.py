@@ -3,51 +3,44 @@
 Each job is a chain of checkpointed queries that communicate through
 folders, so each can stop and resume on its own:
 
-    archive or topic stream --admission--> admitted/ --band join + keyed fold--> changelog sink
-    score changelog + credits changelog --band join--> combined sink
+    archive or topic stream --admission--> admitted/ --band join + keyed fold--> changelog
+    score changelog + credits changelog --band join--> combined output
 
-Sinks are Parquet file sinks (exactly-once with their checkpoint). The
-watermark delay of the folds is the lateness allowance plus a minute, so no
-admitted row is ever dropped by Spark's own late-data rule; the admission
-stage has already applied the feed's rule exactly.
+Outputs are folders of Parquet files, to which each micro-batch adds its own
+once. The folds wait for the lateness allowance plus a minute before they take
+a time as complete; the admission stage has already applied the feed's rule
+exactly. `slices` has the work of a micro-batch.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee import params, schemas
 from marquee.functions.expressions import title_variants
 from marquee.operators.band_join import band_join
+from marquee.operators.latest import latest_by_key
+from marquee.operators.score_fold import fold_scores
+from marquee.plans import credits, scores
 from marquee.sources.topics import decode
 from marquee.streaming.admission import Admission, admitted_stream
-from marquee.streaming.fold_state import NAMES_STATE, SCORE_STATE, names_fold, score_fold
-from marquee.streaming.io import launch, make_folder, trigger_options, write_batch_once
+from marquee.streaming.io import END_OF_INPUT, exists, launch, make_folder, trigger_options, write_batch_once
+from marquee.streaming.slices import Output, fold_slices, join_changelogs, side_by_side
 
 # How long after a message its redelivery is recognised.
 REDELIVERY = "1 day"
 
-SCORE_CHANGELOG = (
-    f"title_id string, version long, ts_us long, movies {schemas.MOVIES_DDL}, total_movies_count long, "
-    "total_voting_sum long, is_deleted boolean"
-)
 SCORE_UPDATES = (
     f"title_id string, version long, movies {schemas.MOVIES_DDL}, total_movies_count long, total_voting_sum long"
 )
-NAMES_CHANGELOG = "title_id string, version long, ts_us long, principal_primary_names array<string>"
-
-
-def observed(df: DataFrame, output: str) -> DataFrame:
-    """Counts each micro-batch's rows of an output in passing (`observe`), the
-    way the per-update log lines of a streaming app report them; the counts
-    appear in the query's progress under the output's name."""
-    return df.observe(output, F.count(F.lit(1)).alias("rows"))
+# The record time of the end of input, in microseconds.
+LAST = int(END_OF_INPUT.timestamp()) * 1_000_000
 
 
 @dataclass
@@ -156,68 +149,6 @@ def _delay(allowance: int) -> int:
     return int(allowance) + 60
 
 
-def start_score_fold(spark: SparkSession, layout: Layout, ratings_stage: str, basics_stage: str,
-                     rating_schema: T.StructType, basics_schema: T.StructType, pos: tuple[str, ...],
-                     mode: str = "changelog", min_votes: int = params.MIN_VOTES,
-                     band_seconds: int = params.BAND_SECONDS, k: int = params.TOP_K,
-                     movie_type: str = params.MOVIE_TYPE, allowance: int = params.LATENESS_SECONDS,
-                     available_now: bool = True, sink: str = "scores"):
-    """Stage 2 of the score job: streamed band join, then the keyed fold."""
-    delay = _delay(allowance)
-    r = admitted_stream(spark, ratings_stage, rating_schema, delay).where(F.col("num_votes") > F.lit(min_votes))
-    b = admitted_stream(spark, basics_stage, basics_schema, delay)
-    r = r.select(F.col("title_id").alias("r_title_id"), "average_rating", "num_votes", F.col("ts").alias("r_ts"),
-                 *[F.col(c).alias(f"rating_{c}") for c in pos])
-    b = b.select("title_id", "primary_title", "original_title", "title_type", F.col("ts").alias("b_ts"),
-                 *[F.col(c).alias(f"basics_{c}") for c in pos])
-    pairs = band_join(r, b, [("r_title_id", "title_id")], "r_ts", "b_ts", band_seconds, fan="right")
-    order = [f"rating_{c}" for c in pos] + [f"basics_{c}" for c in pos]
-    packed = F.to_json(F.struct(
-        F.unix_micros(F.greatest("r_ts", "b_ts")).alias("t"), F.array(*[F.col(c).cast("long") for c in order]).alias("q"),
-        F.col("primary_title").alias("p"), F.col("original_title").alias("o"), F.col("title_type").alias("y"),
-        F.col("average_rating").alias("r"), F.col("num_votes").alias("v")))
-    pairs = pairs.where(F.col("average_rating").isNotNull()).select("title_id", "r_ts", packed.alias("pair"))
-    out_schema = SCORE_CHANGELOG if mode == "changelog" else SCORE_UPDATES
-    folded = pairs.groupBy("title_id").applyInPandasWithState(
-        score_fold(mode, k, movie_type, order), out_schema, SCORE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    if mode == "changelog":
-        folded = folded.select("title_id", "version", F.timestamp_micros("ts_us").alias("ts"), "movies",
-                               "total_movies_count", "total_voting_sum", "is_deleted")
-    folded = observed(folded, sink)
-    return launch(spark, folded.writeStream.format("parquet")
-            .option("path", layout.sink(sink))
-            .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
-            .trigger(**trigger_options(available_now, layout.interval)))
-
-
-def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str, names_stage: str,
-                     principal_schema: T.StructType, name_schema: T.StructType, pos: tuple[str, ...],
-                     band_seconds: int = params.BAND_SECONDS, allowance: int = params.LATENESS_SECONDS,
-                     available_now: bool = True, sink: str = "credits"):
-    """Stage 2 of the credits job: streamed band join, then the keyed name sets."""
-    delay = _delay(allowance)
-    p = admitted_stream(spark, principals_stage, principal_schema, delay)
-    n = admitted_stream(spark, names_stage, name_schema, delay)
-    p = p.select("title_id", F.col("name_id").alias("p_name_id"), F.col("ts").alias("p_ts"),
-                 *[F.col(c).alias(f"principal_{c}") for c in pos])
-    n = n.select("name_id", "primary_name", F.col("ts").alias("n_ts"), *[F.col(c).alias(f"name_{c}") for c in pos])
-    pairs = band_join(p, n, [("p_name_id", "name_id")], "p_ts", "n_ts", band_seconds, fan="right")
-    order = [f"principal_{c}" for c in pos] + [f"name_{c}" for c in pos]
-    packed = F.to_json(F.struct(
-        F.unix_micros(F.greatest("p_ts", "n_ts")).alias("t"), F.array(*[F.col(c).cast("long") for c in order]).alias("q"),
-        F.col("primary_name").alias("n")))
-    pairs = pairs.where(F.col("primary_name").isNotNull()).select("title_id", "p_ts", packed.alias("pair"))
-    folded = pairs.groupBy("title_id").applyInPandasWithState(
-        names_fold(order), NAMES_CHANGELOG, NAMES_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    folded = folded.select("title_id", "version", F.timestamp_micros("ts_us").alias("ts"), "principal_primary_names")
-    folded = observed(folded, sink)
-    return launch(spark, folded.writeStream.format("parquet")
-            .option("path", layout.sink(sink))
-            .option("checkpointLocation", layout.checkpoint(f"fold-{sink}"))
-            .trigger(**trigger_options(available_now, layout.interval)))
-
-
 SCORE_LOG_SCHEMA = T.StructType([
     T.StructField("title_id", T.StringType()), T.StructField("version", T.LongType()),
     T.StructField("ts", T.TimestampType()), T.StructField("movies", schemas.MOVIES),
@@ -235,31 +166,95 @@ COMBINED_LOG_SCHEMA = T.StructType([
 ])
 
 
+def output_of(spark: SparkSession, layout: Layout, name: str) -> Output:
+    """A job's output in the layout."""
+    folder = make_folder(spark, layout.sink(name))
+    if exists(spark, f"{folder}/_spark_metadata"):
+        raise RuntimeError(f"{folder} was written by an earlier version, which kept its state elsewhere; use a new work folder")
+    return Output(spark, name, folder, layout.stage(name))
+
+
+def _start(spark: SparkSession, layout: Layout, name: str, left: DataFrame, right: DataFrame, process, available_now: bool):
+    return launch(spark, side_by_side(left, right).writeStream.foreachBatch(process)
+                  .option("checkpointLocation", layout.checkpoint(name))
+                  .trigger(**trigger_options(available_now, layout.interval)))
+
+
+def start_score_fold(spark: SparkSession, layout: Layout, ratings_stage: str, basics_stage: str,
+                     rating_schema: T.StructType, basics_schema: T.StructType, pos: tuple[str, ...],
+                     mode: str = "changelog", min_votes: int = params.MIN_VOTES,
+                     band_seconds: int = params.BAND_SECONDS, k: int = params.TOP_K,
+                     movie_type: str = params.MOVIE_TYPE, allowance: int = params.LATENESS_SECONDS,
+                     available_now: bool = True, sink: str = "scores"):
+    """Stage 2 of the score job: band join, then the fold, which goes on from each title's state.
+
+    `mode` is `changelog` or `snapshot`, which publishes the updated titles.
+    """
+    ratings = admitted_stream(spark, ratings_stage, rating_schema).where(F.col("num_votes") > F.lit(min_votes)).select(
+        "title_id", "average_rating", "num_votes", "ts", *pos)
+    basics = admitted_stream(spark, basics_stage, basics_schema).select(
+        "title_id", "primary_title", "original_title", "title_type", "ts", *pos)
+    order = tuple(scores.positions("rating", pos) + scores.positions("basics", pos))
+
+    def fold(ratings: DataFrame, basics: DataFrame, complete: Column, known: DataFrame | None):
+        pairs = scores.rating_title_pairs(ratings, basics, min_votes, band_seconds, distinct=False, pos=pos).where(complete)
+        if known is not None:
+            known = known.join(ratings, "title_id", "left_semi")
+        state = fold_scores(pairs, "state", k, movie_type, order, known=known)
+        if mode == "snapshot":
+            return state.drop("passed"), lambda updates: updates.withColumn("passed", F.lit(False))
+        log = fold_scores(pairs, "changelog", k, movie_type, order, known=known)
+        return log.drop("first_title_type"), lambda _: state
+
+    process = fold_slices(output_of(spark, layout, sink), _delay(allowance), band_seconds, LAST - _delay(allowance) * 1_000_000, fold)
+    return _start(spark, layout, f"fold-{sink}", ratings, basics, process, available_now)
+
+
+def start_names_fold(spark: SparkSession, layout: Layout, principals_stage: str, names_stage: str,
+                     principal_schema: T.StructType, name_schema: T.StructType, pos: tuple[str, ...],
+                     band_seconds: int = params.BAND_SECONDS, allowance: int = params.LATENESS_SECONDS,
+                     available_now: bool = True, sink: str = "credits"):
+    """Stage 2 of the credits job: band join, then the growing name sets, one version per resolved credit."""
+    principals = admitted_stream(spark, principals_stage, principal_schema).select("title_id", "name_id", "job", "ts", *pos)
+    names = admitted_stream(spark, names_stage, name_schema).select("name_id", "primary_name", "ts", *pos)
+    order = tuple(scores.positions("principal", pos) + scores.positions("name", pos))
+
+    def fold(principals: DataFrame, names: DataFrame, complete: Column, known: DataFrame | None):
+        pairs = credits.person_credit_pairs(principals, names, band_seconds, distinct=False, pos=pos).where(complete)
+        if known is not None:
+            known = known.join(principals, "title_id", "left_semi")
+        return (credits.credits_changelog_from(pairs, order, known),
+                lambda versions: latest_by_key(versions, ["title_id"], ("version",)))
+
+    process = fold_slices(output_of(spark, layout, sink), _delay(allowance), band_seconds, LAST - _delay(allowance) * 1_000_000, fold)
+    return _start(spark, layout, f"fold-{sink}", principals, names, process, available_now)
+
+
 def start_combined(spark: SparkSession, layout: Layout, scores_sink: str, credits_sink: str,
                    band_seconds: int = params.BAND_SECONDS, allowance: int = params.LATENESS_SECONDS,
                    available_now: bool = True, sink: str = "movies_with_people"):
     """Pairs the streamed score changelog with the streamed credits changelog.
 
-    Changelog versions are released in watermark order, so each new file of
-    either changelog only holds versions at or after everything before it;
-    the watermark delay (band plus allowance) never drops one.
+    A score version meets the credits versions as one row, and only the pairs
+    are split into its entries.
     """
-    delay = f"{int(band_seconds) + _delay(allowance)} seconds"
-    a = spark.readStream.schema(SCORE_LOG_SCHEMA).parquet(make_folder(spark, scores_sink)).withWatermark("ts", delay)
-    c = spark.readStream.schema(CREDITS_LOG_SCHEMA).parquet(make_folder(spark, credits_sink)).withWatermark("ts", delay)
-    entries = a.where(~F.col("is_deleted")).select("version", "ts", F.explode("movies").alias("m")).select(
-        F.col("m.title_id").alias("title_id"), F.col("version").alias("movie_version"), F.col("ts").alias("a_ts"),
-        title_variants("m.primary_title", "m.original_title").alias("titles"))
-    versions = c.select(F.col("title_id").alias("c_title_id"), F.col("version").alias("credits_version"),
-                        F.col("ts").alias("c_ts"), F.col("principal_primary_names").alias("people"))
-    j = band_join(entries, versions, [("title_id", "c_title_id")], "a_ts", "c_ts", band_seconds, fan="right")
-    out = j.select("title_id", "movie_version", "credits_version", F.greatest("a_ts", "c_ts").alias("ts"),
-                   "titles", "people")
-    out = observed(out, sink)
-    return launch(spark, out.writeStream.format("parquet")
-            .option("path", layout.sink(sink))
-            .option("checkpointLocation", layout.checkpoint(f"join-{sink}"))
-            .trigger(**trigger_options(available_now, layout.interval)))
+    logs = [output_of(spark, layout, os.path.basename(s)) for s in (scores_sink, credits_sink)]
+    process = join_changelogs(output_of(spark, layout, sink), *logs, band_seconds, partial(_combined, band_seconds=band_seconds))
+    versions = spark.readStream.schema(SCORE_LOG_SCHEMA).parquet(scores_sink).where(~F.col("is_deleted")).select(
+        "title_id", F.col("version").alias("movie_version"), "ts",
+        F.transform("movies", lambda m: title_variants(m["primary_title"], m["original_title"])).alias("entries"))
+    people = spark.readStream.schema(CREDITS_LOG_SCHEMA).parquet(credits_sink)
+    return _start(spark, layout, f"join-{sink}", versions, people, process, available_now)
+
+
+def _combined(versions: DataFrame, people: DataFrame, band_seconds: int) -> DataFrame:
+    a = versions.withColumnsRenamed({"ts": "a_ts", "fresh": "a_fresh"})
+    c = people.select(F.col("title_id").alias("c_title_id"), F.col("version").alias("credits_version"), F.col("ts").alias("c_ts"),
+                      F.col("principal_primary_names").alias("people"), F.col("fresh").alias("c_fresh"))
+    pairs = band_join(a, c, [("title_id", "c_title_id")], "a_ts", "c_ts", band_seconds, fan="right")
+    return pairs.where(F.col("a_fresh") | F.col("c_fresh")).select(
+        "title_id", "movie_version", "credits_version", F.greatest("a_ts", "c_ts").alias("ts"), F.explode("entries").alias("titles"),
+        "people")
 
 
 # Payload layouts of the admitted archive tables (plus ts and seq).
