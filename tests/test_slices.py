@@ -87,3 +87,14 @@ def test_top_scores_wait_in_files(spark, tmp_path):
     with started_together() as queries:
         got = jobs.stream_top_scores(spark, src, str(tmp_path / "work"), finish=True)
     assert got.count() == 3 and not any(p.stateOperators for p in queries[-1].recentProgress)
+
+
+def test_counts_are_those_of_the_outputs(spark, tmp_path):
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    for first, last in [(0, 50), (50, 90)]:
+        feed(spark, src, range(first, last))
+        counts = jobs.observe_updates(spark, src, work, start="earliest", finish=last == 90)
+        if last == 50:
+            early = {r.output: r.rows for r in counts.collect()}
+    for r in counts.groupBy("output").agg(F.sum("rows").alias("rows")).collect():
+        assert r.rows + early[r.output] == spark.read.parquet(f"{work}/outputs/{r.output}").count() > early[r.output] > 0
