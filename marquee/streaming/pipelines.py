@@ -239,7 +239,8 @@ def start_combined(spark: SparkSession, layout: Layout, scores_sink: str, credit
     are split into its entries.
     """
     logs = [output_of(spark, layout, os.path.basename(s)) for s in (scores_sink, credits_sink)]
-    process = join_changelogs(output_of(spark, layout, sink), *logs, band_seconds, partial(_combined, band_seconds=band_seconds))
+    process = join_changelogs(output_of(spark, layout, sink), *logs, band_seconds, LAST - _delay(allowance) * 1_000_000,
+                              partial(_combined, band_seconds=band_seconds))
     versions = spark.readStream.schema(SCORE_LOG_SCHEMA).parquet(scores_sink).where(~F.col("is_deleted")).select(
         "title_id", F.col("version").alias("movie_version"), "ts",
         F.transform("movies", lambda m: title_variants(m["primary_title"], m["original_title"])).alias("entries"))

@@ -146,13 +146,13 @@ def fold_slices(output: Output, delay_seconds: int, band_seconds: int, last: int
     return process
 
 
-def join_changelogs(output: Output, left: Output, right: Output, band_seconds: int,
+def join_changelogs(output: Output, left: Output, right: Output, band_seconds: int, last: int,
                     join: Callable[[DataFrame, DataFrame], DataFrame]):
     """A function for `foreachBatch` that pairs the rows of two outputs as soon as both are there.
 
     `join` gets the rows of both sides, each with the column `fresh`, and
     returns the pairs in which one is fresh. A row is held until the other
-    output has passed its band. How far the outputs are is noted before a
+    output has passed its band; none is once both have reached the time `last`. How far the outputs are is noted before a
     batch's files are listed, so that the batch has all rows up to there.
     """
 
@@ -167,7 +167,9 @@ def join_changelogs(output: Output, left: Output, right: Output, band_seconds: i
         output.write(join(*sides), batch_id)
         until = output.until(batch_id + 1)
         rows = old.unionByName(batch)
-        if until is not None:
+        if until is not None and until >= last:
+            rows = rows.limit(0)
+        elif until is not None:
             ts = F.coalesce(_micros("left.ts"), _micros("right.ts"))
             rows = rows.where(ts >= F.lit(until - band_seconds * 1_000_000))
         output.hold(rows, batch_id)
