@@ -1,8 +1,12 @@
 """Running aggregates over one global order, without a single-partition window.
 
 `max(ts) OVER (ORDER BY seq ROWS ... PRECEDING)` with no PARTITION BY puts
-the whole table into one task. Here the table is range-partitioned on the
-order, each partition is sorted locally, and the scan runs in two passes:
+the whole table into one task. Positions are whole numbers, so the running
+maximum cuts them into spans of equal length: a window within each span, on
+top of the greatest value of the spans before it (one row per span).
+
+The running mean goes by any columns. There the table is range-partitioned on
+the order, each partition is sorted locally, and the scan runs in two passes:
 
 1. a per-partition summary (max, or sum and count), one row per partition;
 2. a narrow, vectorized pass over each partition, seeded with the combined
@@ -19,13 +23,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import work_dir
 
 PART = "_scan_part"
+SPAN = "_span"
+# Positions whose running maximum is found in one sorted run.
+SPAN_LENGTH = 2**14
 
 
 def ranged(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
@@ -54,63 +61,43 @@ def _seeds(summary: list, combine, empty):
     return seeds
 
 
+def in_spans(df: DataFrame, position: str, length: int = SPAN_LENGTH) -> DataFrame:
+    """Adds the span of `length` positions that each row is in, unless `df` has it."""
+    return df if SPAN in df.columns else df.withColumn(SPAN, F.expr(f"`{position}` div {int(length)}L"))
+
+
+def highest_before_spans(df: DataFrame, position: str, value: str, group: str | None = None,
+                         length: int = SPAN_LENGTH) -> DataFrame:
+    """Per span, the greatest `value` of the spans before it (`_earlier`)."""
+    groups = [group] if group else []
+    tops = in_spans(df, position, length).groupBy(*groups, SPAN).agg(F.max(value).alias("_top"))
+    before = Window.partitionBy(*groups).orderBy(SPAN).rowsBetween(Window.unboundedPreceding, -1)
+    return tops.select(*groups, SPAN, F.max("_top").over(before).alias("_earlier"))
+
+
 def running_max_before(df: DataFrame, order: list[str], value: str, out: str,
                        partitions: int | None = None, seed_micros: int | None = None,
-                       group: str | None = None) -> DataFrame:
+                       group: str | None = None, earlier: DataFrame | None = None,
+                       length: int = SPAN_LENGTH) -> DataFrame:
     """Adds `out`: the greatest `value` (a timestamp) among rows earlier in `order`.
 
-    With `group`, each group value (for example a table name) is its own
-    sequence, and all groups share one range-partitioned pass. `seed_micros`
-    is the greatest value before the first row (for example, from earlier
+    The first column of `order` is a whole number. With `group`, each group
+    value (for example a table name) is its own sequence. `seed_micros` is the
+    greatest value before the first row (for example, from earlier
     micro-batches; ungrouped only); otherwise the first row gets null.
-    `value` must be non-null.
+    `value` must be non-null. `earlier` has the `highest_before_spans`, if
+    they can be had more cheaply than from `df`.
     """
-    keys = ([group] if group else []) + list(order)
-    r = ranged(df.withColumn("_v", F.unix_micros(F.col(value))), keys, partitions)
-    g = F.col(group) if group else F.lit(None).cast("string")
-    summary = r.groupBy(PART, g.alias("_g")).agg(F.max("_v")).collect()
-    seeds = {}
-    for gval in {row[1] for row in summary}:
-        rows = [(row[0], row[2]) for row in summary if row[1] == gval]
-        acc = seed_micros if group is None else None
-        for part, mx in sorted(rows):
-            seeds[(part, gval)] = acc
-            acc = mx if acc is None else max(acc, mx)
-    lo = np.iinfo(np.int64).min
-
-    def scan(batches):
-        part, carry_group, carry = None, object(), None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            if part is None:
-                part = batch.column(PART)[0].as_py()
-            v = batch.column("_v").to_numpy(zero_copy_only=False).astype(np.int64)
-            groups = batch.column(group).to_pylist() if group else [None] * len(v)
-            before = np.empty_like(v)
-            start = 0
-            while start < len(v):
-                gval = groups[start]
-                stop = start
-                while stop < len(v) and groups[stop] == gval:
-                    stop += 1
-                if gval != carry_group:
-                    carry_group, carry = gval, seeds.get((part, gval))
-                seg = v[start:stop]
-                inclusive = np.maximum.accumulate(seg)
-                prior = np.empty_like(seg)
-                prior[1:] = inclusive[:-1]
-                prior[0] = lo if carry is None else carry
-                if carry is not None:
-                    np.maximum(prior, carry, out=prior)
-                before[start:stop] = prior
-                top = int(inclusive[-1])
-                carry = top if carry is None else max(carry, top)
-                start = stop
-            yield batch.append_column("_before", pa.array(before, type=pa.int64(), mask=before == lo))
-
-    scanned = r.mapInArrow(scan, T.StructType(r.schema.fields + [T.StructField("_before", T.LongType())]))
-    return scanned.withColumn(out, F.timestamp_micros("_before")).drop("_v", "_before", PART)
+    groups = [group] if group else []
+    rows = in_spans(df, order[0], length)
+    if earlier is None:
+        earlier = highest_before_spans(rows, order[0], value, group, length)
+    if partitions:
+        rows = rows.repartition(partitions, *groups, SPAN)
+    within = Window.partitionBy(*groups, SPAN).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seed = F.timestamp_micros(F.lit(seed_micros).cast("long"))
+    return (rows.withColumn("_within", F.max(value).over(within)).join(earlier, [*groups, SPAN], "left")
+            .select(*df.columns, F.greatest("_within", "_earlier", seed).alias(out)))
 
 
 def running_mean(df: DataFrame, order: list[str], value: str, out: str,

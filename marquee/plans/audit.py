@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import params
@@ -50,26 +50,29 @@ def redelivery_audit(spark: SparkSession, src_dir: str, out: str | None = None)
     return reduce(DataFrame.unionByName, parts)
 
 
+def is_late(allowance_seconds: int = params.LATENESS_SECONDS) -> Column:
+    """Whether a row's ts is more than the allowance before `max_prior_ts`."""
+    late = F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
+    return F.coalesce(late, F.lit(False))
+
+
 def late_rows_of(df: DataFrame, table_name: str, allowance_seconds: int = params.LATENESS_SECONDS) -> DataFrame:
     """Rows whose ts is more than the allowance before the newest ts of lower seqs."""
-    msgs = df.select("seq", "ts").distinct()
-    scanned = running_max_before(msgs, ["seq"], "ts", "max_prior_ts")
-    late = F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
-    return scanned.where(late).select(F.lit(table_name).alias("table_name"), "seq", "ts", "max_prior_ts")
+    scanned = running_max_before(df.select(F.lit(table_name).alias("table_name"), "seq", "ts"), ["seq"], "ts", "max_prior_ts")
+    return scanned.where(is_late(allowance_seconds)).distinct()
 
 
 def late_rows(spark: SparkSession, src_dir: str, allowance_seconds: int = params.LATENESS_SECONDS) -> DataFrame:
     """Input rows a stream run drops as too late, per scored table.
 
-    The four tables' (seq, ts) columns go through one range-partitioned scan,
-    each table its own sequence.
+    The four tables' (seq, ts) columns go through one scan, each table its own
+    sequence. A redelivered row changes no maximum that makes a row late, so
+    only late rows are reduced to distinct ones.
     """
     msgs = reduce(DataFrame.unionByName, [
-        read_table(spark, src_dir, t).select(F.lit(t).alias("table_name"), "seq", "ts").distinct()
-        for t in SCORED_TABLES])
+        read_table(spark, src_dir, t).select(F.lit(t).alias("table_name"), "seq", "ts") for t in SCORED_TABLES])
     scanned = running_max_before(msgs, ["seq"], "ts", "max_prior_ts", group="table_name")
-    late = F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
-    return scanned.where(late).select("table_name", "seq", "ts", "max_prior_ts")
+    return scanned.where(is_late(allowance_seconds)).distinct()
 
 
 def unmatched_ratings(spark: SparkSession, src_dir: str, min_votes: int = params.MIN_VOTES,

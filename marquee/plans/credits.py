@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import params
@@ -56,16 +56,18 @@ def join_principals_names(spark: SparkSession, src_dir: str,
     return person_credit_pairs(*_inputs(spark, src_dir), band_seconds)
 
 
-def names_per_title(pairs: DataFrame) -> DataFrame:
+def names_per_title(pairs: DataFrame, **parts: Column) -> DataFrame:
     """Distinct exact names per title, sorted by code point (namesakes collapse).
 
     `collect_set` aggregates partially before the shuffle, so a title with
-    many credits ships one set per map task.
+    many credits ships one set per map task. Each of `parts` is a condition
+    on pairs and gives a column with the names of those that meet it.
     """
     return (
         pairs.where(F.col("primary_name").isNotNull())
         .groupBy("title_id")
-        .agg(F.array_sort(F.collect_set("primary_name")).alias("principal_primary_names"))
+        .agg(F.array_sort(F.collect_set("primary_name")).alias("principal_primary_names"),
+             *[F.array_sort(F.collect_set(F.when(met, F.col("primary_name")))).alias(name) for name, met in parts.items()])
     )
 
 

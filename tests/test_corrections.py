@@ -69,3 +69,9 @@ def test_corrections_of_a_stream_s_outputs(spark, tmp_path):
     got = {tuple(r) for r in late_row_corrections(spark, src, work, out=out).collect()}
     assert got == {tuple(r) for r in late_row_corrections(spark, folder).collect()}
     assert spark.read.parquet(f"{out}/scores").count() + spark.read.parquet(f"{out}/credits").count() == len(got)
+
+
+def test_late_rows_are_not_looked_up_by_joins(spark):
+    # Each such join would send whole tables over the network once more.
+    plan = late_row_corrections(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "LeftSemi" not in plan and "LeftAnti" not in plan

@@ -31,6 +31,17 @@ def test_grouped_running_max_before(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("length", [1, 7, 10_000])
+def test_running_max_goes_on_from_span_to_span(spark, length):
+    data = _rows(8, 200, ["a"])
+    df = spark.createDataFrame(data, "g string, seq long, ts timestamp, v long")
+    got = {r["seq"]: r["m"] for r in running_max_before(df, ["seq"], "ts", "m", length=length).collect()}
+    best = None
+    for _, seq, ts, _ in sorted(data, key=lambda x: x[1]):
+        assert got[seq] == best
+        best = ts if best is None else max(best, ts)
+
+
 def test_running_max_before_with_seed(spark):
     data = _rows(4, 100, ["a"])
     df = spark.createDataFrame(data, "g string, seq long, ts timestamp, v long")
