@@ -179,6 +179,15 @@ def _values(column: pa.Array) -> list:
     return list(map(names.__getitem__, texts.indices.fill_null(len(names) - 1).to_numpy().tolist()))
 
 
+def _encoded(values: list, kind: pa.DataType) -> pa.Array:
+    """The values as a column. An object that stands in many places in a row, like an unchanged set, is encoded once."""
+    if not pa.types.is_list(kind):
+        return pa.array(values, type=kind)
+    starts = [i for i, v in enumerate(values) if i == 0 or v is not values[i - 1]]
+    places = np.repeat(np.arange(len(starts)), np.diff([*starts, len(values)]))
+    return pa.array([values[i] for i in starts], type=kind).take(pa.array(places))
+
+
 def _repeats(batch: pa.RecordBatch, key: list[str], last: tuple | None) -> np.ndarray:
     """Which rows have the same key as the row before them; `last` is the key before the first row."""
     same = np.ones(batch.num_rows, bool)
@@ -215,7 +224,7 @@ def fold_partition(batches: Iterator[pa.RecordBatch], mode: str, k: int, movie_t
 
     def flush():
         batch = pa.RecordBatch.from_arrays(
-            [pa.array(out[f.name], type=f.type) for f in schema], schema=schema)
+            [_encoded(out[f.name], f.type) for f in schema], schema=schema)
         for v in out.values():
             v.clear()
         return batch

@@ -5,11 +5,12 @@ greatest record time among rows that arrived before it (lower seq, or lower
 offset in its topic partition). That is a running maximum over arrival
 order, so it is computed per micro-batch inside `foreachBatch`:
 
-* redelivered messages are dropped first, by keys that the checkpoint keeps
-  for a day after a message has arrived;
-* within the batch, the running maximum is the distributed prefix scan
-  (archive tables) or a window per topic partition (raw topics), seeded with
-  the maximum carried from earlier batches;
+* redelivered messages are dropped first: copies in the same batch, and
+  positions that earlier batches have seen within a day. Those are kept as
+  runs of positions in `seen/batch=<id>`, a few rows for a batch;
+* within the batch, the running maximum goes from span to span of positions
+  (`prefix_scan`), for raw topics per topic partition, on top of the maximum
+  carried from earlier batches;
 * the carried maximum of each batch is written to `progress/batch=<id>`,
   late rows to `late/batch=<id>`, and admitted rows are published to
   `admitted/batch=<id>` once (staged, then renamed).
@@ -26,12 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import params
-from marquee.operators.prefix_scan import running_max_before
+from marquee.operators.prefix_scan import SPAN, highest_before_spans, in_spans, running_max_before
 from marquee.streaming.io import END_OF_INPUT, FINISHED, exists, list_batches, make_folder, write_batch_once
 
+# How long after a message its redelivery is recognised.
+REDELIVERY = "1 day"
+
 
 class Admission:
-    """Admits the rows of one input table (or topic) under the late-row rule."""
+    """Admits the rows of one input table (or topic) under the late-row rule.
+
+    A message is known by its position: the column `order`, in its topic
+    partition (`groups`) if there is one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, order: tuple[str, ...] = ("seq",),
                  groups: tuple[str, ...] = (), allowance_seconds: int = params.LATENESS_SECONDS,
@@ -56,6 +64,10 @@ class Admission:
     def late(self) -> str:
         return f"{self.folder}/late"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.folder}/seen"
+
     def _carried(self, batch_id: int) -> DataFrame | None:
         """Maxima carried into `batch_id`: each progress row is already the
         running maximum through its batch, so only the newest earlier batch
@@ -66,17 +78,46 @@ class Admission:
         prior = self.spark.read.parquet(f"{self.progress}/batch={max(earlier)}")
         return prior.groupBy(*self.groups).agg(F.max("max_ts").alias("carried_ts"))
 
-    def _with_max_prior(self, df: DataFrame, carried: DataFrame | None) -> DataFrame:
+    def _seen(self, batch_id: int) -> DataFrame | None:
+        """Runs of positions that earlier batches have taken in."""
+        earlier = [b for b in list_batches(self.spark, self.seen) if b < batch_id]
+        if not earlier:
+            return None
+        runs = self.spark.read.parquet(f"{self.seen}/batch={max(earlier)}")
+        return runs.where(F.col("arrived") > F.current_timestamp() - F.expr(f"INTERVAL {REDELIVERY}"))
+
+    def _messages(self, batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """The batch's new messages, each once, with their spans."""
+        position = F.struct(*self.order)
+        w = Window.partitionBy(*self.groups, SPAN).orderBy(*self.order)
+        rows = in_spans(batch, self.order[0]).withColumn("_repeats", position.eqNullSafe(F.lag(position).over(w)))
+        rows = rows.where(~F.col("_repeats")).drop("_repeats")
+        if seen is None:
+            return rows
+        run = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in [*self.groups, SPAN]], "first", "last")
+        same = [F.col(c) == F.col(f"_seen_{c}") for c in [*self.groups, SPAN]]
+        return rows.join(run, [*same, F.col(self.order[0]).between(F.col("first"), F.col("last"))], "left_anti")
+
+    def _runs(self, messages: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """Runs of consecutive positions in each span, and those seen before."""
+        position = F.col(self.order[0])
+        w = Window.partitionBy(*self.groups, SPAN).orderBy(*self.order)
+        runs = (messages.select(*self.groups, SPAN, *self.order, (position - F.row_number().over(w)).alias("_run"))
+                .groupBy(*self.groups, SPAN, "_run").agg(F.min(position).alias("first"), F.max(position).alias("last"))
+                .drop("_run").withColumn("arrived", F.current_timestamp()))
+        return (runs if seen is None else runs.unionByName(seen)).coalesce(1)
+
+    def _with_max_prior(self, messages: DataFrame, batch: DataFrame, carried: DataFrame | None) -> DataFrame:
+        # Redelivered rows raise no maximum, so those of the spans come from the batch as it is.
+        group = self.groups[0] if self.groups else None
+        earlier = highest_before_spans(batch, self.order[0], "ts", group)
         if not self.groups:
             seed = None
             if carried is not None:
                 seed_row = carried.select(F.unix_micros("carried_ts")).first()
                 seed = seed_row[0] if seed_row is not None else None
-            return running_max_before(df, self.order, "ts", "max_prior_ts", seed_micros=seed)
-        # One running maximum per topic partition: a topic partition is the
-        # unit of order, and a micro-batch holds a bounded slice of it.
-        w = Window.partitionBy(*self.groups).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        out = df.withColumn("_within", F.max("ts").over(w))
+            return running_max_before(messages, self.order, "ts", "max_prior_ts", seed_micros=seed, earlier=earlier)
+        out = running_max_before(messages, self.order, "ts", "_within", group=group, earlier=earlier)
         if carried is not None:
             # One row per topic partition: bounded by the partition count.
             out = out.join(F.broadcast(carried), self.groups, "left")
@@ -89,30 +130,29 @@ class Admission:
             return
         if exists(self.spark, f"{self.admitted}/batch={FINISHED}") and not batch.isEmpty():
             raise RuntimeError(f"new input after the end of input was marked in {self.admitted}; use a new work folder")
-        # Several outputs read the batch; keep it for the length of the batch
-        # (a lost block is recomputed from the replayable source).
-        batch = batch.persist()
+        carried, seen = self._carried(batch_id), self._seen(batch_id)
+        # Several outputs read the messages; keep them for the length of the
+        # batch (a lost block is recomputed from the replayable source).
+        scanned = self._with_max_prior(self._messages(batch, seen), batch, carried).persist()
         try:
-            self._admit(batch, batch_id)
+            self._admit(scanned, batch_id, carried, seen)
         finally:
-            batch.unpersist()
+            scanned.unpersist()
 
-    def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._carried(batch_id)
-        scanned = self._with_max_prior(batch, carried).persist()
+    def _admit(self, scanned: DataFrame, batch_id: int, carried: DataFrame | None, seen: DataFrame | None) -> None:
         late = F.col("ts") < F.col("max_prior_ts") - F.expr(f"INTERVAL {self.allowance} SECONDS")
         is_late = F.coalesce(late, F.lit(False))
-        write_batch_once(scanned.where(is_late), self.late, batch_id)
-        batch_max = batch.groupBy(*self.groups).agg(F.max("ts").alias("max_ts"))
+        write_batch_once(scanned.where(is_late).drop(SPAN), self.late, batch_id)
+        batch_max = scanned.groupBy(*self.groups).agg(F.max("ts").alias("max_ts"))
         if carried is not None:
             batch_max = (batch_max.unionByName(carried.withColumnRenamed("carried_ts", "max_ts"))
                          .groupBy(*self.groups).agg(F.max("max_ts").alias("max_ts")))
         write_batch_once(batch_max, self.progress, batch_id)
-        admitted = scanned.where(~is_late).drop("max_prior_ts")
+        write_batch_once(self._runs(scanned, seen), self.seen, batch_id)
+        admitted = scanned.where(~is_late).drop("max_prior_ts", SPAN)
         if self.transform is not None:
             admitted = self.transform(admitted, batch_id)
         write_batch_once(admitted, self.admitted, batch_id)
-        scanned.unpersist()
 
 
 def admitted_stream(spark: SparkSession, folder: str, schema: T.StructType, delay_seconds: int | None = None) -> DataFrame:

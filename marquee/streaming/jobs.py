@@ -78,7 +78,7 @@ def admit_archive(spark: SparkSession, src_dir: str, layout: Layout, tables: lis
         pos = start_position(spark, src_dir, layout, t, start)
         if pos is not None:
             src = src.where(F.col("seq") > F.lit(pos))
-        queries.append(start_admission(src, adm, layout, t, available_now, ["seq"]))
+        queries.append(start_admission(src, adm, layout, t, available_now))
     return [run(q) for q in queries] if available_now else queries
 
 
@@ -287,8 +287,7 @@ def _topic_layout_job(spark, src_dir, work, name, topics, allowance, available_n
             src = (src.join(F.broadcast(offsets), "kafka_partition", "left")
                    .where(F.col("start_offset").isNull() | (F.col("kafka_offset") > F.col("start_offset")))
                    .drop("start_offset"))
-        queries.append(start_admission(src, adm, layout, topic.replace(".", "_"), available_now,
-                                       ["topic", "kafka_partition", "kafka_offset"]))
+        queries.append(start_admission(src, adm, layout, topic.replace(".", "_"), available_now))
     if available_now:
         for q in queries:
             run(q)

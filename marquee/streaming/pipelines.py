@@ -33,9 +33,6 @@ from marquee.streaming.admission import Admission, admitted_stream
 from marquee.streaming.io import END_OF_INPUT, exists, launch, make_folder, trigger_options, write_batch_once
 from marquee.streaming.slices import Output, fold_slices, join_changelogs, side_by_side
 
-# How long after a message its redelivery is recognised.
-REDELIVERY = "1 day"
-
 SCORE_UPDATES = (
     f"title_id string, version long, movies {schemas.MOVIES_DDL}, total_movies_count long, total_voting_sum long"
 )
@@ -106,21 +103,14 @@ def topic_source(spark: SparkSession, path: str, max_files: int | None = None,
     return r.schema(RAW_MESSAGES).load(path)
 
 
-def start_admission(source: DataFrame, adm: Admission, layout: Layout, name: str, available_now: bool,
-                    key: list[str]):
-    """Starts stage 1: drop redelivered messages, then admit under the late-row rule.
-
-    A message's key is kept for `REDELIVERY` after it has arrived. By record
-    time, late rows would be dropped here and not reach the side output.
-    """
-    arrived = source.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", REDELIVERY)
-
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        adm.process(batch.drop("_arrived"), batch_id)
-
-    return launch(adm.spark, arrived.dropDuplicatesWithinWatermark(key).writeStream
-            .foreachBatch(admit)
-            .option("checkpointLocation", layout.checkpoint(f"admit-{name}"))
+def start_admission(source: DataFrame, adm: Admission, layout: Layout, name: str, available_now: bool):
+    """Starts stage 1: drop redelivered messages, then admit under the late-row rule."""
+    checkpoint = layout.checkpoint(f"admit-{name}")
+    if exists(adm.spark, f"{checkpoint}/state"):
+        raise RuntimeError(f"{checkpoint} was written by an earlier version, which kept its state elsewhere; use a new work folder")
+    return launch(adm.spark, source.writeStream
+            .foreachBatch(adm.process)
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(available_now, layout.interval))
             .queryName(f"admit_{name}_{abs(hash(layout.root)) % 10**8}"))
 

@@ -77,8 +77,8 @@ def test_outputs_are_the_same_in_many_steps(spark, tmp_path):
     for output in ["scores", "credits", "movies_with_people"]:
         got, want = (rows(spark.read.parquet(f"{w}/outputs/{output}")) for w in (work, whole))
         assert got == want and got
-    # Only the admission of messages keeps keys in state stores.
-    assert [any(p.stateOperators for p in q.recentProgress) for q in queries] == [True, True, False, True, True, False, False]
+    # Not even the admission of messages keeps keys in state stores.
+    assert [any(p.stateOperators for p in q.recentProgress) for q in queries] == [False] * 7
 
 
 def test_top_scores_wait_in_files(spark, tmp_path):
@@ -98,3 +98,13 @@ def test_counts_are_those_of_the_outputs(spark, tmp_path):
             early = {r.output: r.rows for r in counts.collect()}
     for r in counts.groupBy("output").agg(F.sum("rows").alias("rows")).collect():
         assert r.rows + early[r.output] == spark.read.parquet(f"{work}/outputs/{r.output}").count() > early[r.output] > 0
+
+
+def test_redelivered_messages_are_admitted_once(spark, tmp_path):
+    src, work = str(tmp_path / "in"), str(tmp_path / "work")
+    layout = jobs.Layout(work)
+    for seqs in [[0, 1, 1, 2, 5], [2, 3, 4, 5, 20_000], [0, 20_000, 20_001, 6, 6]]:
+        put(spark, src, "title_ratings", [{"seq": i, "title_id": "tt1", "ts": at(0)} for i in seqs])
+        jobs.admit_archive(spark, src, layout, ["title_ratings"])
+    admitted = spark.read.parquet(f"{layout.stage('title_ratings')}/admitted")
+    assert sorted(r.seq for r in admitted.collect()) == [0, 1, 2, 3, 4, 5, 6, 20_000, 20_001]
